@@ -43,3 +43,33 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     join falls back to a shuffle join.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of a local session.
+
+    Operators that run Python in tasks (geometry coding and simplification) need ``odflow`` on
+    the workers. On a cluster it is installed on the executors like any dependency; on a local
+    master started from a notebook or script, a zip of the package is added to the session once.
+    """
+    import os
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    if str(pkg.parent) in os.environ.get("PYTHONPATH", "").split(os.pathsep):
+        _SHIPPED.add(sc.applicationId)
+        return
+    target = Path(tempfile.mkdtemp(prefix="odflow-pyfiles-")) / "odflow.zip"
+    with zipfile.ZipFile(target, "w") as zf:
+        for path in pkg.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("odflow") / path.relative_to(pkg))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(sc.applicationId)
