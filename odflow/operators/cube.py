@@ -70,9 +70,11 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
                 places[3].alias("destination_state"),
             )
             variants.append(F.when(present, variant))
-    expanded = distinct_moves.select(
-        "direction", "unique_id", F.explode(F.filter(F.array(*variants), lambda v: v.isNotNull())).alias("v")
-    ).select("direction", "v.*", "unique_id")
+    expanded = (
+        distinct_moves.select("direction", "unique_id", F.explode(F.array(*variants)).alias("v"))
+        .where(F.col("v").isNotNull())
+        .select("direction", "v.*", "unique_id")
+    )
     keys = ["direction", "level", "grouping_set", *CUBE_LABELS,
             "origin", "destination", "origin_state", "destination_state"]
     return expanded.groupBy(*keys).agg(F.count_distinct("unique_id").alias("count"))

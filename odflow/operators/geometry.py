@@ -120,23 +120,39 @@ def boundary_outlines(boundaries: DataFrame, key: str | list[str]) -> DataFrame:
     )
 
 
-def _ring_moments(ring: Column, ox: Column, oy: Column) -> Column:
-    """Shoelace sums of a closed ring relative to (ox, oy): struct(a2, mx, my) with a2 twice the
-    signed area and mx, my the first-moment sums."""
+def _ring_terms(ring: Column, k: Column, ox: Column, oy: Column) -> Column:
+    """Signed area and first moments of ring ``k`` of a polygon relative to (ox, oy).
+
+    One pass of shoelace sums over the closed ring; the outer ring (k = 0) adds its absolute
+    area and holes subtract theirs, whatever the winding.
+    """
     zero = F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+    none = F.struct(F.lit(0.0).alias("area"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+    sign = F.when(k == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
 
-    def step(acc: Column, i: Column) -> Column:
+    def segment(i: Column) -> Column:
         x0, y0 = ring[i][0] - ox, ring[i][1] - oy
         x1, y1 = ring[i + 1][0] - ox, ring[i + 1][1] - oy
-        cross = x0 * y1 - x1 * y0
+        return F.struct((x0 * y1 - x1 * y0).alias("c"), (x0 + x1).alias("sx"), (y0 + y1).alias("sy"))
+
+    def step(acc: Column, seg: Column) -> Column:
+        return F.struct(
+            (acc["a2"] + seg["c"]).alias("a2"),
+            (acc["mx"] + seg["sx"] * seg["c"]).alias("mx"),
+            (acc["my"] + seg["sy"] * seg["c"]).alias("my"),
+        )
+
+    def finish(acc: Column) -> Column:
+        orient = sign * F.signum(acc["a2"])
         return F.struct(
-            (acc["a2"] + cross).alias("a2"),
-            (acc["mx"] + (x0 + x1) * cross).alias("mx"),
-            (acc["my"] + (y0 + y1) * cross).alias("my"),
+            (sign * F.abs(acc["a2"]) / 2.0).alias("area"),
+            (orient * acc["mx"] / 6.0).alias("mx"),
+            (orient * acc["my"] / 6.0).alias("my"),
         )
 
-    sums = F.aggregate(F.sequence(F.lit(0), F.size(ring) - 2), zero, step)
-    return F.when(F.size(ring) >= 2, sums).otherwise(zero)
+    segments = F.transform(F.sequence(F.lit(0), F.size(ring) - 2), segment)
+    sums = F.aggregate(segments, zero, step, finish)
+    return F.when(F.size(ring) >= 2, sums).otherwise(none)
 
 
 def boundary_centroids(boundaries: DataFrame, keys: list[str]) -> DataFrame:
@@ -146,35 +162,28 @@ def boundary_centroids(boundaries: DataFrame, keys: list[str]) -> DataFrame:
     to keep precision."""
     g = F.col("geometry")
     origin = g["parts"][0][0][0]
-    ox, oy = origin[0], origin[1]
+    base = boundaries.select(*keys, g.alias("_g"), F.struct(origin[0].alias("x"), origin[1].alias("y")).alias("_o"))
+    ox, oy = F.col("_o")["x"], F.col("_o")["y"]
+    terms = F.flatten(
+        F.transform(F.col("_g")["parts"], lambda poly: F.transform(poly, lambda r, k: _ring_terms(r, k, ox, oy)))
+    )
+    zero = F.struct(F.lit(0.0).alias("area"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
 
-    def ring_terms(ring: Column, k: Column) -> Column:
-        m = _ring_moments(ring, ox, oy)
-        sign = F.when(k == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        orient = F.signum(m["a2"])
+    def add(acc: Column, t: Column) -> Column:
         return F.struct(
-            (sign * F.abs(m["a2"]) / 2.0).alias("area"),
-            (sign * orient * m["mx"] / 6.0).alias("mx"),
-            (sign * orient * m["my"] / 6.0).alias("my"),
-        )
-
-    terms = F.flatten(F.transform(g["parts"], lambda poly: F.transform(poly, ring_terms)))
-    zero = F.struct(F.lit(0.0).alias("area"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    total = F.aggregate(
-        terms,
-        zero,
-        lambda acc, t: F.struct(
             (acc["area"] + t["area"]).alias("area"),
             (acc["mx"] + t["mx"]).alias("mx"),
             (acc["my"] + t["my"]).alias("my"),
-        ),
-    )
-    with_total = boundaries.select(*keys, g.isNull().alias("_null"), ox.alias("_ox"), oy.alias("_oy"), total.alias("_t"))
-    area = F.col("_t.area")
-    positive = ~F.col("_null") & (area > 0)
-    return with_total.select(
-        *keys,
-        F.when(positive, F.col("_t.my") / area + F.col("_oy")).alias("lat"),
-        F.when(positive, F.col("_t.mx") / area + F.col("_ox")).alias("lon"),
-        F.when(~F.col("_null"), F.greatest(area, F.lit(0.0))).alias("area"),
-    )
+        )
+
+    def centre(acc: Column) -> Column:
+        area = acc["area"]
+        positive = area > 0
+        return F.struct(
+            F.when(positive, acc["my"] / area + oy).alias("lat"),
+            F.when(positive, acc["mx"] / area + ox).alias("lon"),
+            F.greatest(area, F.lit(0.0)).alias("area"),
+        )
+
+    result = F.when(F.col("_g").isNotNull(), F.aggregate(terms, zero, add, centre))
+    return base.select(*keys, result.alias("_c")).select(*keys, "_c.lat", "_c.lon", "_c.area")

@@ -53,14 +53,20 @@ def available_months(df: DataFrame, col: str = "month_slot") -> DataFrame:
     )
 
 
+def month_label_counts(df: DataFrame, col: str = "month_slot") -> DataFrame:
+    """Rows per distinct month label (null included): a hash aggregation with map-side
+    combining, after which label parsing runs once per label instead of once per row."""
+    return df.groupBy(F.col(col).alias("month_slot")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def period_coverage(df: DataFrame, col: str = "month_slot") -> DataFrame:
     """Earliest and latest well-formed month in calendar order, the number of distinct months,
     and the smallest and largest label in text order."""
-    label = F.col(col)
+    label = F.col("month_slot")
     ok = is_well_formed_month(label)
     kept = F.when(ok, label)
     month = F.when(ok, parse_month(label))
-    return df.agg(
+    return month_label_counts(df, col).agg(
         F.min_by(kept, month).alias("first_month"),
         F.max_by(kept, month).alias("last_month"),
         F.count_distinct(kept).cast("bigint").alias("n_months"),

@@ -20,7 +20,7 @@ from odflow.operators.geometry import (
     ring_points,
     simplify_geometry,
 )
-from odflow.operators.periods import drop_columns
+from odflow.operators.periods import drop_columns, month_label_counts
 from odflow.sources.geo import read_geojson, read_geoparquet, write_geoparquet
 from odflow.sources.storage import dataset_bytes
 from odflow.sources.tables import read_csv, read_table, write_table
@@ -49,24 +49,25 @@ def extract_period(
     labels = month_labels(first_year, last_year)
     keep = F.col("month_slot").isin(labels)
     write_table(drop_columns(survey.where(keep), drop), dst)
+    counts = month_label_counts(survey)
     kept_label = F.when(keep, F.col("month_slot"))
     kept_month = F.when(keep, parse_month(F.col("month_slot")))
-    return survey.agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(F.coalesce(keep, F.lit(False))).alias("rows_kept"),
+    return counts.agg(
+        F.sum("rows").alias("rows_before"),
+        F.coalesce(F.sum(F.when(keep, F.col("rows"))), F.lit(0)).alias("rows_kept"),
         F.min_by(kept_label, kept_month).alias("first_month"),
         F.max_by(kept_label, kept_month).alias("last_month"),
-        F.count_distinct(kept_label).cast("bigint").alias("n_months"),
+        F.count(kept_label).alias("n_months"),
     ).select(
-        "rows_before",
-        "rows_kept",
-        (F.col("rows_before") - F.col("rows_kept")).alias("rows_removed"),
+        F.coalesce(F.col("rows_before"), F.lit(0)).cast("bigint").alias("rows_before"),
+        F.col("rows_kept").cast("bigint").alias("rows_kept"),
+        F.coalesce(F.col("rows_before") - F.col("rows_kept"), F.lit(0)).cast("bigint").alias("rows_removed"),
         F.try_divide(F.lit(100.0) * (F.col("rows_before") - F.col("rows_kept")), F.col("rows_before")).alias(
             "pct_removed"
         ),
         "first_month",
         "last_month",
-        "n_months",
+        F.col("n_months").cast("bigint").alias("n_months"),
     )
 
 
