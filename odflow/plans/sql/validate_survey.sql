@@ -19,7 +19,7 @@ failures AS (
     WHERE m.state_code IS NOT DISTINCT FROM r.state_code AND m.district IS NOT DISTINCT FROM r.district
   )
 ),
-copies AS (SELECT count(*) AS n FROM migration_records GROUP BY ALL)
+copies AS (SELECT *, count(*) AS n FROM migration_records GROUP BY ALL)
 SELECT check_name AS "check", value, count(*) AS rows FROM failures GROUP BY check_name, value
 UNION ALL
 SELECT 'repeat', NULL, CAST(sum(n - 1) AS BIGINT) FROM copies WHERE n > 1 HAVING sum(n - 1) IS NOT NULL
