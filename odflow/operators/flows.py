@@ -40,7 +40,7 @@ def level_moves(moves: DataFrame, level: str) -> DataFrame:
     keys = flow_keys(level)
     src = LEVEL_KEYS[level]
     out = moves.select(
-        *[c for c in ("mem_status",) if c in moves.columns],
+        *[c for c in moves.columns if c not in {s for _, s in src} | {"unique_id"}],
         *[F.col(s).alias(o) for o, s in src],
         F.col("unique_id"),
     )
@@ -61,7 +61,9 @@ def count_flows(moves: DataFrame, level: str = "state", extra_keys: tuple[str, .
     )
 
 
-def survey_state_moves(survey: DataFrame, direction: str | None = None) -> DataFrame:
+def survey_state_moves(
+    survey: DataFrame, direction: str | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Oriented state-level moves straight from survey rows, without the crosswalk.
 
     The home district plays no part at state level, so the crosswalk join is left out.
@@ -72,6 +74,7 @@ def survey_state_moves(survey: DataFrame, direction: str | None = None) -> DataF
     emigrant = F.col("mem_status") == F.lit(EMIGRATED)
     return df.select(
         F.col("mem_status"),
+        *[F.col(c) for c in carry],
         F.when(emigrant, F.col(HOME_STATE)).otherwise(F.col(AWAY_STATE)).alias("origin"),
         F.when(emigrant, F.col(AWAY_STATE)).otherwise(F.col(HOME_STATE)).alias("destination"),
         person_id().alias("unique_id"),
@@ -163,3 +166,34 @@ def with_max_count(flows: DataFrame) -> DataFrame:
     keep their partitioning instead of moving to a single partition.
     """
     return flows.withColumn("max_count", flows.agg(F.max("count")).scalar())
+
+
+def net_flows(flows: DataFrame, level: str = "state") -> DataFrame:
+    """Per place ending any flow: inflow and outflow totals (0 for a side without flows) and the
+    net gain, inflow minus outflow. Self-loops add to both sides and cancel in the net."""
+    inc = inflows(flows, level).drop("origins").withColumnRenamed("total_migrants", "in_total")
+    out = outflows(flows, level).drop("destinations").withColumnRenamed("total_migrants", "out_total")
+    if level == "state":
+        inc = inc.withColumnRenamed("destination", "place")
+        out = out.withColumnRenamed("origin", "place")
+        keys = ["place"]
+    else:
+        inc = inc.withColumnRenamed("destination", "place").withColumnRenamed("destination_state", "place_state")
+        out = out.withColumnRenamed("origin", "place").withColumnRenamed("origin_state", "place_state")
+        keys = ["place", "place_state"]
+    both = inc.join(out, keys, "full")
+    i = F.coalesce(F.col("in_total"), F.lit(0)).cast("bigint")
+    o = F.coalesce(F.col("out_total"), F.lit(0)).cast("bigint")
+    return both.select(*keys, i.alias("in_total"), o.alias("out_total"), (i - o).alias("net"))
+
+
+def yearly_flows(survey: DataFrame, direction: str = "Emigrated") -> DataFrame:
+    """State flows per survey year, from the well-formed month labels only; a person counts once
+    per pair and year."""
+    from odflow.functions.labels import is_well_formed_month
+
+    dated = survey.where(is_well_formed_month("month_slot")).withColumn(
+        "year", F.substring("month_slot", 5, 4).cast("int")
+    )
+    moves = survey_state_moves(dated, direction, carry=("year",))
+    return count_flows(moves, "state", ("year",))

@@ -638,3 +638,27 @@ def flow_map(spark: SparkSession, root: str) -> DataFrame:
     boundaries = decode_geometry(load(spark, root, "state_shapes"))
     layers = run(_prepared(spark, root), load(spark, root, "state_points"), boundaries, FlowQuery())
     return layers.as_table()
+
+
+# Further views -----------------------------------------------------------------------------
+
+
+def net_state_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per state: emigrant inflow, outflow and net gain."""
+    return fl.net_flows(_emigrant_state_flows(spark, root), "state")
+
+
+def yearly_state_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Emigrant state flows per survey year."""
+    return fl.yearly_flows(_survey(spark, root), "Emigrated").select("year", "origin", "destination", "count")
+
+
+def district_flow_map(spark: SparkSession, root: str) -> DataFrame:
+    """The map query at district level for emigrants, as one table of its four layers."""
+    from odflow.operators.geometry import decode_geometry
+    from odflow.plans.flow_map import flow_map as run
+
+    boundaries = decode_geometry(load(spark, root, "district_shapes"))
+    query = FlowQuery("Emigrated", "district")
+    layers = run(_prepared(spark, root), load(spark, root, "district_points"), boundaries, query)
+    return layers.as_table()
