@@ -66,30 +66,46 @@ def ring_keep(ring: np.ndarray, tolerance: float) -> list[int]:
     return sorted(keep)
 
 
+def _candidate_pairs(lo: np.ndarray, hi: np.ndarray, chunk: int = 1 << 20):
+    """Pairs (i, j), i < j, of segments whose bounding boxes overlap on x, by sort and sweep.
+
+    Yields index arrays in chunks of at most about ``chunk`` pairs, so a feature with very many
+    segments never needs a quadratic table in memory.
+    """
+    order = np.argsort(lo[:, 0], kind="stable")
+    xs = lo[order, 0]
+    stop = np.searchsorted(xs, hi[order, 0], side="right")
+    counts = np.maximum(stop - np.arange(len(order)) - 1, 0)
+    start = 0
+    while start < len(order):
+        total = np.cumsum(counts[start:])
+        end = start + int(np.searchsorted(total, chunk, side="right")) + 1
+        end = min(end, len(order))
+        idx = np.arange(start, end)
+        c = counts[start:end]
+        if c.sum() > 0:
+            first = np.repeat(idx, c)
+            offs = np.arange(int(c.sum())) - np.repeat(np.cumsum(c) - c, c)
+            second = first + 1 + offs
+            yield order[first], order[second]
+        start = end
+
+
 def _crossing_pairs(a: np.ndarray, b: np.ndarray, ring_id: np.ndarray, pos: np.ndarray,
                     ring_len: np.ndarray) -> np.ndarray:
     """Indices (i, j) of segment pairs that intersect, adjacent segments of a ring excluded."""
-    s = len(a)
     lo = np.minimum(a, b)
     hi = np.maximum(a, b)
     hits = []
-    block = 256
-    for start in range(0, s, block):
-        stop = min(s, start + block)
-        i = np.arange(start, stop)[:, None]
-        j = np.arange(s)[None, :]
-        cand = j > i
-        cand &= (lo[start:stop, None, 0] <= hi[None, :, 0]) & (lo[None, :, 0] <= hi[start:stop, None, 0])
-        cand &= (lo[start:stop, None, 1] <= hi[None, :, 1]) & (lo[None, :, 1] <= hi[start:stop, None, 1])
-        same = ring_id[start:stop, None] == ring_id[None, :]
-        gap = np.abs(pos[start:stop, None] - pos[None, :])
-        n_r = ring_len[start:stop, None]
-        adjacent = same & ((gap == 1) | (gap == n_r - 1))
-        cand &= ~adjacent
-        ii, jj = np.nonzero(cand)
+    for ii, jj in _candidate_pairs(lo, hi):
+        keep = (lo[ii, 1] <= hi[jj, 1]) & (lo[jj, 1] <= hi[ii, 1])
+        same = ring_id[ii] == ring_id[jj]
+        gap = np.abs(pos[ii] - pos[jj])
+        adjacent = same & ((gap == 1) | (gap == ring_len[ii] - 1))
+        keep &= ~adjacent
+        ii, jj = ii[keep], jj[keep]
         if len(ii) == 0:
             continue
-        ii = ii + start
         p1, p2, p3, p4 = a[ii], b[ii], a[jj], b[jj]
 
         def orient(p, q, r):
@@ -97,11 +113,8 @@ def _crossing_pairs(a: np.ndarray, b: np.ndarray, ring_id: np.ndarray, pos: np.n
 
         d1, d2 = orient(p3, p4, p1), orient(p3, p4, p2)
         d3, d4 = orient(p1, p2, p3), orient(p1, p2, p4)
+        # Touching counts as crossing; collinear pairs reach here only with overlapping boxes.
         cross = (d1 * d2 <= 0) & (d3 * d4 <= 0)
-        collinear = (d1 == 0) & (d2 == 0)
-        if collinear.any():
-            # Collinear pairs intersect only if their extents overlap on both axes (checked above).
-            cross = cross | collinear
         hits.append(np.stack([ii[cross], jj[cross]], axis=1))
     if not hits:
         return np.zeros((0, 2), dtype=np.int64)
