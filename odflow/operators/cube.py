@@ -25,10 +25,17 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
     """Flows for both directions, both levels and all ten grouping sets.
 
     Labels outside a set are null; a null label inside the set is its own group. Rows with a
-    null place key are dropped per level. The oriented rows are first reduced to distinct
-    (places, labels, person) combinations, so repeated months of a person are shuffled once
-    rather than once per grouping set; then each row is expanded to its twenty (level, set)
-    variants and counted, with a partial aggregation before each shuffle.
+    null place key are dropped per level.
+
+    Plan: the oriented rows are reduced to distinct (places, labels, person) combinations, with
+    map-side combining, so repeated months and exact copies collapse before any data moves.
+    Those rows are then hash-partitioned by person, which puts every row of a person in one
+    task; each task expands its rows to the twenty (level, set) variants and removes repeats
+    locally, because a person's distinct count in a group is the sum over tasks of the local
+    counts. The expanded rows therefore never cross the network: only one partial count per
+    group and task is shuffled. A person's rows are few after the first step (bounded by the
+    distinct places and labels of that person), so the person partitioning cannot be skewed by
+    repeated rows.
     """
     moves = orient_moves(prepared).select(
         F.col("mem_status").alias("direction"),
@@ -42,7 +49,7 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
         F.col(REASON).alias("reason"),
         "unique_id",
     )
-    distinct_moves = moves.dropDuplicates()
+    by_person = moves.dropDuplicates().repartition("unique_id")
     variants = []
     for level in ("state", "district"):
         if level == "state":
@@ -71,13 +78,15 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
             )
             variants.append(F.when(present, variant))
     expanded = (
-        distinct_moves.select("direction", "unique_id", F.explode(F.array(*variants)).alias("v"))
+        by_person.select("direction", "unique_id", F.explode(F.array(*variants)).alias("v"))
         .where(F.col("v").isNotNull())
         .select("direction", "v.*", "unique_id")
     )
     keys = ["direction", "level", "grouping_set", *CUBE_LABELS,
             "origin", "destination", "origin_state", "destination_state"]
-    return expanded.groupBy(*keys).agg(F.count_distinct("unique_id").alias("count"))
+    # Partitioned by person already, so this distinct runs within each task.
+    local = expanded.dropDuplicates([*keys, "unique_id"])
+    return local.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
 def cube_slice(cube: DataFrame, direction: str, level: str, grouping_set: int, **labels: str) -> DataFrame:

@@ -45,3 +45,13 @@ def test_flow_queries_run_no_python(spark, data_root):
     for name in ("state_flows", "district_profiles", "flow_map_edges", "flow_cube", "validate_survey"):
         text = plan_text(getattr(stored, name)(spark, root))
         assert "Python" not in text and "ArrowEval" not in text, name
+
+
+def test_cube_shuffles_the_expanded_rows_only_as_partial_counts(spark, data_root):
+    from odflow.operators.cube import flow_cube
+
+    root = f"{data_root}/sf0.001"
+    prepared = pr.prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
+    text = plan_text(flow_cube(prepared))
+    # Distinct rows, the person partitioning, and the partial counts: three shuffles.
+    assert text.count("hashpartitioning(") == 3
