@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odflow.session import bounded_broadcast
 
 # Matches below this similarity are left unmatched.
 MIN_SIMILARITY = 0.7
@@ -31,7 +30,7 @@ def build_crosswalk(
 ) -> DataFrame:
     """Best standard district name of the same state for each distinct (state_code, district).
 
-    The official list is a small dimension broadcast after a size check; each spelling is
+    The official list is a small dimension that Spark broadcasts by size; each spelling is
     scored against the districts of its own state only, so the work per spelling is bounded by
     the largest state's district count. The best candidate wins if it scores at least
     ``min_similarity``, ties going to the smallest name in code-point order; otherwise
@@ -40,12 +39,10 @@ def build_crosswalk(
     """
     spelled = spellings.select("state_code", "district").distinct()
     spelled = spelled.withColumn("_key", name_key(F.col("district")))
-    cand = bounded_broadcast(
-        standard.select(
-            F.col("state_code").alias("_c_code"),
-            F.col("district_name").alias("_c_name"),
-            name_key(F.col("district_name")).alias("_c_key"),
-        )
+    cand = standard.select(
+        F.col("state_code").alias("_c_code"),
+        F.col("district_name").alias("_c_name"),
+        name_key(F.col("district_name")).alias("_c_key"),
     )
     pairs = spelled.join(cand, spelled["state_code"] == cand["_c_code"], "left")
     scored = pairs.withColumn(

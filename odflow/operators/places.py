@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from odflow.functions.map_style import arrow_angle, arrow_position, arrow_size, flow_width
 from odflow.functions.text import place_text
 from odflow.operators.flows import inflows, outflows, with_max_count
-from odflow.session import bounded_broadcast
 
 # Key columns of a place's reference point at each level.
 POINT_KEYS = {"state": ["state_name"], "district": ["district_name", "state_name"]}
@@ -70,9 +69,9 @@ def locate_flows(flows: DataFrame, points: DataFrame, level: str = "state") -> D
     """Add origin_lat, origin_lon, dest_lat, dest_lon; null for an unlocated end.
 
     District ends are matched on (district, state) together, so equal district names in two
-    states stay apart. The located points are a dimension broadcast after a size check.
+    states stay apart. The located points are a small dimension that Spark broadcasts by size.
     """
-    located = bounded_broadcast(place_points(points, level))
+    located = place_points(points, level)
     out = _attach_end(flows, located, level, "origin")
     return _attach_end(out, located, level, "dest")
 
@@ -175,7 +174,7 @@ def place_profiles(flows: DataFrame, points: DataFrame, level: str = "state") ->
             F.col("district_name").alias("district"), F.col("state_name").alias("state"), "lat", "lon"
         )
     ends = inc.join(out, keys, "full")
-    profiles = ends.join(bounded_broadcast(pts), keys, "inner")
+    profiles = ends.join(pts, keys, "inner")
     return profiles.select(*keys, "lat", "lon", "in_total", "inflows", "out_total", "outflows")
 
 

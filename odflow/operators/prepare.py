@@ -19,7 +19,6 @@ from odflow.schema import (
     LABEL_COLUMNS,
     REASON,
 )
-from odflow.session import bounded_broadcast
 
 
 def keep_migrants(df: DataFrame) -> DataFrame:
@@ -45,14 +44,14 @@ def harmonize_districts(df: DataFrame, mapping: DataFrame) -> DataFrame:
 
     Text matches exactly and null matches null. Every matching crosswalk row yields one output
     row, so a repeated key repeats the survey row; no match gives a null ``matched_district``.
-    Only the home district is harmonised. The crosswalk is broadcast after a size check.
+    Only the home district is harmonised. Spark broadcasts the crosswalk when its planned size
+    is under the broadcast threshold.
     """
     m = mapping.select(
         F.col("state_code").alias("_cw_state_code"),
         F.col("district").alias("_cw_district"),
         F.col("matched_district"),
     )
-    m = bounded_broadcast(m)
     joined = df.join(
         m,
         on=df["state_code"].eqNullSafe(m["_cw_state_code"])

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from odflow.functions.labels import is_missing_month, is_well_formed_month, person_id
 from odflow.operators.places import POINT_KEYS, point_candidates
 from odflow.operators.prepare import harmonize_districts, keep_migrants, with_person_id
-from odflow.session import bounded_broadcast
 
 # Every status value the survey defines.
 KNOWN_STATUSES = ("Member of the household", "Emigrated", "Immigrated", "Deceased", "Not a member")
@@ -27,7 +26,7 @@ def validate_survey(survey: DataFrame, mapping: DataFrame) -> DataFrame:
     row equal in all columns to another). Row checks share one scan: each row yields the array
     of its failures, which is exploded and counted with map-side partial aggregation.
     """
-    matched = bounded_broadcast(
+    matched = (
         mapping.where(F.col("matched_district").isNotNull())
         .select(F.col("state_code").alias("_k_code"), F.col("district").alias("_k_district"))
         .distinct()

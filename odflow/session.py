@@ -1,18 +1,18 @@
-"""Session-level settings the jobs share: the shared work folder and dimension broadcasts."""
+"""Session-level settings the jobs share: the shared work folder and the Python workers.
+
+Joins with dimension tables (crosswalk, reference points, the official district list) carry no
+broadcast hint. Spark broadcasts a join side only when its planned size, bounded from the stored
+file sizes, is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+the measured size at run time; beyond it the join stays a shuffle join. This needs no extra job
+to measure a dimension before each query.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables (crosswalk, reference points, district lists) are broadcast only when their
-# row count is at most this; beyond it the join stays a shuffle join that adaptive execution
-# can still re-plan.
-BROADCAST_MAX_ROWS = 1_000_000
-
+from pyspark.sql import SparkSession
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -36,15 +36,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/odflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    The check is a count of the (small) dimension; a larger table is returned unchanged so the
-    join falls back to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 _SHIPPED: set[str] = set()
 
 
