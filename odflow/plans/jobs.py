@@ -37,17 +37,28 @@ def extract_period(
     last_year: int = 2024,
     drop: Sequence[str] = EXTRACT_DROP,
     schema: T.StructType | None = None,
+    by: str = "label",
 ) -> DataFrame:
-    """Write the rows of the years' month labels, without ``drop``, as Snappy Parquet to
-    ``dst`` (replacing it), and return one report row: rows before, kept and removed, percent
-    removed, and the first and last kept month in calendar order with the number of months.
-
-    Labels are matched exactly, so malformed, null, '' and 'nan' labels are removed without
-    raising. A column to drop that does not exist fails the job before anything is written.
+    """Write the rows of the given years, without ``drop``, as Snappy Parquet to ``dst``
+    (replacing it), and return one report row: rows before, kept and removed, percent removed,
+    and the first and last kept month in calendar order with the number of months.
+
+    With ``by='label'`` month labels are matched exactly, so malformed, null, '' and 'nan'
+    labels are removed without raising; the filter is an ``IN`` list that reaches the Parquet
+    scan. With ``by='date'`` labels are parsed strictly and the job fails on a label that does
+    not parse. A column to drop that does not exist fails the job before anything is written.
     """
     survey = read_table(spark, src, schema)
-    labels = month_labels(first_year, last_year)
-    keep = F.col("month_slot").isin(labels)
+    if by == "label":
+        keep = F.col("month_slot").isin(month_labels(first_year, last_year))
+    elif by == "date":
+        from datetime import date
+
+        keep = parse_month(F.col("month_slot"), strict=True).between(
+            F.lit(date(first_year, 1, 1)), F.lit(date(last_year, 12, 31))
+        )
+    else:
+        raise ValueError("by must be 'label' or 'date'")
     write_table(drop_columns(survey.where(keep), drop), dst)
     counts = month_label_counts(survey)
     kept_label = F.when(keep, F.col("month_slot"))

@@ -18,6 +18,10 @@ from odflow.operators.flows import level_moves, survey_state_moves
 from odflow.schema import SURVEY_SCHEMA
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _stream_location(source: str) -> tuple[str, str | None]:
     """A file stream reads a folder; a single stored file is read as its folder filtered to
     that file's name."""
@@ -52,6 +56,10 @@ def start_state_flows(
     batch without loss or double counting. With ``available_now`` the query processes what is
     there and stops; otherwise it keeps running.
     """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        # One state entry per (pair, person) seen: large, so keep it in RocksDB rather than on
+        # the heap, unless the session already chose a provider.
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(SURVEY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

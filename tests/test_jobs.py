@@ -111,3 +111,16 @@ def test_convert_datasets_skip_and_fail(spark, data_root, scratch):
     import os
 
     assert not os.path.exists(f"{scratch}/out2")
+
+
+def test_extract_by_date_agrees_on_clean_labels(spark, data_root, scratch):
+    from odflow.operators.periods import filter_months
+
+    clean = load(spark, f"{data_root}/sf0.001", "migration_records").where(
+        F.col("month_slot").rlike("^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4}$")
+    )
+    clean.write.parquet(f"{scratch}/clean")
+    a = extract_period(spark, f"{scratch}/clean", f"{scratch}/a", 2023, 2024).first()
+    b = extract_period(spark, f"{scratch}/clean", f"{scratch}/b", 2023, 2024, by="date").first()
+    assert a == b
+    assert a.rows_kept == filter_months(clean, 2023, 2024).count()

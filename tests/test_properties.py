@@ -100,3 +100,13 @@ def test_district_flows_can_exceed_or_miss_state_totals(spark):
     prepared = pr.prepare_survey(survey(spark, rows), mapping(spark, [(1, "a1", "A1"), (1, "a1", "A1b")]))
     assert sum(as_dict(fl.district_flows(prepared)).values()) == 2
     assert sum(as_dict(fl.state_flows(survey(spark, rows), "Emigrated")).values()) == 1
+
+
+def test_estimates_stay_within_five_percent_or_one(spark, data_root):
+    for folder in ("odd", "sf0.01"):
+        survey = load(spark, f"{data_root}/{folder}", "migration_records")
+        exact = as_dict(fl.state_flows(survey, "Emigrated"))
+        approx = as_dict(fl.approx_state_flows(survey, "Emigrated"), "count_estimate")
+        assert set(exact) == set(approx)
+        for k, n in exact.items():
+            assert abs(approx[k] - n) <= max(1.0, 0.05 * n), k
