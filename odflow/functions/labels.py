@@ -34,6 +34,16 @@ def person_id(hh_id: Column | str = "hh_id", mem_id: Column | str = "mem_id") ->
     )
 
 
+def person_key(hh_id: Column | str = "hh_id", mem_id: Column | str = "mem_id") -> Column:
+    """The person as a (household, member) struct, for distinct counting.
+
+    Grouping treats a null part as a value of its own, so two rows are the same person under
+    this key exactly when their ``person_id`` texts are equal (decimal text never reads 'nan'
+    and holds no '_'), but no text is built per row and the shuffled key is two longs.
+    """
+    return F.struct(_c(hh_id).alias("hh_id"), _c(mem_id).alias("mem_id"))
+
+
 def is_usable_label(c: Column | str) -> Column:
     """True for a label that is neither null, '' nor 'nan'."""
     col = _c(c)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odflow.functions.labels import person_key
 from odflow.operators.prepare import orient_moves
 from odflow.schema import REASON
 
@@ -47,9 +48,9 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
         "caste",
         "religion",
         F.col(REASON).alias("reason"),
-        "unique_id",
+        person_key().alias("person"),
     )
-    by_person = moves.dropDuplicates().repartition("unique_id")
+    by_person = moves.dropDuplicates().repartition("person")
     variants = []
     for level in ("state", "district"):
         if level == "state":
@@ -78,14 +79,14 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
             )
             variants.append(F.when(present, variant))
     expanded = (
-        by_person.select("direction", "unique_id", F.explode(F.array(*variants)).alias("v"))
+        by_person.select("direction", "person", F.explode(F.array(*variants)).alias("v"))
         .where(F.col("v").isNotNull())
-        .select("direction", "v.*", "unique_id")
+        .select("direction", "v.*", "person")
     )
     keys = ["direction", "level", "grouping_set", *CUBE_LABELS,
             "origin", "destination", "origin_state", "destination_state"]
     # Partitioned by person already, so this distinct runs within each task.
-    local = expanded.dropDuplicates([*keys, "unique_id"])
+    local = expanded.dropDuplicates([*keys, "person"])
     return local.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -1,10 +1,11 @@
 """Flow aggregation: exact distinct-person counts per origin-destination pair and the one-hop
 sums over them (inflows, outflows, totals, the largest flow).
 
-A flow count is ``count(DISTINCT unique_id)``. Spark plans it as a partial aggregation on
-(keys, person) before the first shuffle, so repeated rows and months of a person collapse
-map-side and a heavy pair is spread over many tasks by the person key; the second shuffle
-carries one partial count per pair and task.
+A flow count is ``count(DISTINCT person)``, the person being the (hh_id, mem_id) struct of
+``person_key``, which identifies the same people as the text id but shuffles two longs. Spark
+plans the count as a partial aggregation on (keys, person) before the first shuffle, so
+repeated rows and months of a person collapse map-side and a heavy pair is spread over many
+tasks by the person key; the second shuffle carries one partial count per pair and task.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odflow.functions.labels import person_id
+from odflow.functions.labels import person_key
 from odflow.operators.prepare import check_direction, keep_migrants, orient_moves
 from odflow.schema import AWAY_STATE, EMIGRATED, HOME_STATE
 
@@ -35,14 +36,20 @@ def flow_keys(level: str) -> list[str]:
     return [out for out, _ in LEVEL_KEYS[level]]
 
 
+PERSON = "person"
+
+
 def level_moves(moves: DataFrame, level: str) -> DataFrame:
-    """Oriented moves renamed to the keys of ``level``, rows with a null key dropped."""
+    """Oriented moves renamed to the keys of ``level`` with a ``person`` key, rows with a null
+    place key dropped. ``moves`` carry ``hh_id`` and ``mem_id`` (or a ready ``person``)."""
     keys = flow_keys(level)
     src = LEVEL_KEYS[level]
+    person = F.col(PERSON) if PERSON in moves.columns else person_key()
+    taken = {s for _, s in src} | {PERSON, "unique_id"}
     out = moves.select(
-        *[c for c in moves.columns if c not in {s for _, s in src} | {"unique_id"}],
+        *[c for c in moves.columns if c not in taken],
         *[F.col(s).alias(o) for o, s in src],
-        F.col("unique_id"),
+        person.alias(PERSON),
     )
     return out.dropna(subset=keys)
 
@@ -50,14 +57,14 @@ def level_moves(moves: DataFrame, level: str) -> DataFrame:
 def count_flows(moves: DataFrame, level: str = "state", extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Exact number of distinct people per observed key combination at ``level``.
 
-    ``moves`` are oriented rows with ``unique_id``. Rows with a null place key are dropped; an
-    empty name is a valid key; only observed combinations appear.
+    ``moves`` are oriented rows with the person's ``hh_id`` and ``mem_id``. Rows with a null
+    place key are dropped; an empty name is a valid key; only observed combinations appear.
     """
     keys = list(extra_keys) + flow_keys(level)
     return (
         level_moves(moves, level)
         .groupBy(*keys)
-        .agg(F.count_distinct("unique_id").alias("count"))
+        .agg(F.count_distinct(PERSON).alias("count"))
     )
 
 
@@ -77,7 +84,8 @@ def survey_state_moves(
         *[F.col(c) for c in carry],
         F.when(emigrant, F.col(HOME_STATE)).otherwise(F.col(AWAY_STATE)).alias("origin"),
         F.when(emigrant, F.col(AWAY_STATE)).otherwise(F.col(HOME_STATE)).alias("destination"),
-        person_id().alias("unique_id"),
+        F.col("hh_id"),
+        F.col("mem_id"),
     )
 
 
@@ -113,7 +121,7 @@ def approx_state_flows(survey: DataFrame, direction: str = "Emigrated", rsd: flo
     """
     moves = level_moves(survey_state_moves(survey, direction), "state")
     return moves.groupBy("origin", "destination").agg(
-        F.approx_count_distinct("unique_id", rsd).cast("double").alias("count_estimate")
+        F.approx_count_distinct(PERSON, rsd).cast("double").alias("count_estimate")
     )
 
 

@@ -27,7 +27,7 @@ def keep_migrants(df: DataFrame) -> DataFrame:
 
 
 def with_person_id(df: DataFrame) -> DataFrame:
-    """Add ``unique_id``, the person identifier used for distinct counting."""
+    """Add ``unique_id``, the text form of the person identifier: household id, "_", member id."""
     return df.withColumn("unique_id", person_id())
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from odflow.functions.labels import is_missing_month, is_well_formed_month, person_id
-from odflow.operators.places import POINT_KEYS, point_candidates
-from odflow.operators.prepare import harmonize_districts, keep_migrants, with_person_id
+from odflow.functions.labels import is_missing_month, is_well_formed_month, person_key
+from odflow.operators.places import point_candidates
+from odflow.operators.prepare import harmonize_districts, keep_migrants
 
 # Every status value the survey defines.
 KNOWN_STATUSES = ("Member of the household", "Emigrated", "Immigrated", "Deceased", "Not a member")
@@ -73,11 +73,11 @@ def validate_survey(survey: DataFrame, mapping: DataFrame) -> DataFrame:
 def unmatched_districts(survey: DataFrame, mapping: DataFrame) -> DataFrame:
     """Home district spellings of migrant rows left without a standard name, with the number of
     prepared rows and distinct people per (state_code, state, district)."""
-    prepared = with_person_id(harmonize_districts(keep_migrants(survey), mapping))
+    prepared = harmonize_districts(keep_migrants(survey), mapping)
     return (
         prepared.where(F.col("matched_district").isNull())
         .groupBy("state_code", "state", "district")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("unique_id").alias("people"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(person_key()).alias("people"))
     )
 
 

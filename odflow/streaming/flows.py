@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from odflow.operators.flows import level_moves, survey_state_moves
+from odflow.operators.flows import PERSON, level_moves, survey_state_moves
 from odflow.schema import SURVEY_SCHEMA
 
 
@@ -36,8 +36,8 @@ def _stream_location(source: str) -> tuple[str, str | None]:
 
 def streaming_state_flows(moves_stream: DataFrame) -> DataFrame:
     """Distinct-person counts per (origin, destination) over a stream of oriented moves."""
-    moves = level_moves(moves_stream, "state").select("origin", "destination", "unique_id")
-    seen = moves.dropDuplicates(["origin", "destination", "unique_id"])
+    moves = level_moves(moves_stream, "state").select("origin", "destination", PERSON)
+    seen = moves.dropDuplicates(["origin", "destination", PERSON])
     return seen.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -37,7 +37,7 @@ def test_crosswalk_join_is_broadcast(spark, data_root):
 def test_distinct_count_shuffles_on_keys_and_person_first(spark, data_root):
     text = plan_text(stored.emigrant_state_flows(spark, f"{data_root}/sf0.001"))
     first_exchange = [line for line in text.splitlines() if "hashpartitioning(" in line][0]
-    assert "unique_id" in first_exchange
+    assert "person" in first_exchange
 
 
 def test_flow_queries_run_no_python(spark, data_root):
