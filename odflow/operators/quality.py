@@ -23,8 +23,9 @@ def validate_survey(survey: DataFrame, mapping: DataFrame) -> DataFrame:
     Checks: 'status' (unknown or null status), 'month' (a label that is not well formed),
     'month_missing' (null, '' or 'nan'), 'member' (null member id), 'district' (no crosswalk
     row with a standard name; value 'state_code:district'), and 'repeat' (surplus copies of a
-    row equal in all columns to another). Row checks share one scan: each row yields the array
-    of its failures, which is exploded and counted with map-side partial aggregation.
+    row equal in all columns to another). Row checks share one scan: rows failing any check
+    yield the array of their failures, which is exploded and counted with map-side partial
+    aggregation. The repeat check is an exact distinct over whole rows.
     """
     matched = (
         mapping.where(F.col("matched_district").isNotNull())
@@ -39,24 +40,30 @@ def validate_survey(survey: DataFrame, mapping: DataFrame) -> DataFrame:
         "left",
     )
 
-    def failure(check: str, failed: F.Column, value: F.Column) -> F.Column:
-        return F.when(failed, F.struct(F.lit(check).alias("check"), value.cast("string").alias("value")))
-
     status = F.col("mem_status")
     month = F.col("month_slot")
-    failures = F.array(
-        failure("status", status.isNull() | ~status.isin(*KNOWN_STATUSES), status),
-        failure("month", ~is_missing_month(month) & ~is_well_formed_month(month), month),
-        failure("month_missing", is_missing_month(month), month),
-        failure("member", F.col("mem_id").isNull(), F.lit(None)),
-        failure(
+    checks = [
+        ("status", status.isNull() | ~F.coalesce(status.isin(*KNOWN_STATUSES), F.lit(False)), status),
+        ("month", ~is_missing_month(month) & ~is_well_formed_month(month), month),
+        ("month_missing", is_missing_month(month), month),
+        ("member", F.col("mem_id").isNull(), F.lit(None)),
+        (
             "district",
             F.col("_has_match").isNull(),
             F.concat(F.coalesce(F.col("state_code").cast("string"), F.lit("")), F.lit(":"), F.col("district")),
         ),
+    ]
+    any_failure = checks[0][1]
+    for _, failed, _ in checks[1:]:
+        any_failure = any_failure | failed
+    # Most rows pass every check: filter first (compiled), then expand only the failing rows.
+    failures = F.array(
+        *[F.when(failed, F.struct(F.lit(c).alias("check"), v.cast("string").alias("value"))) for c, failed, v in checks]
     )
     row_checks = (
-        flagged.select(F.explode(F.filter(failures, lambda x: x.isNotNull())).alias("f"))
+        flagged.where(any_failure)
+        .select(F.explode(failures).alias("f"))
+        .where(F.col("f").isNotNull())
         .groupBy(F.col("f.check").alias("check"), F.col("f.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
