@@ -10,11 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow import schema, session
+from odflow.functions import labels as lb
+from odflow.functions import map_style as ms
+from odflow.functions import text as tx
+from odflow.operators import crosswalk as cw
+from odflow.operators import cube as cb
 from odflow.operators import flows as fl
+from odflow.operators import geometry as gm
+from odflow.operators import options as op
+from odflow.operators import periods as pe
 from odflow.operators import places as pl
 from odflow.operators import prepare as pr
-from odflow.query import FlowQuery
+from odflow.operators import quality as qa
+from odflow.plans import flow_map as fm
+from odflow.plans import jobs
+from odflow.sources import geo
+from odflow.sources import tables as tb
 from odflow.sources.tables import load
+from odflow.streaming import flows as sf
+from odflow.query import FlowQuery
 
 
 def _survey(spark: SparkSession, root: str) -> DataFrame:
@@ -118,9 +133,7 @@ def query_flows(spark: SparkSession, root: str) -> DataFrame:
 
 def period_state_flows(spark: SparkSession, root: str) -> DataFrame:
     """Emigrant state flows over the 2024 survey months."""
-    from odflow.operators.periods import filter_months
-
-    return fl.state_flows(filter_months(_survey(spark, root), 2024, 2024), "Emigrated")
+    return fl.state_flows(pe.filter_months(_survey(spark, root), 2024, 2024), "Emigrated")
 
 
 def approx_state_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -183,20 +196,15 @@ def drawable_flows(spark: SparkSession, root: str) -> DataFrame:
 
 def flow_width(spark: SparkSession, root: str) -> DataFrame:
     """Line width of every emigrant state flow."""
-    from odflow.functions.map_style import flow_width as width
-
     scaled = fl.with_max_count(_emigrant_state_flows(spark, root))
-    return scaled.select("origin", "destination", "count", width("count", "max_count").alias("width"))
+    return scaled.select("origin", "destination", "count", ms.flow_width("count", "max_count").alias("width"))
 
 
 def arrow_size(spark: SparkSession, root: str) -> DataFrame:
     """Arrow marker size of every emigrant state flow."""
-    from odflow.functions.map_style import arrow_size as size
-    from odflow.functions.map_style import flow_width as width
-
     scaled = fl.with_max_count(_emigrant_state_flows(spark, root))
     return scaled.select(
-        "origin", "destination", "count", size(width("count", "max_count")).alias("arrow_size")
+        "origin", "destination", "count", ms.arrow_size(ms.flow_width("count", "max_count")).alias("arrow_size")
     )
 
 
@@ -212,24 +220,20 @@ def _located_state_flows(spark: SparkSession, root: str) -> DataFrame:
 
 def arrow_position(spark: SparkSession, root: str) -> DataFrame:
     """Arrow point 80% along each located emigrant state flow."""
-    from odflow.functions.map_style import arrow_position as at
-
     located = _located_state_flows(spark, root)
     return located.select(
         "origin",
         "destination",
         "count",
-        at("origin_lat", "dest_lat").alias("arrow_lat"),
-        at("origin_lon", "dest_lon").alias("arrow_lon"),
+        ms.arrow_position("origin_lat", "dest_lat").alias("arrow_lat"),
+        ms.arrow_position("origin_lon", "dest_lon").alias("arrow_lon"),
     )
 
 
 def arrow_angle(spark: SparkSession, root: str) -> DataFrame:
     """Planar heading of each located emigrant state flow."""
-    from odflow.functions.map_style import arrow_angle as angle
-
     located = _located_state_flows(spark, root)
-    return located.select("origin", "destination", "count", angle().alias("angle"))
+    return located.select("origin", "destination", "count", ms.arrow_angle().alias("angle"))
 
 
 def flow_map_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -287,34 +291,28 @@ def place_text(spark: SparkSession, root: str) -> DataFrame:
 
 def partner_text(spark: SparkSession, root: str) -> DataFrame:
     """Inflow partner text of each destination district."""
-    from odflow.functions.text import partner_text as text
-
     inc = fl.inflows(_emigrant_district_flows(spark, root), "district")
     return inc.select(
-        "destination", "destination_state", text("origins", "From", with_state=True).alias("text")
+        "destination", "destination_state", tx.partner_text("origins", "From", with_state=True).alias("text")
     )
 
 
 def summary_text(spark: SparkSession, root: str) -> DataFrame:
     """Summary sentence of the default view."""
-    from odflow.functions.text import summary_text as text
-
     totals = fl.flow_totals(_emigrant_state_flows(spark, root))
-    return totals.select(text("total_migrants", "num_flows", "Emigrated", "state").alias("text"))
+    return totals.select(tx.summary_text("total_migrants", "num_flows", "Emigrated", "state").alias("text"))
 
 
 def flow_map_summary(spark: SparkSession, root: str) -> DataFrame:
     """Summary of one query: immigrants by district, category 'Backward Class', reason
     'Employment'."""
-    from odflow.functions.text import summary_text as text
-
     query = FlowQuery("Immigrated", "district", "caste_category", "Backward Class", None, "Employment")
     moves = pr.select_moves(_prepared(spark, root), query)
     totals = fl.flow_totals(fl.count_flows(moves, "district"))
     return totals.select(
         "total_migrants",
         "num_flows",
-        text("total_migrants", "num_flows", query.direction, query.level, query.active_filters).alias(
+        tx.summary_text("total_migrants", "num_flows", query.direction, query.level, query.active_filters).alias(
             "text"
         ),
     )
@@ -325,32 +323,24 @@ def flow_map_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def label_domains(spark: SparkSession, root: str) -> DataFrame:
     """Usable values of the four filter labels over all prepared migrants."""
-    from odflow.operators.options import label_domains as domains
-
-    return domains(_prepared(spark, root))
+    return op.label_domains(_prepared(spark, root))
 
 
 def breakdown_options(spark: SparkSession, root: str) -> DataFrame:
     """Religions offered to emigrant queries, sorted."""
-    from odflow.operators.options import breakdown_options as options
-
-    return options(_prepared(spark, root), FlowQuery("Emigrated", "state", "religion"))
+    return op.breakdown_options(_prepared(spark, root), FlowQuery("Emigrated", "state", "religion"))
 
 
 def caste_options(spark: SparkSession, root: str) -> DataFrame:
     """Castes offered to emigrant queries in category 'Backward Class', sorted."""
-    from odflow.operators.options import caste_options as options
-
-    return options(
+    return op.caste_options(
         _prepared(spark, root), FlowQuery("Emigrated", "state", "caste_category", "Backward Class")
     )
 
 
 def reason_options(spark: SparkSession, root: str) -> DataFrame:
     """Reasons offered to immigrant queries in category 'General', sorted."""
-    from odflow.operators.options import reason_options as options
-
-    return options(_prepared(spark, root), FlowQuery("Immigrated", "state", "caste_category", "General"))
+    return op.reason_options(_prepared(spark, root), FlowQuery("Immigrated", "state", "caste_category", "General"))
 
 
 # Periods -----------------------------------------------------------------------------------
@@ -358,70 +348,51 @@ def reason_options(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_months(spark: SparkSession, root: str) -> DataFrame:
     """Survey rows of the 24 month labels of 2023 and 2024."""
-    from odflow.operators.periods import filter_months as months
-
-    return months(_survey(spark, root), 2023, 2024)
+    return pe.filter_months(_survey(spark, root), 2023, 2024)
 
 
 def filter_date_range(spark: SparkSession, root: str) -> DataFrame:
     """Survey rows whose parsed month lies in 2022-2024, malformed labels dropped."""
     from datetime import date
 
-    from odflow.operators.periods import filter_date_range as date_range
 
-    return date_range(_survey(spark, root), date(2022, 1, 1), date(2024, 12, 31), strict=False)
+    return pe.filter_date_range(_survey(spark, root), date(2022, 1, 1), date(2024, 12, 31), strict=False)
 
 
 def drop_columns(spark: SparkSession, root: str) -> DataFrame:
     """Survey rows without the three columns the extracts do not need."""
-    from odflow.operators.periods import drop_columns as drop
-    from odflow.plans.jobs import EXTRACT_DROP
-
-    return drop(_survey(spark, root), EXTRACT_DROP)
+    return pe.drop_columns(_survey(spark, root), jobs.EXTRACT_DROP)
 
 
 def available_months(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed survey month labels present, in calendar order."""
-    from odflow.operators.periods import available_months as months
-
-    return months(_survey(spark, root))
+    return pe.available_months(_survey(spark, root))
 
 
 def period_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Earliest and latest survey month and the number of distinct months."""
-    from odflow.operators.periods import period_coverage as coverage
-
-    return coverage(_survey(spark, root))
+    return pe.period_coverage(_survey(spark, root))
 
 
 def retention_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept and removed by the 2023-2024 month filter."""
-    from odflow.functions.labels import month_labels
-    from odflow.operators.periods import retention_report as report
-
-    return report(_survey(spark, root), F.col("month_slot").isin(month_labels(2023, 2024)))
+    return pe.retention_report(_survey(spark, root), F.col("month_slot").isin(lb.month_labels(2023, 2024)))
 
 
 def period_column_values(spark: SparkSession, root: str) -> DataFrame:
     """The twenty smallest distinct values of each period-like survey column."""
-    from odflow.operators.periods import period_column_values as values
-
-    return values(_survey(spark, root), 20)
+    return pe.period_column_values(_survey(spark, root), 20)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """The first five survey rows by household, member, month and entry time."""
-    from odflow.operators.periods import preview_rows as preview
-
-    return preview(_survey(spark, root), ["hh_id", "mem_id", "month_slot", "recorded_at"], 5)
+    return pe.preview_rows(_survey(spark, root), ["hh_id", "mem_id", "month_slot", "recorded_at"], 5)
 
 
 def parse_month(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct survey month label with its first day, null where it does not parse."""
-    from odflow.functions.labels import parse_month as parse
-
     labels = _survey(spark, root).select("month_slot").where(F.col("month_slot").isNotNull()).distinct()
-    return labels.select("month_slot", parse("month_slot").alias("month"))
+    return labels.select("month_slot", lb.parse_month("month_slot").alias("month"))
 
 
 # Quality and profiles ----------------------------------------------------------------------
@@ -429,23 +400,17 @@ def parse_month(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_survey(spark: SparkSession, root: str) -> DataFrame:
     """Values of the survey table that the flow jobs drop silently or that break them."""
-    from odflow.operators.quality import validate_survey as validate
-
-    return validate(_survey(spark, root), load(spark, root, "district_crosswalk"))
+    return qa.validate_survey(_survey(spark, root), load(spark, root, "district_crosswalk"))
 
 
 def unmatched_districts(spark: SparkSession, root: str) -> DataFrame:
     """Home district spellings of migrants that the crosswalk leaves unharmonised."""
-    from odflow.operators.quality import unmatched_districts as unmatched
-
-    return unmatched(_survey(spark, root), load(spark, root, "district_crosswalk"))
+    return qa.unmatched_districts(_survey(spark, root), load(spark, root, "district_crosswalk"))
 
 
 def centroid_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Place keys whose reference points disagree."""
-    from odflow.operators.quality import centroid_conflicts as conflicts
-
-    return conflicts(load(spark, root, "state_points"), load(spark, root, "district_points"))
+    return qa.centroid_conflicts(load(spark, root, "state_points"), load(spark, root, "district_points"))
 
 
 PROFILED_TABLES = (
@@ -461,16 +426,12 @@ PROFILED_TABLES = (
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per table and column: type, rows, non-null values and logical bytes."""
-    from odflow.operators.quality import table_profile as profile
-
-    return profile({name: load(spark, root, name) for name in PROFILED_TABLES})
+    return qa.table_profile({name: load(spark, root, name) for name in PROFILED_TABLES})
 
 
 def build_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     """Survey district spellings matched to standard district names of their state."""
-    from odflow.operators.crosswalk import build_crosswalk as build
-
-    return build(_survey(spark, root), load(spark, root, "standard_districts"))
+    return cw.build_crosswalk(_survey(spark, root), load(spark, root, "standard_districts"))
 
 
 # Cube --------------------------------------------------------------------------------------
@@ -479,12 +440,8 @@ def build_crosswalk(spark: SparkSession, root: str) -> DataFrame:
 def flow_cube(spark: SparkSession, root: str) -> DataFrame:
     """Flows for every direction, level and grouping set, written as a Parquet table for
     lookups (partitioned by direction and level) and read back."""
-    from odflow.operators.cube import flow_cube as cube
-    from odflow.session import run_folder
-    from odflow.sources.tables import write_table as write
-
-    target = f"{run_folder(spark, 'flow_cube')}/cube"
-    write(cube(_prepared(spark, root)), target, partition_by=("direction", "level"))
+    target = f"{session.run_folder(spark, 'flow_cube')}/cube"
+    tb.write_table(cb.flow_cube(_prepared(spark, root)), target, partition_by=("direction", "level"))
     back = spark.read.parquet(target)
     return back.select(
         "direction", "level", "grouping_set", "caste_category", "caste", "religion", "reason",
@@ -496,49 +453,34 @@ def flow_cube(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _district_shapes(spark: SparkSession, root: str) -> DataFrame:
-    from odflow.operators.geometry import decode_geometry
 
-    return decode_geometry(load(spark, root, "district_shapes"))
+    return gm.decode_geometry(load(spark, root, "district_shapes"))
 
 
 def read_geoparquet(spark: SparkSession, root: str) -> DataFrame:
     """Stored district boundaries with decoded geometry."""
-    from odflow.sources.geo import read_geoparquet as read
-    from odflow.sources.tables import table_uri
-
-    return read(spark, table_uri(root, "district_shapes"))
+    return geo.read_geoparquet(spark, tb.table_uri(root, "district_shapes"))
 
 
 def boundary_outlines(spark: SparkSession, root: str) -> DataFrame:
     """Outer ring of every polygon part of the district boundaries."""
-    from odflow.operators.geometry import boundary_outlines as outlines
-
-    return outlines(_district_shapes(spark, root), "district_code")
+    return gm.boundary_outlines(_district_shapes(spark, root), "district_code")
 
 
 def boundary_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Area-weighted centre of each district boundary."""
-    from odflow.operators.geometry import boundary_centroids as centroids
-
-    return centroids(_district_shapes(spark, root), ["district_code", "district_name", "state_name"])
+    return gm.boundary_centroids(_district_shapes(spark, root), ["district_code", "district_name", "state_name"])
 
 
 def simplify_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """District boundaries simplified at 0.02 degrees, each feature kept valid."""
-    from odflow.operators.geometry import DISTRICT_TOLERANCE
-    from odflow.operators.geometry import simplify_boundaries as simplify
-
-    return simplify(_district_shapes(spark, root), DISTRICT_TOLERANCE, "district_code")
+    return gm.simplify_boundaries(_district_shapes(spark, root), gm.DISTRICT_TOLERANCE, "district_code")
 
 
 def to_geojson(spark: SparkSession, root: str) -> DataFrame:
     """One GeoJSON Feature text per district boundary, written as text lines and read back."""
-    from odflow.session import run_folder
-    from odflow.sources.geo import to_geojson as features
-    from odflow.sources.geo import write_geojson_lines
-
-    target = f"{run_folder(spark, 'to_geojson')}/features"
-    write_geojson_lines(features(_district_shapes(spark, root), ["district_code", "district_name", "state_name"]), target)
+    target = f"{session.run_folder(spark, 'to_geojson')}/features"
+    geo.write_geojson_lines(geo.to_geojson(_district_shapes(spark, root), ["district_code", "district_name", "state_name"]), target)
     lines = spark.read.text(target)
     return lines.select(
         F.get_json_object("value", "$.properties.district_code").cast("bigint").alias("district_code"),
@@ -548,13 +490,9 @@ def to_geojson(spark: SparkSession, root: str) -> DataFrame:
 
 def write_geoparquet(spark: SparkSession, root: str) -> DataFrame:
     """District boundaries written as GeoParquet and read back decoded."""
-    from odflow.session import run_folder
-    from odflow.sources.geo import read_geoparquet as read
-    from odflow.sources.geo import write_geoparquet as write
-
-    target = f"{run_folder(spark, 'write_geoparquet')}/district_shapes"
-    write(_district_shapes(spark, root), target)
-    return read(spark, target).select("district_code", "district_name", "state_name", "geometry")
+    target = f"{session.run_folder(spark, 'write_geoparquet')}/district_shapes"
+    geo.write_geoparquet(_district_shapes(spark, root), target)
+    return geo.read_geoparquet(spark, target).select("district_code", "district_name", "state_name", "geometry")
 
 
 # Tables and jobs ---------------------------------------------------------------------------
@@ -567,76 +505,50 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 
 def write_table(spark: SparkSession, root: str) -> DataFrame:
     """The survey table written as Snappy Parquet, replacing the target, and read back."""
-    from odflow.schema import SURVEY_SCHEMA
-    from odflow.session import run_folder
-    from odflow.sources.tables import read_table as read
-    from odflow.sources.tables import write_table as write
-
-    target = f"{run_folder(spark, 'write_table')}/migration_records"
-    write(_survey(spark, root), target)
-    return read(spark, target, SURVEY_SCHEMA)
+    target = f"{session.run_folder(spark, 'write_table')}/migration_records"
+    tb.write_table(_survey(spark, root), target)
+    return tb.read_table(spark, target, schema.SURVEY_SCHEMA)
 
 
 def extract_period(spark: SparkSession, root: str) -> DataFrame:
     """The 2022-2024 extract without three columns, with its retention report."""
-    from odflow.plans.jobs import extract_period as extract
-    from odflow.schema import SURVEY_SCHEMA
-    from odflow.session import run_folder
-    from odflow.sources.tables import table_uri
-
-    target = f"{run_folder(spark, 'extract_period')}/migration_2022_2024"
-    return extract(spark, table_uri(root, "migration_records"), target, 2022, 2024, schema=SURVEY_SCHEMA)
+    target = f"{session.run_folder(spark, 'extract_period')}/migration_2022_2024"
+    return jobs.extract_period(spark, tb.table_uri(root, "migration_records"), target, 2022, 2024, schema=schema.SURVEY_SCHEMA)
 
 
 def render_bundle(spark: SparkSession, root: str) -> DataFrame:
     """The 2024 records extract and coarse boundaries, with a size report."""
-    from odflow.plans.jobs import render_bundle as bundle
-    from odflow.session import run_folder
-    from odflow.sources.tables import table_uri
-
-    return bundle(
+    return jobs.render_bundle(
         spark,
-        table_uri(root, "migration_records"),
-        table_uri(root, "state_shapes"),
-        table_uri(root, "district_shapes"),
-        run_folder(spark, "render_bundle"),
+        tb.table_uri(root, "migration_records"),
+        tb.table_uri(root, "state_shapes"),
+        tb.table_uri(root, "district_shapes"),
+        session.run_folder(spark, "render_bundle"),
     )
 
 
 def compact_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Both boundary sets simplified again at the coarse tolerances, with point counts."""
-    from odflow.operators.geometry import COARSE_DISTRICT_TOLERANCE, COARSE_STATE_TOLERANCE
-    from odflow.plans.jobs import compact_boundaries as compact
-    from odflow.session import run_folder
-    from odflow.sources.tables import table_uri
-
-    return compact(
+    return jobs.compact_boundaries(
         spark,
         [
-            ("state_shapes", table_uri(root, "state_shapes"), COARSE_STATE_TOLERANCE),
-            ("district_shapes", table_uri(root, "district_shapes"), COARSE_DISTRICT_TOLERANCE),
+            ("state_shapes", tb.table_uri(root, "state_shapes"), gm.COARSE_STATE_TOLERANCE),
+            ("district_shapes", tb.table_uri(root, "district_shapes"), gm.COARSE_DISTRICT_TOLERANCE),
         ],
-        run_folder(spark, "compact_boundaries"),
+        session.run_folder(spark, "compact_boundaries"),
     )
 
 
 def stream_state_flows(spark: SparkSession, root: str) -> DataFrame:
     """Emigrant state flows kept current over the survey rows read as a stream."""
-    from odflow.session import run_folder
-    from odflow.sources.tables import table_uri
-    from odflow.streaming.flows import run_state_flows
-
-    run = run_folder(spark, "stream_state_flows")
-    return run_state_flows(spark, table_uri(root, "migration_records"), f"{run}/flows", f"{run}/checkpoint")
+    run = session.run_folder(spark, "stream_state_flows")
+    return sf.run_state_flows(spark, tb.table_uri(root, "migration_records"), f"{run}/flows", f"{run}/checkpoint")
 
 
 def flow_map(spark: SparkSession, root: str) -> DataFrame:
     """The default map query (emigrants between states) as one table of its four layers."""
-    from odflow.operators.geometry import decode_geometry
-    from odflow.plans.flow_map import flow_map as run
-
-    boundaries = decode_geometry(load(spark, root, "state_shapes"))
-    layers = run(_prepared(spark, root), load(spark, root, "state_points"), boundaries, FlowQuery())
+    boundaries = gm.decode_geometry(load(spark, root, "state_shapes"))
+    layers = fm.flow_map(_prepared(spark, root), load(spark, root, "state_points"), boundaries, FlowQuery())
     return layers.as_table()
 
 
@@ -655,10 +567,7 @@ def yearly_state_flows(spark: SparkSession, root: str) -> DataFrame:
 
 def district_flow_map(spark: SparkSession, root: str) -> DataFrame:
     """The map query at district level for emigrants, as one table of its four layers."""
-    from odflow.operators.geometry import decode_geometry
-    from odflow.plans.flow_map import flow_map as run
-
-    boundaries = decode_geometry(load(spark, root, "district_shapes"))
+    boundaries = gm.decode_geometry(load(spark, root, "district_shapes"))
     query = FlowQuery("Emigrated", "district")
-    layers = run(_prepared(spark, root), load(spark, root, "district_points"), boundaries, query)
+    layers = fm.flow_map(_prepared(spark, root), load(spark, root, "district_points"), boundaries, query)
     return layers.as_table()
