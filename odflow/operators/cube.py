@@ -90,6 +90,15 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
     return local.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
+def grouping_set_of(labels: tuple[str, ...]) -> int:
+    """The grouping set number whose labels are exactly ``labels`` (order free)."""
+    wanted = set(labels)
+    for g, labs in grouping_sets():
+        if set(labs) == wanted:
+            return g
+    raise ValueError(f"no grouping set holds exactly {sorted(wanted)}")
+
+
 def cube_slice(cube: DataFrame, direction: str, level: str, grouping_set: int, **labels: str) -> DataFrame:
     """The flows of one query read back from a cube: one set, with its label values fixed."""
     out = cube.where(

@@ -571,3 +571,14 @@ def district_flow_map(spark: SparkSession, root: str) -> DataFrame:
     query = FlowQuery("Emigrated", "district")
     layers = fm.flow_map(_prepared(spark, root), load(spark, root, "district_points"), boundaries, query)
     return layers.as_table()
+
+
+def cube_query_flows(spark: SparkSession, root: str) -> DataFrame:
+    """The flows of one full query (immigrants by district, category 'Backward Class', reason
+    'Employment') looked up in the written flow cube instead of recounted from the survey."""
+    cube = flow_cube(spark, root)
+    grouping = cb.grouping_set_of(("caste_category", "reason"))
+    slice_ = cb.cube_slice(
+        cube, "Immigrated", "district", grouping, caste_category="Backward Class", reason="Employment"
+    )
+    return slice_.select("origin", "destination", "origin_state", "destination_state", "count")
