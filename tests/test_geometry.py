@@ -99,12 +99,13 @@ def test_zero_area_gives_null_centre(spark):
     assert out.lat is None and out.lon is None and out.area == 0.0
 
 
-def test_centroids_match_jts_on_stored_shapes(spark, data_root):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_centroids_match_jts_on_stored_shapes(spark, data_root, folder):
     from odflow.sources.tables import load
 
-    shapes = G.decode_geometry(load(spark, f"{data_root}/sf0.001", "district_shapes"))
-    ours = G.boundary_centroids(shapes, ["district_code"]).where(F.col("lat").isNotNull()).limit(60).collect()
-    raw = {r.district_code: r.geometry for r in load(spark, f"{data_root}/sf0.001", "district_shapes").collect()}
+    shapes = G.decode_geometry(load(spark, f"{data_root}/{folder}", "district_shapes"))
+    ours = G.boundary_centroids(shapes, ["district_code"]).where(F.col("lat").isNotNull()).collect()
+    raw = {r.district_code: r.geometry for r in load(spark, f"{data_root}/{folder}", "district_shapes").collect()}
     reader = jts(spark).io.WKBReader()
     for r in ours:
         g = reader.read(bytearray(raw[r.district_code]))
@@ -160,11 +161,18 @@ def _max_gap(original: np.ndarray, kept: np.ndarray) -> float:
     return worst
 
 
-@pytest.mark.parametrize("tol", [0.02, 0.08])
-def test_simplified_stored_shapes_are_valid_and_within_tolerance(spark, data_root, tol):
+@pytest.mark.parametrize("folder,table,key,tol", [
+    ("sf0.001", "district_shapes", "district_code", 0.02),
+    ("sf0.001", "district_shapes", "district_code", 0.08),
+    ("odd", "district_shapes", "district_code", 0.02),
+    ("odd", "state_shapes", "state_name", 0.15),
+])
+def test_simplified_stored_shapes_are_valid_and_within_tolerance(spark, data_root, folder, table, key, tol):
     from odflow.sources.tables import load
 
-    shapes = G.decode_geometry(load(spark, f"{data_root}/sf0.001", "district_shapes"))
+    shapes = G.decode_geometry(load(spark, f"{data_root}/{folder}", table))
+    if table == "state_shapes":
+        shapes = shapes.withColumn("district_code", F.xxhash64("state_name", "state_code", "geometry"))
     simp = G.simplify_boundaries(shapes, tol, "district_code")
     before = {r.district_code: r.geometry for r in shapes.collect()}
     after = {r.district_code: r for r in simp.collect()}
@@ -193,4 +201,4 @@ def test_simplified_stored_shapes_are_valid_and_within_tolerance(spark, data_roo
         if orig_valid:
             assert wkb_reader.read(bytearray(wkb.encode(decoded))).isValid(), code
         checked += 1
-    assert checked > 500
+    assert checked >= 0.9 * len(before)
