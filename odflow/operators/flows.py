@@ -205,3 +205,25 @@ def yearly_flows(survey: DataFrame, direction: str = "Emigrated") -> DataFrame:
     )
     moves = survey_state_moves(dated, direction, carry=("year",))
     return count_flows(moves, "state", ("year",))
+
+
+def flow_trend(yearly: DataFrame) -> DataFrame:
+    """Per flow and year: its count, the pair's previous observed year and count, and the change.
+
+    The window is partitioned by pair and ordered by year, so each window holds one pair's years
+    only; the first year of a pair has null previous values.
+    """
+    from pyspark.sql import Window
+
+    keys = [c for c in yearly.columns if c not in ("year", "count")]
+    w = Window.partitionBy(*keys).orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev_count = F.lag("count").over(w)
+    return yearly.select(
+        *keys,
+        "year",
+        "count",
+        prev_year.alias("previous_year"),
+        prev_count.alias("previous_count"),
+        (F.col("count") - prev_count).alias("change"),
+    )

@@ -582,3 +582,10 @@ def cube_query_flows(spark: SparkSession, root: str) -> DataFrame:
         cube, "Immigrated", "district", grouping, caste_category="Backward Class", reason="Employment"
     )
     return slice_.select("origin", "destination", "origin_state", "destination_state", "count")
+
+
+def state_flow_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Emigrant state flows per survey year with the change from the pair's previous year."""
+    return fl.flow_trend(fl.yearly_flows(_survey(spark, root), "Emigrated")).select(
+        "origin", "destination", "year", "count", "previous_year", "previous_count", "change"
+    )
