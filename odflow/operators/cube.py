@@ -50,6 +50,8 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
         F.col(REASON).alias("reason"),
         person_key().alias("person"),
     )
+    # A repartition by column is never split by adaptive execution (it may only merge
+    # partitions), so every row of a person stays in one task.
     by_person = moves.dropDuplicates().repartition("person")
     variants = []
     for level in ("state", "district"):
