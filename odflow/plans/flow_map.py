@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.functions.text import summary_text
@@ -63,3 +63,31 @@ def flow_map(prepared: DataFrame, points: DataFrame, boundaries: DataFrame, quer
         summary_text("total_migrants", "num_flows", query.direction, level, query.active_filters).alias("text"),
     )
     return FlowMap(outlines, edges, places, summary)
+
+
+def map_query(spark: SparkSession, root: str, query: FlowQuery) -> FlowMap:
+    """Run any map query against the tables stored in ``root``: the prepared survey, and the
+    reference points and decoded boundaries of the query's level."""
+    from odflow.operators.geometry import decode_geometry
+    from odflow.operators.prepare import prepare_survey
+    from odflow.sources.tables import load
+
+    prepared = prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
+    points = load(spark, root, f"{query.level}_points")
+    boundaries = decode_geometry(load(spark, root, f"{query.level}_shapes"))
+    return flow_map(prepared, points, boundaries, query)
+
+
+def query_options(spark: SparkSession, root: str, query: FlowQuery) -> dict[str, DataFrame]:
+    """The cascading filter options offered for ``query``'s current choices: breakdown values,
+    castes and reasons, each ranked in code-point order."""
+    from odflow.operators import options
+    from odflow.operators.prepare import prepare_survey
+    from odflow.sources.tables import load
+
+    prepared = prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
+    return {
+        "breakdown": options.breakdown_options(prepared, query),
+        "caste": options.caste_options(prepared, query),
+        "reason": options.reason_options(prepared, query),
+    }

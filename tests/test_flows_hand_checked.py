@@ -229,3 +229,17 @@ def test_flow_map_layers(spark, hand):
 def test_summary_with_filters(prepared):
     q = FlowQuery("Emigrated", "district", "caste_category", "K1", "J1", "Work")
     assert q.active_filters == [("caste category", "K1"), ("Caste", "J1"), ("Reason", "Work")]
+
+
+def test_map_query_from_stored_tables(spark, data_root):
+    from odflow.plans.flow_map import map_query, query_options
+
+    root = f"{data_root}/sf0.001"
+    q = FlowQuery("Immigrated", "district", "caste_category", "General")
+    layers = map_query(spark, root, q)
+    summary = layers.summary.first()
+    assert summary.num_flows >= layers.edges.count()
+    assert summary.text.endswith("Filters: caste category: General")
+    opts = query_options(spark, root, q)
+    assert opts["breakdown"].where(F.col("value") == "General").count() == 1
+    assert opts["reason"].count() > 0
