@@ -110,3 +110,18 @@ def test_estimates_stay_within_five_percent_or_one(spark, data_root):
         assert set(exact) == set(approx)
         for k, n in exact.items():
             assert abs(approx[k] - n) <= max(1.0, 0.05 * n), k
+
+
+def test_hot_pair_and_hot_copies_give_exact_counts(spark):
+    # Made-up rows: one pair holds a third of the rows, one exact copy group another third.
+    hot = [(i, 1, "Emigrated", 1, "A", "a1", "B", "B1", "Work", "K1", "J1", "X", "Jan 2022") for i in range(300)]
+    copies = [(999, 1, "Emigrated", 1, "A", "a1", "C", "C1", "Work", "K1", "J1", "X", "Jan 2022")] * 300
+    rest = [(1000 + i, 2, "Emigrated", 1, "A", "a2", "D" if i % 2 else "A", "A1", "Study", "K2", "J2", "Y", "Feb 2022")
+            for i in range(300)]
+    df = survey(spark, hot + copies + rest).repartition(7)
+    got = as_dict(fl.state_flows(df, "Emigrated"))
+    assert got == {("A", "B"): 300, ("A", "C"): 1, ("A", "D"): 150, ("A", "A"): 150}
+    prepared = pr.prepare_survey(df, mapping(spark))
+    cube = flow_cube(prepared)
+    total = as_dict(cube_slice(cube, "Emigrated", "state", 0).select("origin", "destination", "count"))
+    assert total == got
