@@ -67,16 +67,27 @@ def validate_survey(survey: DataFrame, mapping: DataFrame) -> DataFrame:
         .groupBy(F.col("f.check").alias("check"), F.col("f.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    copies = survey.groupBy(*survey.columns).agg(F.count(F.lit(1)).alias("n"))
-    repeats = (
-        copies.where(F.col("n") > 1)
-        .agg(F.sum(F.col("n") - 1).alias("rows"))
-        .where(F.col("rows").isNotNull())
-        .select(F.lit("repeat").alias("check"), F.lit(None).cast("string").alias("value"), "rows")
+    repeats = surplus_copies(survey).select(
+        F.lit("repeat").alias("check"), F.lit(None).cast("string").alias("value"), "rows"
     )
     return row_checks.unionByName(repeats)
 
 
+def surplus_copies(df: DataFrame) -> DataFrame:
+    """One row with the number of rows equal in all columns to another row (copies beyond the
+    first), or no row when there are none.
+
+    An exact distinct over whole rows: the grouping combines copies map-side before the
+    shuffle, so even one row repeated a great many times costs one partial count per task.
+    """
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        groups.where(F.col("_copies") > 1)
+        .agg(F.sum(F.col("_copies") - 1).alias("rows"))
+        .where(F.col("rows").isNotNull())
+    )
+
+
 def unmatched_districts(survey: DataFrame, mapping: DataFrame) -> DataFrame:
     """Home district spellings of migrant rows left without a standard name, with the number of
     prepared rows and distinct people per (state_code, state, district)."""

@@ -57,3 +57,13 @@ def test_table_profile_bytes(spark):
     assert (prof["n"].non_null, prof["n"].bytes) == (1, 8)
     assert prof["b"].bytes == 3
     assert prof[None].bytes == 13 and prof[None].non_null is None
+
+
+def test_surplus_copies_is_exact(spark):
+    from odflow.operators.quality import surplus_copies
+
+    df = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (1, "a"), (2, None), (2, None), (3, "b"), (None, None)], "k bigint, v string"
+    )
+    assert surplus_copies(df).first().rows == 3
+    assert surplus_copies(df.dropDuplicates()).count() == 0
