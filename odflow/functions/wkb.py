@@ -21,20 +21,26 @@ Geometry = tuple[str, list[list[np.ndarray]]]
 
 
 def _header(buf: memoryview, off: int) -> tuple[str, int, int, int]:
+    """Byte order, geometry type, coordinate dimension and the offset after the header.
+
+    Reads ISO WKB (type codes 1000s Z, 2000s M, 3000s ZM) and EWKB (Z, M and SRID flags; the
+    SRID itself is skipped).
+    """
     order = "<" if buf[off] == 1 else ">"
     (code,) = struct.unpack_from(order + "I", buf, off + 1)
+    off += 5
     dims = 2
     if code & 0x80000000:  # EWKB Z flag
         dims += 1
     if code & 0x40000000:  # EWKB M flag
         dims += 1
+    if code & 0x20000000:  # EWKB SRID flag: a 4-byte SRID follows the type
+        off += 4
     code &= 0x0FFFFFFF
-    if code >= 1000:  # ISO WKB: 1000s Z, 2000s M, 3000s ZM
+    if code >= 1000:
         dims = 2 + {1: 1, 2: 1, 3: 2}[code // 1000]
         code %= 1000
-    if code & 0x20000000:
-        code &= ~0x20000000
-    return order, code, dims, off + 5
+    return order, code, dims, off
 
 
 def _polygon(buf: memoryview, off: int, order: str, dims: int) -> tuple[list[np.ndarray], int]:

@@ -202,3 +202,13 @@ def test_simplified_stored_shapes_are_valid_and_within_tolerance(spark, data_roo
             assert wkb_reader.read(bytearray(wkb.encode(decoded))).isValid(), code
         checked += 1
     assert checked >= 0.9 * len(before)
+
+
+def test_ewkb_with_srid_decodes():
+    import struct
+
+    ring = [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)]
+    body = struct.pack("<BI", 1, 3 | 0x20000000) + struct.pack("<I", 4326) + struct.pack("<II", 1, len(ring))
+    body += b"".join(struct.pack("<dd", *v) for v in ring)
+    kind, parts = wkb.decode(body)
+    assert kind == "Polygon" and parts[0][0].tolist() == [list(v) for v in ring]
