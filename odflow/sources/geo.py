@@ -67,7 +67,8 @@ def write_geoparquet(df: DataFrame, uri: str, col: str = "geometry", mode: str =
 
     Spark's own Parquet writer does the write, so its commit protocol publishes only the files
     of successful tasks and replaces the target. A second distributed step then adds the 'geo'
-    key to the footer of each file this write produced, one task per file.
+    key to the footer of each file this write produced, spread over the cluster's task slots;
+    a retried task simply rewrites its files again.
     """
     encoded = encode_geometry(df, col) if isinstance(df.schema[col].dataType, T.StructType) else df
     write_table(encoded, uri, mode=mode)
@@ -76,7 +77,8 @@ def write_geoparquet(df: DataFrame, uri: str, col: str = "geometry", mode: str =
     files = spark.read.parquet(uri).inputFiles()
     if not files:
         return
-    paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(len(files))
+    tasks = max(1, min(len(files), 4 * spark.sparkContext.defaultParallelism))
+    paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(tasks)
 
     def run(batches):
         import pyarrow as pa
