@@ -589,3 +589,8 @@ def state_flow_trend(spark: SparkSession, root: str) -> DataFrame:
     return fl.flow_trend(fl.yearly_flows(_survey(spark, root), "Emigrated")).select(
         "origin", "destination", "year", "count", "previous_year", "previous_count", "change"
     )
+
+
+def net_district_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per district and state: emigrant inflow, outflow and net gain at district level."""
+    return fl.net_flows(_emigrant_district_flows(spark, root), "district")
