@@ -61,7 +61,7 @@ def is_well_formed_month(c: Column | str = "month_slot") -> Column:
     return F.coalesce(_c(c).rlike(WELL_FORMED_MONTH), F.lit(False))
 
 
-def parse_month(c: Column | str = "month_slot", strict: bool = False) -> Column:
+def parse_month(c: Column | str = "month_slot", strict: bool = True) -> Column:
     """'Jan 2024' (month abbreviation in any case) to 2024-01-01.
 
     Lenient mode gives null for anything that does not parse. Strict mode raises, naming the

@@ -47,7 +47,7 @@ def available_months(df: DataFrame, col: str = "month_slot") -> DataFrame:
     The rank is a window over the distinct labels only, a set bounded by the calendar.
     """
     labels = df.select(F.col(col).alias("month_slot")).where(is_well_formed_month("month_slot")).distinct()
-    labels = labels.withColumn("month", parse_month("month_slot"))
+    labels = labels.withColumn("month", parse_month("month_slot", strict=False))
     return labels.withColumn(
         "position", F.row_number().over(Window.orderBy("month", "month_slot")).cast("int")
     )
@@ -65,7 +65,7 @@ def period_coverage(df: DataFrame, col: str = "month_slot") -> DataFrame:
     label = F.col("month_slot")
     ok = is_well_formed_month(label)
     kept = F.when(ok, label)
-    month = F.when(ok, parse_month(label))
+    month = F.when(ok, parse_month(label, strict=False))
     return month_label_counts(df, col).agg(
         F.min_by(kept, month).alias("first_month"),
         F.max_by(kept, month).alias("last_month"),

@@ -62,7 +62,7 @@ def extract_period(
     write_table(drop_columns(survey.where(keep), drop), dst)
     counts = month_label_counts(survey)
     kept_label = F.when(keep, F.col("month_slot"))
-    kept_month = F.when(keep, parse_month(F.col("month_slot")))
+    kept_month = F.when(keep, parse_month(F.col("month_slot"), strict=False))
     return counts.agg(
         F.sum("rows").alias("rows_before"),
         F.coalesce(F.sum(F.when(keep, F.col("rows"))), F.lit(0)).alias("rows_kept"),

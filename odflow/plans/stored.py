@@ -392,7 +392,7 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
 def parse_month(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct survey month label with its first day, null where it does not parse."""
     labels = _survey(spark, root).select("month_slot").where(F.col("month_slot").isNotNull()).distinct()
-    return labels.select("month_slot", lb.parse_month("month_slot").alias("month"))
+    return labels.select("month_slot", lb.parse_month("month_slot", strict=False).alias("month"))
 
 
 # Quality and profiles ----------------------------------------------------------------------

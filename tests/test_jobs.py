@@ -48,7 +48,7 @@ def test_strict_month_parsing_raises_naming_the_label(spark):
         filter_date_range(bad, date(2022, 1, 1), date(2024, 12, 31)).count()
     lenient = filter_date_range(bad, date(2022, 1, 1), date(2024, 12, 31), strict=False)
     assert lenient.count() == 1
-    parsed = {r.m: r.d for r in bad.select(F.col("month_slot").alias("m"), parse_month("month_slot").alias("d")).collect()}
+    parsed = {r.m: r.d for r in bad.select(F.col("month_slot").alias("m"), parse_month("month_slot", strict=False).alias("d")).collect()}
     assert parsed["Jan 2022"] == date(2022, 1, 1) and parsed["Sept 2024"] is None
 
 

@@ -23,7 +23,7 @@ def test_lenient_parse_accepts_any_case_only(spark):
         [("Jan 2024",), ("sep 2023",), ("SEP 2023",), ("Sept 2024",), ("2022-03",), ("Jun2021",), ("",), ("nan",), (None,)],
         "m string",
     )
-    got = {r.m: r.d for r in df.select("m", parse_month("m").alias("d")).collect()}
+    got = {r.m: r.d for r in df.select("m", parse_month("m", strict=False).alias("d")).collect()}
     assert got["Jan 2024"] == date(2024, 1, 1)
     assert got["sep 2023"] == got["SEP 2023"] == date(2023, 9, 1)
     assert all(got[k] is None for k in ("Sept 2024", "2022-03", "Jun2021", "", "nan", None))
@@ -84,3 +84,13 @@ def test_retention_of_an_empty_table(spark):
     assert (row.rows_before, row.rows_kept, row.rows_removed, row.pct_removed) == (0, 0, 0, None)
     cov = pe.period_coverage(empty).first()
     assert cov.n_months == 0 and cov.first_month is None
+
+
+def test_strict_parse_is_the_default(spark):
+    import pytest
+
+    df = spark.createDataFrame([("Jan 2024",), ("nan",), ("Sept 2024",)], "m string")
+    with pytest.raises(Exception, match="Sept 2024"):
+        df.select(parse_month("m")).collect()
+    ok = spark.createDataFrame([("Jan 2024",), ("nan",), ("",), (None,)], "m string")
+    assert [r[0] for r in ok.select(parse_month("m")).collect()].count(None) == 3
