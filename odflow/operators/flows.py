@@ -227,3 +227,19 @@ def flow_trend(yearly: DataFrame) -> DataFrame:
         prev_count.alias("previous_count"),
         (F.col("count") - prev_count).alias("change"),
     )
+
+
+def top_flows(flows: DataFrame, k: int = 10, include_self_loops: bool = False) -> DataFrame:
+    """The ``k`` largest flows with their rank; ties go by the key columns in code-point order.
+
+    A top-k report: Spark keeps at most ``k`` rows per task before merging, so no task holds more.
+    Self-loops (same origin and destination name) are left out unless asked for.
+    """
+    from pyspark.sql import Window
+
+    keys = [c for c in flows.columns if c != "count"]
+    if not include_self_loops:
+        flows = flows.where(F.col("origin") != F.col("destination"))
+    order = [F.col("count").desc(), *[F.col(c).asc() for c in keys]]
+    top = flows.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -594,3 +594,8 @@ def state_flow_trend(spark: SparkSession, root: str) -> DataFrame:
 def net_district_flows(spark: SparkSession, root: str) -> DataFrame:
     """Per district and state: emigrant inflow, outflow and net gain at district level."""
     return fl.net_flows(_emigrant_district_flows(spark, root), "district")
+
+
+def top_state_flows(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest emigrant flows between two different states, ranked."""
+    return fl.top_flows(_emigrant_state_flows(spark, root), 10).select("rank", "origin", "destination", "count")
