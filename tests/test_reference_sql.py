@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from odflow.plans import sql as reference
+from odflow.plans import sql_text as reference
 from odflow.plans import stored
 
 from .compare import assert_same, duckdb_over
