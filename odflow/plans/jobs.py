@@ -38,6 +38,7 @@ def extract_period(
     drop: Sequence[str] = EXTRACT_DROP,
     schema: T.StructType | None = None,
     by: str = "label",
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write the rows of the given years, without ``drop``, as Snappy Parquet to ``dst``
     (replacing it), and return one report row: rows before, kept and removed, percent removed,
@@ -47,6 +48,8 @@ def extract_period(
     labels are removed without raising; the filter is an ``IN`` list that reaches the Parquet
     scan. With ``by='date'`` labels are parsed strictly and the job fails on a label that does
     not parse. A column to drop that does not exist fails the job before anything is written.
+    ``partition_by`` (for example ``("month_slot",)``) lays the extract out so later period
+    filters prune whole folders.
     """
     survey = read_table(spark, src, schema)
     if by == "label":
@@ -59,7 +62,7 @@ def extract_period(
         )
     else:
         raise ValueError("by must be 'label' or 'date'")
-    write_table(drop_columns(survey.where(keep), drop), dst)
+    write_table(drop_columns(survey.where(keep), drop), dst, partition_by=partition_by)
     counts = month_label_counts(survey)
     kept_label = F.when(keep, F.col("month_slot"))
     kept_month = F.when(keep, parse_month(F.col("month_slot"), strict=False))

@@ -123,3 +123,17 @@ def test_extract_by_date_agrees_on_clean_labels(spark, data_root, scratch):
     b = extract_period(spark, f"{scratch}/clean", f"{scratch}/b", 2023, 2024, by="date").first()
     assert a == b
     assert a.rows_kept == filter_months(clean, 2023, 2024).count()
+
+
+def test_partitioned_extract_prunes_by_month(spark, data_root, scratch):
+    import contextlib
+    import io
+
+    src = table_uri(f"{data_root}/sf0.001", "migration_records")
+    report = extract_period(spark, src, f"{scratch}/byp", 2024, 2024, partition_by=("month_slot",)).first()
+    back = spark.read.parquet(f"{scratch}/byp")
+    assert back.count() == report.rows_kept
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        back.where(F.col("month_slot") == "Mar 2024").explain()
+    assert "PartitionFilters: [isnotnull(month_slot" in out.getvalue()
