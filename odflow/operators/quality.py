@@ -190,3 +190,23 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def point_drift(centroids: DataFrame, points: DataFrame) -> DataFrame:
+    """Per boundary feature: its area-weighted centre, the stored reference point of the same
+    (district, state) when that point is located, and the planar distance between them in
+    degrees; a large distance flags a point or a shape that needs a look."""
+    from odflow.operators.places import place_points
+
+    located = place_points(points, "district").select(
+        "district_name", "state_name", F.col("lat").alias("point_lat"), F.col("lon").alias("point_lon")
+    )
+    joined = centroids.join(located, ["district_name", "state_name"], "left")
+    return joined.select(
+        *[c for c in centroids.columns if c not in ("lat", "lon", "area")],
+        F.col("lat").alias("centre_lat"),
+        F.col("lon").alias("centre_lon"),
+        "point_lat",
+        "point_lon",
+        F.hypot(F.col("lat") - F.col("point_lat"), F.col("lon") - F.col("point_lon")).alias("distance"),
+    )

@@ -599,3 +599,9 @@ def net_district_flows(spark: SparkSession, root: str) -> DataFrame:
 def top_state_flows(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest emigrant flows between two different states, ranked."""
     return fl.top_flows(_emigrant_state_flows(spark, root), 10).select("rank", "origin", "destination", "count")
+
+
+def point_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per district boundary: its computed centre, its stored reference point and the distance."""
+    centres = gm.boundary_centroids(_district_shapes(spark, root), ["district_code", "district_name", "state_name"])
+    return qa.point_drift(centres, load(spark, root, "district_points"))

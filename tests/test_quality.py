@@ -67,3 +67,20 @@ def test_surplus_copies_is_exact(spark):
     )
     assert surplus_copies(df).first().rows == 3
     assert surplus_copies(df.dropDuplicates()).count() == 0
+
+
+def test_point_drift(spark):
+    from odflow.operators.quality import point_drift
+
+    centres = spark.createDataFrame(
+        [(1, "d", "S", 10.0, 20.0, 1.0), (2, "e", "S", None, None, 0.0), (3, "f", "S", 5.0, 5.0, 1.0)],
+        "district_code bigint, district_name string, state_name string, lat double, lon double, area double",
+    )
+    points = spark.createDataFrame(
+        [("d", "S", 13.0, 24.0), ("e", "S", 1.0, 1.0), ("f", "S", 1.0, 1.0), ("f", "S", 2.0, 2.0)],
+        "district_name string, state_name string, lat double, lon double",
+    )
+    got = {r.district_code: r for r in point_drift(centres, points).collect()}
+    assert got[1].distance == 5.0
+    assert got[2].distance is None and got[2].point_lat == 1.0
+    assert got[3].point_lat is None and got[3].distance is None
