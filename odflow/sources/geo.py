@@ -90,7 +90,7 @@ def write_geoparquet(df: DataFrame, uri: str, col: str = "geometry", mode: str =
                 done.append(p)
             yield pa.RecordBatch.from_pydict({"path": done})
 
-    paths.mapInArrow(run, "path string").collect()
+    paths.mapInArrow(run, "path string").write.format("noop").mode("overwrite").save()
 
 
 def geo_metadata(uri: str) -> dict | None:
