@@ -105,10 +105,11 @@ def geo_metadata(uri: str) -> dict | None:
     return json.loads(raw) if raw else None
 
 
-# A FeatureCollection file with geometry coordinates kept as raw JSON text, parsed by type.
-def _collection_schema(properties: T.StructType | None) -> T.StructType:
+# Feature and FeatureCollection schemas with the geometry coordinates kept as raw JSON text,
+# parsed by geometry type afterwards.
+def _feature_schema(properties: T.StructType | None) -> T.StructType:
     props = properties if properties is not None else T.MapType(T.StringType(), T.StringType())
-    feature = T.StructType(
+    return T.StructType(
         [
             T.StructField("type", T.StringType()),
             T.StructField("properties", props),
@@ -120,8 +121,14 @@ def _collection_schema(properties: T.StructType | None) -> T.StructType:
             ),
         ]
     )
+
+
+def _collection_schema(properties: T.StructType | None) -> T.StructType:
     return T.StructType(
-        [T.StructField("type", T.StringType()), T.StructField("features", T.ArrayType(feature))]
+        [
+            T.StructField("type", T.StringType()),
+            T.StructField("features", T.ArrayType(_feature_schema(properties))),
+        ]
     )
 
 
@@ -129,16 +136,7 @@ POLYGON_COORDS = T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))
 MULTIPOLYGON_COORDS = T.ArrayType(POLYGON_COORDS)
 
 
-def read_geojson(spark: SparkSession, uri: str, properties: T.StructType | None = None) -> DataFrame:
-    """Read GeoJSON FeatureCollection files into one row per feature.
-
-    Each file is parsed with a declared schema; ``properties`` become top-level columns (or one
-    map column when no schema is given), and the geometry becomes the nested struct. Mixed
-    Polygon and MultiPolygon coordinates are kept as JSON text at first and parsed by type.
-    A file is one task, so large inputs should come as many files.
-    """
-    raw = spark.read.schema(_collection_schema(properties)).option("multiLine", True).json(uri)
-    features = raw.select(F.inline("features"))
+def _features_to_rows(features: DataFrame, properties: T.StructType | None) -> DataFrame:
     g = F.col("geometry")
     kind = g["type"]
     parts = F.when(kind == "Polygon", F.array(F.from_json(g["coordinates"], POLYGON_COORDS))).when(
@@ -152,6 +150,28 @@ def read_geojson(spark: SparkSession, uri: str, properties: T.StructType | None
     return features.select(*props, geometry.cast(GEOMETRY_TYPE).alias("geometry"))
 
 
+def read_geojson(spark: SparkSession, uri: str, properties: T.StructType | None = None) -> DataFrame:
+    """Read GeoJSON FeatureCollection files into one row per feature.
+
+    Each file is parsed with a declared schema; ``properties`` become top-level columns (or one
+    map column when no schema is given), and the geometry becomes the nested struct. Mixed
+    Polygon and MultiPolygon coordinates are kept as JSON text at first and parsed by type.
+    A collection file is one task; for large inputs use ``read_geojson_lines``.
+    """
+    raw = spark.read.schema(_collection_schema(properties)).option("multiLine", True).json(uri)
+    return _features_to_rows(raw.select(F.inline("features")), properties)
+
+
+def read_geojson_lines(spark: SparkSession, uri: str, properties: T.StructType | None = None) -> DataFrame:
+    """Read newline-delimited GeoJSON, one Feature per line, into one row per feature.
+
+    The files split like any JSON-lines input, so a large boundary set spreads over many tasks.
+    This is the format ``write_geojson_lines`` writes.
+    """
+    raw = spark.read.schema(_feature_schema(properties)).json(uri)
+    return _features_to_rows(raw, properties)
+
+
 def to_geojson(boundaries: DataFrame, properties: list[str], key: str | None = None) -> DataFrame:
     """One GeoJSON Feature text per boundary row, with ``properties`` and the geometry
     (Polygon rings, or MultiPolygon polygons of rings), or JSON null for a null geometry.

@@ -138,3 +138,15 @@ def test_storage_report_counts_bytes(spark, scratch):
     row = storage_report(spark, [("t", src, out)]).first()
     assert (row.source_files, row.output_files, row.source_bytes, row.output_bytes, row.saved) == (1, 1, 100, 40, 60)
     assert row.ratio == pytest.approx(0.4)
+
+
+def test_geojson_lines_round_trip(spark, data_root, scratch):
+    shapes = decode_geometry(tb.load(spark, f"{data_root}/odd", "district_shapes"))
+    props = T.StructType(
+        [T.StructField("district_code", T.LongType()), T.StructField("district_name", T.StringType()),
+         T.StructField("state_name", T.StringType())]
+    )
+    geo.write_geojson_lines(geo.to_geojson(shapes, [f.name for f in props]), f"{scratch}/lines")
+    back = geo.read_geojson_lines(spark, f"{scratch}/lines", props)
+    assert back.count() == shapes.count()
+    assert back.exceptAll(shapes).count() == 0 and shapes.exceptAll(back).count() == 0
