@@ -243,3 +243,17 @@ def test_map_query_from_stored_tables(spark, data_root):
     opts = query_options(spark, root, q)
     assert opts["breakdown"].where(F.col("value") == "General").count() == 1
     assert opts["reason"].count() > 0
+
+
+def test_district_map_query_layers_agree(spark, data_root):
+    from odflow.plans.flow_map import map_query
+
+    root = f"{data_root}/sf0.001"
+    layers = map_query(spark, root, FlowQuery("Emigrated", "district"))
+    summary = layers.summary.first()
+    flows_total = layers.places.agg(F.sum("in_total")).first()[0] or 0
+    # Located places' inflows can only cover part of all flows' counts.
+    assert flows_total <= summary.total_migrants
+    assert {"district_name", "state_name", "part", "lons", "lats"} <= set(layers.outlines.columns)
+    edges = layers.edges.collect()
+    assert all(e.width <= 8.0 + 1e-9 and e.arrow_size >= 4.0 for e in edges)

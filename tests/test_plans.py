@@ -55,3 +55,14 @@ def test_cube_shuffles_the_expanded_rows_only_as_partial_counts(spark, data_root
     text = plan_text(flow_cube(prepared))
     # Distinct rows, the person partitioning, and the partial counts: three shuffles.
     assert text.count("hashpartitioning(") == 3
+
+
+def test_cube_lookups_prune_by_direction_and_level(spark, data_root, scratch):
+    from odflow.operators.cube import cube_slice, flow_cube
+    from odflow.sources.tables import write_table
+
+    root = f"{data_root}/sf0.001"
+    prepared = pr.prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
+    write_table(flow_cube(prepared), f"{scratch}/cube", partition_by=("direction", "level"))
+    text = plan_text(cube_slice(spark.read.parquet(f"{scratch}/cube"), "Immigrated", "district", 1))
+    assert "PartitionFilters: [isnotnull(direction" in text and "(level" in text
