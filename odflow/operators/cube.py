@@ -111,3 +111,27 @@ def cube_slice(cube: DataFrame, direction: str, level: str, grouping_set: int, *
     for name, value in labels.items():
         out = out.where(F.col(name) == F.lit(value))
     return out
+
+
+def cube_flows(cube: DataFrame, query) -> DataFrame:
+    """The flows of a map query read from a written cube: the grouping set of the query's active
+    filters, with their values fixed, as (place keys..., count) of the query's level.
+
+    Raises ``ValueError`` for a filter combination the cube does not hold (religion together
+    with a caste); such a query is counted from the survey instead.
+    """
+    from odflow.operators.flows import flow_keys
+
+    labels, values = [], {}
+    if query.breakdown != "overall" and query.breakdown_value:
+        labels.append(query.breakdown)
+        values[query.breakdown] = query.breakdown_value
+    if query.caste:
+        labels.append("caste")
+        values["caste"] = query.caste
+    if query.reason:
+        labels.append("reason")
+        values["reason"] = query.reason
+    grouping = grouping_set_of(tuple(labels))
+    rows = cube_slice(cube, query.direction, query.level, grouping, **values)
+    return rows.select(*flow_keys(query.level), "count")

@@ -43,16 +43,24 @@ class FlowMap(NamedTuple):
         return out.select(*cols)
 
 
-def flow_map(prepared: DataFrame, points: DataFrame, boundaries: DataFrame, query: FlowQuery) -> FlowMap:
+def flow_map(
+    prepared: DataFrame | None,
+    points: DataFrame,
+    boundaries: DataFrame,
+    query: FlowQuery,
+    flows: DataFrame | None = None,
+) -> FlowMap:
     """Run one map query.
 
     ``prepared`` is the prepared migrant table, ``points`` the reference points and
     ``boundaries`` the decoded boundary table of the query's level. The flows are counted once
     and feed the edge, place and summary layers; with no flows those layers are empty and the
-    summary reports zero.
+    summary reports zero. Flows already counted, for example read from the flow cube, can be
+    passed as ``flows`` instead of ``prepared``.
     """
     level = query.level
-    flows = count_flows(select_moves(prepared, query), level)
+    if flows is None:
+        flows = count_flows(select_moves(prepared, query), level)
     outlines = boundary_outlines(boundaries, BOUNDARY_KEYS[level])
     edges = flow_edges(flows, points, level)
     places = with_place_label(place_profiles(flows, points, level), level)
@@ -65,16 +73,26 @@ def flow_map(prepared: DataFrame, points: DataFrame, boundaries: DataFrame, quer
     return FlowMap(outlines, edges, places, summary)
 
 
-def map_query(spark: SparkSession, root: str, query: FlowQuery) -> FlowMap:
+def map_query(spark: SparkSession, root: str, query: FlowQuery, cube: DataFrame | None = None) -> FlowMap:
     """Run any map query against the tables stored in ``root``: the prepared survey, and the
-    reference points and decoded boundaries of the query's level."""
+    reference points and decoded boundaries of the query's level.
+
+    With a written flow ``cube`` the flows are looked up in it (a partition-pruned read)
+    instead of being counted from the survey, unless the cube lacks the filter combination.
+    """
+    from odflow.operators.cube import cube_flows
     from odflow.operators.geometry import decode_geometry
     from odflow.operators.prepare import prepare_survey
     from odflow.sources.tables import load
 
-    prepared = prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
     points = load(spark, root, f"{query.level}_points")
     boundaries = decode_geometry(load(spark, root, f"{query.level}_shapes"))
+    if cube is not None:
+        try:
+            return flow_map(None, points, boundaries, query, flows=cube_flows(cube, query))
+        except ValueError:
+            pass
+    prepared = prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
     return flow_map(prepared, points, boundaries, query)
 
 

@@ -257,3 +257,23 @@ def test_district_map_query_layers_agree(spark, data_root):
     assert {"district_name", "state_name", "part", "lons", "lats"} <= set(layers.outlines.columns)
     edges = layers.edges.collect()
     assert all(e.width <= 8.0 + 1e-9 and e.arrow_size >= 4.0 for e in edges)
+
+
+def test_map_query_from_the_cube_equals_the_direct_query(spark, data_root, scratch):
+    from odflow.operators.cube import flow_cube
+    from odflow.operators.prepare import prepare_survey
+    from odflow.plans.flow_map import map_query
+    from odflow.sources.tables import load, write_table
+
+    root = f"{data_root}/odd"
+    prepared = prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
+    write_table(flow_cube(prepared), f"{scratch}/cube", partition_by=("direction", "level"))
+    cube = spark.read.parquet(f"{scratch}/cube")
+    for q in (
+        FlowQuery("Emigrated", "state"),
+        FlowQuery("Immigrated", "district", "caste_category", "General", None, "Employment"),
+        FlowQuery("Emigrated", "state", "religion", "Surya Dharma", "Godur"),
+    ):
+        direct, looked_up = map_query(spark, root, q), map_query(spark, root, q, cube=cube)
+        for a, b in ((direct.edges, looked_up.edges), (direct.places, looked_up.places), (direct.summary, looked_up.summary)):
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
