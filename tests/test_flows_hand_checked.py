@@ -277,3 +277,11 @@ def test_map_query_from_the_cube_equals_the_direct_query(spark, data_root, scrat
         direct, looked_up = map_query(spark, root, q), map_query(spark, root, q, cube=cube)
         for a, b in ((direct.edges, looked_up.edges), (direct.places, looked_up.places), (direct.summary, looked_up.summary)):
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_command_line_runs_a_named_query(spark, data_root, scratch):
+    from odflow.__main__ import main, named_queries
+
+    assert "emigrant_state_flows" in named_queries() and "flow_cube" in named_queries()
+    assert main(["emigrant_state_flows", f"{data_root}/sf0.001", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").columns == ["origin", "destination", "count"]
