@@ -109,13 +109,13 @@ def read_csv(
         v = F.col(f"`{c}`")
         probes.append(F.bool_and(v.isNull() | v.try_cast("bigint").isNotNull()).alias(f"i_{c}"))
         probes.append(F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias(f"d_{c}"))
-    verdict = cleaned.agg(*probes).first() if cleaned.columns else None
+    kinds = cleaned.agg(*probes).first() if cleaned.columns else None
     out = []
     for c in cleaned.columns:
         v = F.col(f"`{c}`")
-        if verdict[f"i_{c}"]:
+        if kinds[f"i_{c}"]:
             out.append(v.cast("bigint").alias(c))
-        elif verdict[f"d_{c}"]:
+        elif kinds[f"d_{c}"]:
             out.append(v.cast("double").alias(c))
         else:
             out.append(v.alias(c))
