@@ -29,6 +29,16 @@ def _geo_metadata(types: list[str], bbox: list[float] | None, col: str) -> bytes
     return json.dumps({"version": GEO_VERSION, "primary_column": col, "columns": {col: column}}).encode()
 
 
+def arrow_filesystem(uri: str):
+    """PyArrow file system and path for a Hadoop-style URI (s3a and s3n read as s3)."""
+    import pyarrow.fs as pafs
+
+    for scheme in ("s3a://", "s3n://"):
+        if uri.startswith(scheme):
+            uri = "s3://" + uri[len(scheme):]
+    return pafs.FileSystem.from_uri(uri)
+
+
 def add_geo_footer(path: str, col: str = "geometry") -> None:
     """Rewrite one Parquet file of WKB boundaries with GeoParquet 'geo' file metadata.
 
@@ -43,7 +53,7 @@ def add_geo_footer(path: str, col: str = "geometry") -> None:
 
     from odflow.functions import wkb
 
-    fs, inner = pafs.FileSystem.from_uri(path)
+    fs, inner = arrow_filesystem(path)
     with fs.open_input_file(inner) as fh:
         table = pq.read_table(fh)
     geoms = [wkb.decode(v) for v in table.column(col).to_pylist()]
@@ -95,10 +105,9 @@ def write_geoparquet(df: DataFrame, uri: str, col: str = "geometry", mode: str =
 
 def geo_metadata(uri: str) -> dict | None:
     """The parsed 'geo' footer of one GeoParquet file, or None."""
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
-    fs, inner = pafs.FileSystem.from_uri(uri)
+    fs, inner = arrow_filesystem(uri)
     with fs.open_input_file(inner) as fh:
         meta = pq.read_schema(fh).metadata or {}
     raw = meta.get(b"geo")

@@ -22,15 +22,13 @@ STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _stream_location(source: str) -> tuple[str, str | None]:
+def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
     """A file stream reads a folder; a single stored file is read as its folder filtered to
-    that file's name."""
-    import pyarrow.fs as pafs
-
-    fs, inner = pafs.FileSystem.from_uri(source)
-    if fs.get_file_info(inner).type == pafs.FileType.File:
-        head, name = source.rstrip("/").rsplit("/", 1)
-        return head, name
+    that file's name. Spark's own file listing tells the two apart, for any Hadoop URI."""
+    name = source.rstrip("/").rsplit("/", 1)[-1]
+    listed = spark.read.format("binaryFile").load(source).select("path").limit(2).collect()
+    if len(listed) == 1 and listed[0].path.rstrip("/").endswith("/" + name):
+        return source.rstrip("/").rsplit("/", 1)[0], name
     return source, None
 
 
@@ -63,7 +61,7 @@ def start_state_flows(
     reader = spark.readStream.schema(SURVEY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, name = _stream_location(source)
+    folder, name = _stream_location(spark, source)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     rows = reader.parquet(folder)
