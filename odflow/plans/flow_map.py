@@ -42,6 +42,13 @@ class FlowMap(NamedTuple):
         cols = ["layer"] + [c for c in out.columns if c != "layer"]
         return out.select(*cols)
 
+    def write(self, uri: str) -> None:
+        """Write the four layers in one job as Parquet partitioned by ``layer``, replacing the
+        target, so a map client reads one small folder per layer."""
+        from odflow.sources.tables import write_table
+
+        write_table(self.as_table(), uri, partition_by=("layer",))
+
 
 def flow_map(
     prepared: DataFrame | None,

@@ -285,3 +285,14 @@ def test_command_line_runs_a_named_query(spark, data_root, scratch):
     assert "emigrant_state_flows" in named_queries() and "flow_cube" in named_queries()
     assert main(["emigrant_state_flows", f"{data_root}/sf0.001", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").columns == ["origin", "destination", "count"]
+
+
+def test_map_layers_written_by_layer(spark, data_root, scratch):
+    from odflow.plans.flow_map import map_query
+
+    layers = map_query(spark, f"{data_root}/sf0.001", FlowQuery())
+    layers.write(f"{scratch}/map")
+    back = spark.read.parquet(f"{scratch}/map")
+    counts = {r.layer: r["count"] for r in back.groupBy("layer").count().collect()}
+    assert counts["edge"] == layers.edges.count() and counts["summary"] == 1
+    assert counts["outline"] == layers.outlines.count() and counts["place"] == layers.places.count()
