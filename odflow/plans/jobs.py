@@ -21,7 +21,7 @@ from odflow.operators.geometry import (
     simplify_geometry,
 )
 from odflow.operators.periods import drop_columns, month_label_counts
-from odflow.sources.geo import read_geojson, read_geoparquet, write_geoparquet
+from odflow.sources.geo import read_geojson, read_geojson_lines, read_geoparquet, write_geoparquet
 from odflow.sources.storage import dataset_bytes
 from odflow.sources.tables import read_csv, read_table, write_table
 
@@ -135,7 +135,8 @@ def render_bundle(
 class DatasetSpec:
     """One entry of a conversion manifest.
 
-    ``fmt`` is 'csv', 'geojson' or 'parquet'; ``tolerance`` simplifies boundaries when set;
+    ``fmt`` is 'csv', 'geojson' (FeatureCollection files), 'geojsonl' (one Feature per line,
+    which splits across tasks) or 'parquet'; ``tolerance`` simplifies boundaries when set;
     ``properties`` declares GeoJSON feature properties and ``schema`` the CSV column types.
     """
 
@@ -190,8 +191,9 @@ def convert_datasets(
         if spec.fmt == "csv":
             write_table(read_csv(spark, spec.uri, spec.schema), target)
             simplified = False
-        elif spec.fmt == "geojson":
-            shapes = read_geojson(spark, spec.uri, spec.properties)
+        elif spec.fmt in ("geojson", "geojsonl"):
+            reader = read_geojson if spec.fmt == "geojson" else read_geojson_lines
+            shapes = reader(spark, spec.uri, spec.properties)
             if spec.tolerance is not None:
                 shapes = simplify_geometry(shapes, spec.tolerance)
             write_geoparquet(shapes, target)

@@ -137,3 +137,19 @@ def test_partitioned_extract_prunes_by_month(spark, data_root, scratch):
     with contextlib.redirect_stdout(out):
         back.where(F.col("month_slot") == "Mar 2024").explain()
     assert "PartitionFilters: [isnotnull(month_slot" in out.getvalue()
+
+
+def test_convert_newline_delimited_geojson(spark, data_root, scratch):
+    from pyspark.sql import types as T
+
+    from odflow.operators.geometry import decode_geometry
+    from odflow.sources.geo import to_geojson, write_geojson_lines
+
+    shapes = decode_geometry(load(spark, f"{data_root}/sf0.001", "district_shapes"))
+    cols = ["district_code", "district_name", "state_name"]
+    write_geojson_lines(to_geojson(shapes, cols), f"{scratch}/lines")
+    props = T.StructType([load(spark, f"{data_root}/sf0.001", "district_shapes").schema[c] for c in cols])
+    spec = DatasetSpec("district_shapes", "geojsonl", f"{scratch}/lines", tolerance=0.02, properties=props)
+    row = convert_datasets(spark, [spec], f"{scratch}/out").first()
+    assert (row.status, row.rows, row.simplified) == ("converted", shapes.count(), True)
+    assert read_geoparquet(spark, f"{scratch}/out/district_shapes").count() == shapes.count()
