@@ -296,3 +296,11 @@ def test_map_layers_written_by_layer(spark, data_root, scratch):
     counts = {r.layer: r["count"] for r in back.groupBy("layer").count().collect()}
     assert counts["edge"] == layers.edges.count() and counts["summary"] == 1
     assert counts["outline"] == layers.outlines.count() and counts["place"] == layers.places.count()
+
+
+def test_command_line_lists_queries(capsys):
+    from odflow.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("state_flows: ") for line in listed) and len(listed) >= 70
