@@ -8,6 +8,11 @@ boundary simplification, centroids, period extracts and profiles) runs as Spark
 
 Every operator is a function from DataFrame to DataFrame or from Column to Column; nothing is
 collected to the driver.
+
+Subpackages: ``sources`` (tables, CSV, GeoParquet, GeoJSON, stored sizes), ``functions``
+(column expressions and per-geometry helpers), ``operators`` (the DataFrame operators),
+``plans`` (the map query, preparation jobs and named stored-dataset queries) and ``streaming``
+(the flow table kept current over a stream). ``python -m odflow --list`` lists the queries.
 """
 
 __version__ = "0.1.0"
