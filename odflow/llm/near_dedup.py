@@ -26,6 +26,8 @@ from odflow.session import ship_package
 COORDINATES = 128
 BANDS = 32
 COORDINATE_BITS, ROUND_BITS = 7, 8
+#: Shingles in a block of documents that are compared in one task.
+BLOCK_SHINGLES = 1_000_000
 SEEDS = mixed(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) << np.uint64(32))
 
 
@@ -94,12 +96,16 @@ def shingle_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
+def sets_of(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the documents with the given ids."""
+    schema = T.StructType([texts.schema["id"], T.StructField("members", T.ArrayType(T.LongType()))])
+    wanted = texts.join(ids.distinct(), "id", "left_semi")
+    return written(wanted.mapInArrow(shingle_sets(size), schema), "shingle-sets")
+
+
 def verified_links(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    id_type = texts.schema["id"].dataType
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("members", T.ArrayType(T.LongType()))])
-    sets = written(texts.join(wanted, "id", "left_semi").mapInArrow(shingle_sets(size), schema), "shingle-sets")
+    sets = sets_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), size)
     of_a, of_b = (sets.select(F.col("id").alias(x), F.col("members").alias(f"of_{x}")) for x in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (
@@ -111,6 +117,63 @@ def verified_links(texts: DataFrame, pairs: DataFrame, size: int, percent: int)
     )
 
 
+def links_between_groups(texts: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
+    """The links still missing between groups that meet in a bucket.
+
+    ``placed`` has each document's buckets and its group so far, ``component``. The buckets where
+    groups meet are gathered by their smallest group, so that copies which meet in many buckets are
+    compared once. What is gathered is cut into blocks of bounded size, and every two blocks meet in
+    one task.
+    """
+    meeting = placed.groupBy("bucket").agg(F.min("component").alias("around"), F.max("component").alias("last"))
+    gathered = written(
+        placed.join(meeting.where("around != last"), "bucket").select("around", "id", "component", "shingles").distinct(),
+        "meeting-groups",
+    )
+    blocks = gathered.groupBy("around").agg(F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
+    dealt = (
+        gathered.join(blocks, "around")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(others))
+        .select("around", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id", "component")
+    )
+    schema = T.StructType([T.StructField(x, texts.schema["id"].dataType) for x in "ab"])
+    return (
+        dealt.join(sets_of(texts, gathered.select("id"), size), "id")
+        .groupBy("around", "one", "two")
+        .applyInArrow(links_in_block(percent), schema)
+    )
+
+
+def links_in_block(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Task function: documents with their groups and full sets to links between different groups.
+
+    One link is returned from a document to each group that it belongs with. Members of the largest
+    group are only compared with others, not among themselves.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["id"].combine_chunks()
+        group = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        sets = table["members"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy()
+        _, shingle, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        by_shingle = np.repeat(np.arange(len(ids)), sizes)[np.argsort(shingle, kind="stable")]
+        ends = np.cumsum(holders)
+        own = np.split(shingle, np.cumsum(sizes)[:-1])
+        links: list[tuple[int, int]] = []
+        for a in np.flatnonzero(group != np.bincount(group).argmax()):
+            shared = [by_shingle[ends[s] - holders[s] : ends[s]] for s in own[a]]
+            common = np.bincount(np.concatenate(shared), minlength=len(ids))
+            linked = np.flatnonzero((100 * common >= percent * (sizes + sizes[a] - common)) & (group != group[a]))
+            links += [(int(a), int(linked[k])) for k in np.unique(group[linked], return_index=True)[1]]
+        return pa.table({name: ids.take(pa.array([x[k] for x in links], pa.int64())) for k, name in enumerate("ab")})
+
+    return run
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -120,11 +183,11 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
-    Documents with equal sets form a class, and only the class's smallest id goes on. In every bucket
-    of a band each class is compared with the bucket's smallest id; then, where a bucket still holds
-    unconnected groups, the members of different groups are compared with each other. Members of one
-    group need no further comparison, so large groups of copies make few pairs and no link between
-    groups is lost. Links are confirmed on the full sets.
+    Documents with equal sets form a class, and only the class's smallest id goes on. Each class is
+    compared with the smallest id that it shares most buckets with, which connects most copies; then,
+    where a bucket still holds unconnected groups, the members of different groups are compared with
+    each other. So large groups of copies make no pairs among themselves, and no link between groups
+    is lost. Links are confirmed on the full sets.
 
     Returns one row per input row: the id, ``n_shingles``, ``component_id`` (the smallest id that can
     be reached by links) and ``kept`` (whether that is the row itself). Texts without words and null
@@ -159,26 +222,16 @@ def near_duplicates(
         placed.join(pivots, "bucket")
         .where(F.col("id") != F.col("pivot.id"))
         .where(similar_sizes("shingles", "pivot.shingles", percent))
-        .select(F.col("pivot.id").alias("a"), F.col("id").alias("b"))
-        .distinct(),
+        .groupBy(F.col("pivot.id").alias("a"), F.col("id").alias("b"))
+        .count()
+        .groupBy("b")
+        .agg(F.max_by("a", "count").alias("a")),
         "candidates",
     )
     groups = connected_components(verified_links(texts, stars, shingle_words, percent))
 
     grouped = placed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = grouped.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    open_rows = written(grouped.join(split, "bucket", "left_semi"), "open-buckets")
-    left, right = open_rows.alias("l"), open_rows.alias("r")
-    across = written(
-        left.join(right, F.col("l.bucket") == F.col("r.bucket"))
-        .where(F.col("l.component") < F.col("r.component"))
-        .where(similar_sizes("l.shingles", "r.shingles", percent))
-        .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti"),
-        "candidates",
-    )
-    more = verified_links(texts, across, shingle_words, percent)
+    more = links_between_groups(texts, grouped, shingle_words, percent)
     # The groups found so far join the new links as links from each member to its group's first id.
     components = connected_components(more.union(groups.select("component", "id")))
 
