@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from pyspark.broadcast import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -14,27 +13,63 @@ from tokenizers import Tokenizer
 #: Unicode white space. No token of the supported tokenizers goes on from another character into it.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-MOST_WORDS = 500_000
+#: A plain word, after a line break and a space or neither, with punctuation behind it. Tokens end
+#: at these borders; an apostrophe can start a token of letters, so it is not among the punctuation.
+PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+MOST_WORDS = 1_000_000
 
 
-class Encoder:
-    """Encodes texts word by word, each with the white space before it, and remembers the words."""
+def byte_characters() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: visible Latin-1 characters stand for themselves,
+    the other bytes take the characters from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class Encoder(dict):
+    """The ids of words, each with the white space before it, as they are asked for.
+
+    Ids are little-endian unsigned 32-bit integers. The tokenizer must have a byte-level vocabulary.
+    Plain words go straight to its model; everything else takes the tokenizer's full path.
+    """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # special tokens written in a text are plain text
-        self.words: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.written_as = byte_characters()
+        normalizer = self.tokenizer.normalizer
+        self.lower_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.keeps_space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0] != "a"
+
+    def __missing__(self, word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif plain[2] != word:
+            ids = b"".join(self[part] for part in plain.groups() if part)
+        else:
+            text = word if self.keeps_space else word.lstrip(" ")
+            text = text.lower() if self.lower_case else text
+            ids = self[text] if text != word else self.model_ids(word)
+        self[word] = ids
+        return ids
+
+    def model_ids(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self.written_as)
+        return self.packed([token.id for token in self.model.tokenize(written)])
+
+    @staticmethod
+    def packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [WORDS.findall(t or "") for t in texts]
-        if len(self.words) > MOST_WORDS:
-            self.words.clear()
-        new = list(set().union(*split) - self.words.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        """The ids of each whole text."""
+        if len(self) > MOST_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, WORDS.findall(t or ""))) for t in texts]
 
 
 @lru_cache(maxsize=2)

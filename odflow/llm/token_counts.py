@@ -45,7 +45,7 @@ class TokenCounter:
         for piece, score in vocabulary:
             if SPACE in piece.lstrip(SPACE) or ("\n" in piece and piece != "\n"):
                 raise ValueError(f"the piece {piece!r} goes on into the next word")
-            self.pieces.add_word(piece, (len(piece), score))
+            self.pieces.add_word(piece, (len(piece), score, 1))
         self.pieces.make_automaton()
         self.characters = {piece for piece, _ in vocabulary if len(piece) == 1}
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
@@ -54,21 +54,24 @@ class TokenCounter:
     def count_word(self, word: str) -> int:
         """The tokens of one word with the spaces before it."""
         word = word.replace(" ", SPACE)
-        scores: list[float | None] = [0.0] + [None] * len(word)
-        tokens = [0] * (len(word) + 1)
-        ends: list[list[tuple[int, float]]] = [[] for _ in word]
-        for last, piece in self.pieces.iter(word):
-            ends[last].append(piece)
+        matches = self.pieces.iter(word)
+        if not self.characters.issuperset(word):
+            matches = self.with_unknown(word)
+        scores, tokens = [0.0] + [float("-inf")] * len(word), [0] * (len(word) + 1)
+        for last, (length, score, added) in matches:  # by end, the earliest start first
+            start = last + 1 - length
+            total = scores[start] + score
+            if total > scores[last + 1]:
+                scores[last + 1], tokens[last + 1] = total, tokens[start] + added
+        return tokens[-1]
+
+    def with_unknown(self, word: str) -> list[tuple[int, tuple[int, float, int]]]:
+        """The matches in a word and its characters outside the vocabulary."""
+        matches = list(self.pieces.iter(word))
         for last, character in enumerate(word):
-            options = [(length, score, 1) for length, score in ends[last]]
             if character not in self.characters:
-                options.append((1, self.unknown, len(character.encode("utf-8", "surrogatepass"))))
-            for length, score, added in sorted(options, reverse=True):  # the earliest start first
-                start = last + 1 - length
-                total = scores[start] + score
-                if scores[last + 1] is None or total > scores[last + 1]:
-                    scores[last + 1], tokens[last + 1] = total, tokens[start] + added
-        return tokens[-1]
+                matches.append((last, (1, self.unknown, len(character.encode("utf-8", "surrogatepass")))))
+        return sorted(matches, key=lambda m: (m[0], -m[1][0]))
 
     def count(self, text: str | None) -> int:
         """The tokens of a whole text, which gets a space before it; an empty text has none."""

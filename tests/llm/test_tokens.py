@@ -34,7 +34,7 @@ def test_word_wise_encoding_equals_whole_texts(name):
         own = Encoder(file.read())
 
     @settings(max_examples=1500, deadline=None)
-    @given(ODD_TEXT)
+    @given(st.one_of(ODD_TEXT, st.text(st.sampled_from(list("theARéÜßÿ's\n  .!?,-)(1")), max_size=40)))
     def check(text):
         expected = own.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == expected
