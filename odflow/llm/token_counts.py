@@ -80,8 +80,9 @@ class TokenCounter:
         words, known = WORDS.findall(" " + text), self.words
         if len(known) > MOST_WORDS:
             known.clear()
-        for word in set(words) - known.keys():
-            known[word] = self.count_word(word)
+        for word in words:
+            if word not in known:
+                known[word] = self.count_word(word)
         return sum(map(known.__getitem__, words))
 
 
