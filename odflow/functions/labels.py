@@ -10,9 +10,9 @@ MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 # Well-formed survey month label: capitalised abbreviation, one space, four-digit year.
-WELL_FORMED_MONTH = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4}$"
+WELL_FORMED_MONTH = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4}\z"
 # Lenient form: the same abbreviations in any letter case.
-LENIENT_MONTH = r"^([A-Za-z]{3}) ([0-9]{4})$"
+LENIENT_MONTH = r"^([A-Za-z]{3}) ([0-9]{4})\z"
 
 # Label texts that mean "no value".
 MISSING_TEXTS = ("", "nan")

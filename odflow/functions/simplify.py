@@ -132,7 +132,7 @@ def _inside(pt: np.ndarray, ring: np.ndarray) -> bool:
     return bool(np.count_nonzero(straddle & (x < xint)) % 2)
 
 
-def simplify_feature(geom: Geometry | None, tolerance: float, max_rounds: int = 10_000) -> Geometry | None:
+def simplify_feature(geom: Geometry | None, tolerance: float) -> Geometry | None:
     """Simplify every ring of a feature at ``tolerance`` while keeping the feature valid."""
     if geom is None:
         return None
@@ -140,7 +140,7 @@ def simplify_feature(geom: Geometry | None, tolerance: float, max_rounds: int =
     rings = [r for rings in parts for r in rings]
     owner = [(p, k) for p, rs in enumerate(parts) for k in range(len(rs))]
     keep = [ring_keep(r, tolerance) for r in rings]
-    for _ in range(max_rounds):
+    while True:  # each round restores a vertex, so it ends with the original ring at the latest
         a_list, b_list, rid, pos, rlen, span = [], [], [], [], [], []
         for r, (ring, kept) in enumerate(zip(rings, keep)):
             idx = np.asarray(kept)

@@ -51,7 +51,8 @@ def level_moves(moves: DataFrame, level: str) -> DataFrame:
         *[F.col(s).alias(o) for o, s in src],
         person.alias(PERSON),
     )
-    return out.dropna(subset=keys)
+    # Plain conditions, unlike dropna, reach the scan and let queries share it.
+    return out.where(" and ".join(f"{k} is not null" for k in keys))
 
 
 def count_flows(moves: DataFrame, level: str = "state", extra_keys: tuple[str, ...] = ()) -> DataFrame:
