@@ -4,10 +4,11 @@ Runs inside Spark tasks on one decoded geometry at a time. Each ring is first re
 Douglas and Peucker's method (1973) with point-to-segment distances, keeping at least three
 distinct vertices, so every dropped vertex lies within the tolerance of the segment that
 replaces it. A shortcut is then accepted only if the feature stays valid: no segment of any
-ring crosses or touches a non-adjacent segment of the same or another ring, each hole stays
-inside its shell and parts stay outside each other. Offending shortcuts get back their farthest
-dropped vertex and the checks repeat; since the input's own edges are never shortcuts, this
-ends at the latest when a ring is back to its input.
+ring crosses or touches a non-adjacent segment of the same or another ring, and no vertex of
+another ring lies between the shortcut and the vertices it drops, so that every ring stays on its
+side of every other. Offending shortcuts get back their farthest dropped vertex and the checks
+repeat; since the input's own edges are never shortcuts, this ends at the latest when a ring is
+back to its input.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import numpy as np
 
 from odflow.functions.wkb import Geometry
+from odflow.schema import AREA_TYPES
 
 
 def _seg_dist(p: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -133,12 +135,16 @@ def _inside(pt: np.ndarray, ring: np.ndarray) -> bool:
 
 
 def simplify_feature(geom: Geometry | None, tolerance: float) -> Geometry | None:
-    """Simplify every ring of a feature at ``tolerance`` while keeping the feature valid."""
-    if geom is None:
-        return None
+    """Simplify every ring of a feature at ``tolerance`` while keeping the feature valid.
+
+    Points, lines and polygons without a ring come back as they are.
+    """
+    if geom is None or geom[0] not in AREA_TYPES or not all(len(r) for rings in geom[1] for r in rings):
+        return geom
     kind, parts = geom
     rings = [r for rings in parts for r in rings]
-    owner = [(p, k) for p, rs in enumerate(parts) for k in range(len(rs))]
+    if not rings:
+        return geom
     keep = [ring_keep(r, tolerance) for r in rings]
     while True:  # each round restores a vertex, so it ends with the original ring at the latest
         a_list, b_list, rid, pos, rlen, span = [], [], [], [], [], []
@@ -160,7 +166,7 @@ def simplify_feature(geom: Geometry | None, tolerance: float) -> Geometry | None
                 if span[s][2] - span[s][1] > 1:
                     refine.add(s)
         if not refine:
-            refine = _containment_faults(rings, keep, owner, parts, span)
+            refine = _side_faults(rings, keep, span)
         if not refine:
             break
         for s in refine:
@@ -175,32 +181,27 @@ def simplify_feature(geom: Geometry | None, tolerance: float) -> Geometry | None
     return kind, out_parts
 
 
-def _containment_faults(rings, keep, owner, parts, span) -> set[int]:
-    """Shortcut segments of shells that let a hole escape or swallow another part."""
-    faults: set[int] = set()
-    shell_of = {}
-    for r, (p, k) in enumerate(owner):
-        if k == 0:
-            shell_of[p] = r
-    simplified = [ring[np.asarray(kept)] for ring, kept in zip(rings, keep)]
-    bad_rings: set[int] = set()
-    for r, (p, k) in enumerate(owner):
-        if k == 0:
-            continue
-        shell = shell_of[p]
-        probe = simplified[r][0]
-        if _inside(probe, rings[shell]) and not _inside(probe, simplified[shell]):
-            bad_rings.add(shell)
-    shells = list(shell_of.values())
-    for r in shells:
-        for q in shells:
-            if r == q:
-                continue
-            probe = simplified[q][0]
-            if not _inside(probe, rings[r]) and _inside(probe, simplified[r]):
-                bad_rings.add(r)
+def _side_faults(rings: list[np.ndarray], keep: list[list[int]], span: list[tuple[int, int, int]]) -> set[int]:
+    """Shortcuts that would move a vertex of another ring to their ring's other side.
+
+    Vertices are sorted by longitude, so that a shortcut looks only at those near it.
+    """
+    if len(rings) == 1:
+        return set()
+    vertices = np.concatenate([ring[kept[:-1]] for ring, kept in zip(rings, keep)])
+    ring_of = np.repeat(np.arange(len(rings)), [len(kept) - 1 for kept in keep])
+    order = np.argsort(vertices[:, 0], kind="stable")
+    vertices, ring_of = vertices[order], ring_of[order]
+    faults = set()
     for s, (r, i, j) in enumerate(span):
-        if r in bad_rings and j - i > 1:
+        if j - i < 2:
+            continue
+        region = rings[r][[*range(i, j + 1), i]]
+        (left, low), (right, high) = region.min(axis=0), region.max(axis=0)
+        near = slice(np.searchsorted(vertices[:, 0], left), np.searchsorted(vertices[:, 0], right, side="right"))
+        lat = vertices[near, 1]
+        others = vertices[near][(ring_of[near] != r) & (lat >= low) & (lat <= high)]
+        if any(_inside(v, region) for v in others):
             faults.add(s)
     return faults
 

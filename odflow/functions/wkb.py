@@ -1,7 +1,8 @@
-"""WKB Polygon and MultiPolygon coding and the Arrow form of decoded geometry.
+"""WKB coding and the Arrow form of decoded geometry.
 
-Decoded geometry is a list of parts (polygons); a part is a list of rings, outer ring first;
-a ring is an (n, 2) float64 array of (lon, lat) vertices, closing point kept. These helpers run
+Decoded geometry is a list of parts; a part is a list of lines; a line is an (n, 2) float64 array
+of (lon, lat) vertices. The parts of polygons hold rings, outer ring first, closing point kept. A
+line string is one line and a point a line of one vertex, each a part of its own. These helpers run
 inside Spark tasks (``mapInArrow``) on one batch at a time.
 """
 
@@ -13,8 +14,12 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 import pyarrow as pa
 
-POLYGON, MULTIPOLYGON = 3, 6
-TYPE_NAMES = {POLYGON: "Polygon", MULTIPOLYGON: "MultiPolygon"}
+POINT, LINE, POLYGON = 1, 2, 3
+#: How much higher the code of a type of many members is than that of the member.
+MULTI = 3
+TYPE_NAMES = {
+    1: "Point", 2: "LineString", 3: "Polygon", 4: "MultiPoint", 5: "MultiLineString", 6: "MultiPolygon"
+}
 TYPE_CODES = {v: k for k, v in TYPE_NAMES.items()}
 
 Geometry = tuple[str, list[list[np.ndarray]]]
@@ -43,49 +48,57 @@ def _header(buf: memoryview, off: int) -> tuple[str, int, int, int]:
     return order, code, dims, off
 
 
-def _polygon(buf: memoryview, off: int, order: str, dims: int) -> tuple[list[np.ndarray], int]:
-    (n_rings,) = struct.unpack_from(order + "I", buf, off)
-    off += 4
-    rings = []
+def _count(buf: memoryview, off: int, order: str) -> tuple[int, int]:
+    return struct.unpack_from(order + "I", buf, off)[0], off + 4
+
+
+def _part(buf: memoryview, off: int, order: str, code: int, dims: int) -> tuple[list[np.ndarray], int]:
+    """The lines of one point, line string or polygon and the offset after it."""
+    n_lines, off = _count(buf, off, order) if code == POLYGON else (1, off)
+    lines = []
     dtype = np.dtype(np.float64).newbyteorder(order)
-    for _ in range(n_rings):
-        (n,) = struct.unpack_from(order + "I", buf, off)
-        off += 4
+    for _ in range(n_lines):
+        n, off = (1, off) if code == POINT else _count(buf, off, order)
         coords = np.frombuffer(buf, dtype=dtype, count=n * dims, offset=off).reshape(n, dims)
-        rings.append(np.ascontiguousarray(coords[:, :2], dtype=np.float64))
+        if code == POINT and np.isnan(coords[0, 0]):  # an empty point
+            coords = coords[:0]
+        lines.append(np.ascontiguousarray(coords[:, :2], dtype=np.float64))
         off += 8 * n * dims
-    return rings, off
+    return lines, off
 
 
 def decode(wkb: bytes | None) -> Geometry | None:
-    """Decode one WKB Polygon or MultiPolygon; a third or fourth coordinate is ignored."""
+    """Decode one WKB geometry other than a collection; a third or fourth coordinate is ignored."""
     if wkb is None:
         return None
     buf = memoryview(wkb)
     order, code, dims, off = _header(buf, 0)
+    if code not in TYPE_NAMES:
+        raise ValueError(f"unsupported WKB geometry type {code}")
+    if code <= MULTI:
+        return TYPE_NAMES[code], [_part(buf, off, order, code, dims)[0]]
+    n_parts, off = _count(buf, off, order)
+    parts = []
+    for _ in range(n_parts):
+        p_order, p_code, p_dims, off = _header(buf, off)
+        if p_code != code - MULTI:
+            raise ValueError(f"{TYPE_NAMES[code]} member of WKB type {p_code}")
+        lines, off = _part(buf, off, p_order, p_code, p_dims)
+        parts.append(lines)
+    return TYPE_NAMES[code], parts
+
+
+def _encoded_part(code: int, lines: Sequence[np.ndarray]) -> bytes:
+    """A point, line string or polygon with its header; an empty point has NaN coordinates."""
+    out = [b"\x01", struct.pack("<I", code)]
     if code == POLYGON:
-        rings, _ = _polygon(buf, off, order, dims)
-        return "Polygon", [rings]
-    if code == MULTIPOLYGON:
-        (n_parts,) = struct.unpack_from(order + "I", buf, off)
-        off += 4
-        parts = []
-        for _ in range(n_parts):
-            p_order, p_code, p_dims, off = _header(buf, off)
-            if p_code != POLYGON:
-                raise ValueError(f"MultiPolygon member of WKB type {p_code}")
-            rings, off = _polygon(buf, off, p_order, p_dims)
-            parts.append(rings)
-        return "MultiPolygon", parts
-    raise ValueError(f"unsupported WKB geometry type {code}")
-
-
-def _polygon_body(rings: Sequence[np.ndarray]) -> bytes:
-    out = [struct.pack("<I", len(rings))]
-    for r in rings:
-        r = np.ascontiguousarray(r, dtype="<f8")
-        out.append(struct.pack("<I", len(r)))
-        out.append(r.tobytes())
+        out.append(struct.pack("<I", len(lines)))
+    elif not len(lines) or not len(lines[0]):
+        lines = [np.full((1, 2), np.nan) if code == POINT else np.empty((0, 2))]
+    for line in lines:
+        if code != POINT:
+            out.append(struct.pack("<I", len(line)))
+        out.append(np.ascontiguousarray(line, dtype="<f8").tobytes())
     return b"".join(out)
 
 
@@ -94,12 +107,11 @@ def encode(geom: Geometry | None) -> bytes | None:
     if geom is None:
         return None
     kind, parts = geom
-    if kind == "Polygon":
-        return b"\x01" + struct.pack("<I", POLYGON) + _polygon_body(parts[0])
-    body = [b"\x01", struct.pack("<II", MULTIPOLYGON, len(parts))]
-    for rings in parts:
-        body.append(b"\x01" + struct.pack("<I", POLYGON) + _polygon_body(rings))
-    return b"".join(body)
+    code = TYPE_CODES[kind]
+    if code <= MULTI:
+        return _encoded_part(code, parts[0] if parts else [])
+    members = [_encoded_part(code - MULTI, lines) for lines in parts]
+    return b"".join([b"\x01", struct.pack("<II", code, len(parts)), *members])
 
 
 def to_arrow(geoms: Iterable[Geometry | None]) -> pa.StructArray:
@@ -179,17 +191,8 @@ def geometry_types(geoms: Iterable[Geometry | None]) -> list[str]:
 
 def bbox(geoms: Iterable[Geometry | None]) -> list[float] | None:
     """[min lon, min lat, max lon, max lat] over all vertices, or None without vertices."""
-    lo, hi = None, None
-    for g in geoms:
-        if g is None:
-            continue
-        for rings in g[1]:
-            for r in rings:
-                if len(r) == 0:
-                    continue
-                a, b = r.min(axis=0), r.max(axis=0)
-                lo = a if lo is None else np.minimum(lo, a)
-                hi = b if hi is None else np.maximum(hi, b)
-    if lo is None:
+    lines = [line for g in geoms if g is not None for lines in g[1] for line in lines]
+    vertices = np.concatenate(lines) if lines else np.empty((0, 2))
+    if not len(vertices):
         return None
-    return [float(lo[0]), float(lo[1]), float(hi[0]), float(hi[1])]
+    return [*vertices.min(axis=0).tolist(), *vertices.max(axis=0).tolist()]

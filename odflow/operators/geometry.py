@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from odflow.schema import GEOMETRY_TYPE
+from odflow.schema import AREA_TYPES, GEOMETRY_TYPE
 from odflow.session import ship_package
 
 # Simplification tolerances in degrees: the standard set and the coarse render set.
@@ -72,7 +72,7 @@ def simplify_geometry(df: DataFrame, tolerance: float, col: str = "geometry") ->
 
     Every output vertex is an input vertex of its ring in the same cyclic order, every input
     vertex lies within the tolerance of the output ring, rings keep at least four points, and no
-    ring crosses itself or another. Null geometry stays null.
+    ring crosses itself or another. Null geometry, points, lines and empty polygons stay as they are.
     """
     from odflow.functions import simplify, wkb
 
@@ -89,14 +89,19 @@ def simplify_geometry(df: DataFrame, tolerance: float, col: str = "geometry") ->
     return df.mapInArrow(run, schema)
 
 
+def is_area(g: Column) -> Column:
+    """Whether a decoded geometry is a polygon or has polygons."""
+    return g["type"].isin(*AREA_TYPES)
+
+
 def ring_points(geometry: Column | str = "geometry") -> Column:
-    """Total ring points of a decoded geometry, closing points included; 0 for null."""
+    """Total ring points of a decoded geometry, closing points included; 0 for null, points and lines."""
     g = F.col(geometry) if isinstance(geometry, str) else geometry
     per_part = F.transform(
         g["parts"], lambda poly: F.aggregate(poly, F.lit(0).cast("bigint"), lambda acc, r: acc + F.size(r))
     )
     total = F.aggregate(per_part, F.lit(0).cast("bigint"), lambda acc, n: acc + n)
-    return F.coalesce(total, F.lit(0).cast("bigint"))
+    return F.coalesce(F.when(is_area(g), total), F.lit(0).cast("bigint"))
 
 
 def simplify_boundaries(boundaries: DataFrame, tolerance: float, key: str | list[str]) -> DataFrame:
@@ -107,12 +112,13 @@ def simplify_boundaries(boundaries: DataFrame, tolerance: float, key: str | list
 
 
 def boundary_outlines(boundaries: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per polygon part with the lons and lats of its outer ring; holes are skipped and
-    null geometry gives no rows."""
+    """One row per polygon part with the lons and lats of its outer ring; holes are skipped, and
+    null or empty geometry, points and lines give no rows."""
     keys = [key] if isinstance(key, str) else list(key)
-    parts = boundaries.select(*keys, F.posexplode("geometry.parts").alias("part", "poly"))
-    outer = F.col("poly")[0]
-    return parts.select(
+    areas = boundaries.where(is_area(F.col("geometry")))
+    parts = areas.select(*keys, F.posexplode("geometry.parts").alias("part", "poly"))
+    outer = F.get("poly", F.lit(0))
+    return parts.where(F.size(outer) > 0).select(
         *keys,
         F.col("part").cast("int").alias("part"),
         F.transform(outer, lambda v: v[0]).alias("lons"),
@@ -120,6 +126,20 @@ def boundary_outlines(boundaries: DataFrame, key: str | list[str]) -> DataFrame:
     )
 
 
+def drawable_parts(boundaries: DataFrame, keys: list[str]) -> DataFrame:
+    """What a map can draw of each feature: its type, the number of outer rings, and a point's place."""
+    g, first = F.col("geometry"), F.lit(0)
+    outer_rings = F.size(F.filter(g["parts"], lambda part: F.size(F.get(part, first)) > 0))
+    vertex = F.when(g["type"] == "Point", F.get(F.get(F.get(g["parts"], first), first), first))
+    return boundaries.select(
+        *keys,
+        g["type"].alias("geometry_type"),
+        F.when(is_area(g), outer_rings).otherwise(0).alias("outlines"),
+        F.get(vertex, first).alias("lon"),
+        F.get(vertex, F.lit(1)).alias("lat"),
+    )
+
+
 def _ring_terms(ring: Column, k: Column, ox: Column, oy: Column) -> Column:
     """Signed area and first moments of ring ``k`` of a polygon relative to (ox, oy).
 
@@ -158,11 +178,14 @@ def _ring_terms(ring: Column, k: Column, ox: Column, oy: Column) -> Column:
 def boundary_centroids(boundaries: DataFrame, keys: list[str]) -> DataFrame:
     """Planar area-weighted centre of each feature: outer rings add area and holes subtract it,
     whatever their winding; parts combine by area. Zero area gives null lat and lon; null
-    geometry gives null lat, lon and area. Sums are taken relative to the feature's first vertex
+    geometry, points and lines give null lat, lon and area. Sums are taken relative to the feature's first vertex
     to keep precision."""
     g = F.col("geometry")
-    origin = g["parts"][0][0][0]
-    base = boundaries.select(*keys, g.alias("_g"), F.struct(origin[0].alias("x"), origin[1].alias("y")).alias("_o"))
+    first = F.lit(0)
+    origin = F.get(F.get(F.get(g["parts"], first), first), first)
+    base = boundaries.select(
+        *keys, g.alias("_g"), F.struct(F.get(origin, first).alias("x"), F.get(origin, F.lit(1)).alias("y")).alias("_o")
+    )
     ox, oy = F.col("_o")["x"], F.col("_o")["y"]
     terms = F.flatten(
         F.transform(F.col("_g")["parts"], lambda poly: F.transform(poly, lambda r, k: _ring_terms(r, k, ox, oy)))
@@ -185,5 +208,5 @@ def boundary_centroids(boundaries: DataFrame, keys: list[str]) -> DataFrame:
             F.greatest(area, F.lit(0.0)).alias("area"),
         )
 
-    result = F.when(F.col("_g").isNotNull(), F.aggregate(terms, zero, add, centre))
+    result = F.when(is_area(F.col("_g")), F.aggregate(terms, zero, add, centre))
     return base.select(*keys, result.alias("_c")).select(*keys, "_c.lat", "_c.lon", "_c.area")

@@ -78,8 +78,9 @@ DISTRICT_SHAPES_SCHEMA = T.StructType(
     ]
 )
 
-# Decoded polygon geometry: parts (polygons) of rings of [lon, lat] vertices. A Polygon has one
-# part; the first ring of a part is its outer ring, the others are holes.
+# Decoded geometry: parts of lines of [lon, lat] vertices. A polygon is a part whose lines are its
+# rings, the outer ring first and then the holes. A line string is a part of one line, and a point a
+# part of one line with one vertex.
 GEOMETRY_TYPE = T.StructType(
     [
         T.StructField("type", T.StringType()),
@@ -89,6 +90,8 @@ GEOMETRY_TYPE = T.StructType(
     ]
 )
 
+AREA_TYPES = ("Polygon", "MultiPolygon")
+
 TABLE_SCHEMAS = {
     "migration_records": SURVEY_SCHEMA,
     "district_crosswalk": CROSSWALK_SCHEMA,

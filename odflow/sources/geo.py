@@ -4,15 +4,23 @@ GeoJSON Feature text."""
 from __future__ import annotations
 
 import json
-
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from odflow.operators.geometry import decode_geometry, encode_geometry
+from odflow.functions import wkb
+from odflow.operators.geometry import decode_geometry
 from odflow.schema import GEOMETRY_TYPE
 from odflow.session import ship_package
-from odflow.sources.tables import write_table
 
 GEO_VERSION = "1.1.0"
 
@@ -31,85 +39,83 @@ def _geo_metadata(types: list[str], bbox: list[float] | None, col: str) -> bytes
 
 def arrow_filesystem(uri: str):
     """PyArrow file system and path for a Hadoop-style URI (s3a and s3n read as s3)."""
-    import pyarrow.fs as pafs
-
     for scheme in ("s3a://", "s3n://"):
         if uri.startswith(scheme):
             uri = "s3://" + uri[len(scheme):]
     return pafs.FileSystem.from_uri(uri)
 
 
-def add_geo_footer(path: str, col: str = "geometry") -> None:
-    """Rewrite one Parquet file of WKB boundaries with GeoParquet 'geo' file metadata.
+def _write_file(batches: Iterable[pa.RecordBatch], schema: pa.Schema, folder: str, col: str) -> str:
+    """Write decoded boundaries as one GeoParquet file, data and 'geo' footer together."""
+    path = f"{folder}/part-{uuid.uuid4().hex}.snappy.parquet"
+    fs, inner = arrow_filesystem(path)
+    types: set[str] = set()
+    boxes = []
+    with fs.open_output_stream(inner) as out, pq.ParquetWriter(out, schema, compression="snappy") as writer:
+        for batch in batches:
+            i = batch.schema.get_field_index(col)
+            geoms = wkb.from_arrow(batch.column(i))
+            types.update(wkb.geometry_types(geoms))
+            boxes.append(wkb.bbox(geoms))
+            coded = batch.set_column(i, col, pa.array([wkb.encode(g) for g in geoms], pa.binary()))
+            writer.write_table(pa.Table.from_batches([coded]).cast(schema))
+        lows_highs = np.array([b for b in boxes if b])
+        bbox = [*lows_highs[:, :2].min(axis=0).tolist(), *lows_highs[:, 2:].max(axis=0).tolist()] if len(lows_highs) else None
+        writer.add_key_value_metadata({"geo": _geo_metadata(sorted(types), bbox, col)})
+    return path
 
-    The file is rewritten beside itself under a hidden name and then moved over the original,
-    so a reader never sees a half-written file.
-    """
-    import os
-    import uuid
 
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    from odflow.functions import wkb
-
-    fs, inner = arrow_filesystem(path)
-    with fs.open_input_file(inner) as fh:
-        table = pq.read_table(fh)
-    geoms = [wkb.decode(v) for v in table.column(col).to_pylist()]
-    meta = dict(table.schema.metadata or {})
-    meta[b"geo"] = _geo_metadata(wkb.geometry_types(geoms), wkb.bbox(geoms), col)
-    table = table.replace_schema_metadata(meta)
-    head, name = os.path.split(inner)
-    tmp = f"{head}/.{name}.geo-{uuid.uuid4().hex[:8]}"
-    with fs.open_output_stream(tmp) as out:
-        pq.write_table(table, out, compression="snappy")
-    fs.move(tmp, inner)
-    checksum = f"{head}/.{name}.crc"
-    if fs.get_file_info(checksum).type == pafs.FileType.File:
-        # The local file system's checksum of the file as first written, made by the same write.
-        fs.delete_file(checksum)
+def _clear(spark: SparkSession, uri: str) -> None:
+    """Empty a dataset's folder by Spark's overwrite: a partitioned write of no rows leaves no file."""
+    nothing = spark.createDataFrame([], "part int, value string")
+    nothing.write.mode("overwrite").partitionBy("part").text(uri)
 
 
 def write_geoparquet(df: DataFrame, uri: str, col: str = "geometry", mode: str = "overwrite") -> None:
-    """Write a decoded boundary table as GeoParquet: WKB in a binary column and a 'geo' footer
-    naming it as the primary column with its encoding, geometry types and bounding box.
+    """Write a boundary table as GeoParquet: WKB in a binary column and a 'geo' footer naming it as
+    the primary column with its encoding, geometry types and bounding box.
 
-    Spark's own Parquet writer does the write, so its commit protocol publishes only the files
-    of successful tasks and replaces the target. A second distributed step then adds the 'geo'
-    key to the footer of each file this write produced, spread over the cluster's task slots;
-    a retried task simply rewrites its files again.
+    Each task writes one complete file to a hidden folder beside the target. Only the files that
+    successful tasks report are then moved to ``uri``, so a failed job leaves the target as it was.
+    ``mode`` is 'overwrite' or 'append'.
     """
-    encoded = encode_geometry(df, col) if isinstance(df.schema[col].dataType, T.StructType) else df
-    write_table(encoded, uri, mode=mode)
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
     spark = df.sparkSession
+    decoded = df if isinstance(df.schema[col].dataType, T.StructType) else decode_geometry(df, col)
     ship_package(spark)
-    files = spark.read.parquet(uri).inputFiles()
-    if not files:
-        return
-    tasks = max(1, min(len(files), 4 * spark.sparkContext.defaultParallelism))
-    paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(tasks)
-
-    def run(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            done = []
-            for p in batch.column(0).to_pylist():
-                add_geo_footer(p, col)
-                done.append(p)
-            yield pa.RecordBatch.from_pydict({"path": done})
-
-    paths.mapInArrow(run, "path string").write.format("noop").mode("overwrite").save()
+    stored = T.StructType([T.StructField(f.name, T.BinaryType() if f.name == col else f.dataType) for f in df.schema])
+    schema = to_arrow_schema(stored)
+    parent, _, name = uri.rstrip("/").rpartition("/")
+    staging = f"{parent}/.{name}-{uuid.uuid4().hex}"
+    fs, target = arrow_filesystem(uri.rstrip("/"))
+    staged = arrow_filesystem(staging)[1]
+    fs.create_dir(staged, recursive=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is not None:
+            yield pa.RecordBatch.from_pydict({"path": [_write_file(chain([first], batches), schema, staging, col)]})
+
+    try:
+        # One path per written file.
+        files = [r.path for r in decoded.mapInArrow(run, "path string").collect()]
+        if mode == "overwrite":
+            files = files or [_write_file([], schema, staging, col)]
+            _clear(spark, uri)
+        fs.create_dir(target, recursive=True)
+        for path in files:
+            file = path.rpartition("/")[2]
+            fs.move(f"{staged}/{file}", f"{target}/{file}")
+    finally:
+        fs.delete_dir(staged)
 
 
 def geo_metadata(uri: str) -> dict | None:
     """The parsed 'geo' footer of one GeoParquet file, or None."""
-    import pyarrow.parquet as pq
-
     fs, inner = arrow_filesystem(uri)
     with fs.open_input_file(inner) as fh:
-        meta = pq.read_schema(fh).metadata or {}
+        meta = pq.read_metadata(fh).metadata or {}
     raw = meta.get(b"geo")
     return json.loads(raw) if raw else None
 
@@ -132,26 +138,30 @@ def _feature_schema(properties: T.StructType | None) -> T.StructType:
     )
 
 
-def _collection_schema(properties: T.StructType | None) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("type", T.StringType()),
-            T.StructField("features", T.ArrayType(_feature_schema(properties))),
-        ]
-    )
+VERTEX = T.ArrayType(T.DoubleType())
+LINE = T.ArrayType(VERTEX)
+LINES = T.ArrayType(LINE)
 
 
-POLYGON_COORDS = T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))
-MULTIPOLYGON_COORDS = T.ArrayType(POLYGON_COORDS)
+def _parts_of(kind: Column, coordinates: Column) -> Column:
+    """Decoded parts from GeoJSON coordinates; an empty point has no vertex."""
+    point = F.from_json(coordinates, VERTEX)
+    vertex = F.when(F.size(point) > 0, F.array(point)).otherwise(F.array().cast(LINE))
+    return (
+        F.when(kind == "Point", F.array(F.array(vertex)))
+        .when(kind == "LineString", F.array(F.array(F.from_json(coordinates, LINE))))
+        .when(kind == "Polygon", F.array(F.from_json(coordinates, LINES)))
+        .when(kind == "MultiPoint", F.transform(F.from_json(coordinates, LINE), lambda v: F.array(F.array(v))))
+        .when(kind == "MultiLineString", F.transform(F.from_json(coordinates, LINES), lambda line: F.array(line)))
+        .when(kind == "MultiPolygon", F.from_json(coordinates, T.ArrayType(LINES)))
+    )
 
 
 def _features_to_rows(features: DataFrame, properties: T.StructType | None) -> DataFrame:
     g = F.col("geometry")
-    kind = g["type"]
-    parts = F.when(kind == "Polygon", F.array(F.from_json(g["coordinates"], POLYGON_COORDS))).when(
-        kind == "MultiPolygon", F.from_json(g["coordinates"], MULTIPOLYGON_COORDS)
-    )
-    geometry = F.when(kind.isin("Polygon", "MultiPolygon"), F.struct(kind.alias("type"), parts.alias("parts")))
+    unknown = F.raise_error(F.concat(F.lit("unsupported GeoJSON geometry type: "), g["type"]))
+    parts = F.coalesce(_parts_of(g["type"], g["coordinates"]), unknown.cast(GEOMETRY_TYPE["parts"].dataType))
+    geometry = F.when(g["type"].isNotNull(), F.struct(g["type"].alias("type"), parts.alias("parts")))
     if properties is not None:
         props = [F.col("properties")[f.name].alias(f.name) for f in properties.fields]
     else:
@@ -159,16 +169,28 @@ def _features_to_rows(features: DataFrame, properties: T.StructType | None) -> D
     return features.select(*props, geometry.cast(GEOMETRY_TYPE).alias("geometry"))
 
 
+def _feature_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: whole collection files to one text per feature."""
+    for batch in batches:
+        for text in batch.column(0):
+            features = json.loads(text.as_py())["features"]
+            for at in range(0, len(features), 1000):
+                yield pa.RecordBatch.from_pydict({"value": [json.dumps(f) for f in features[at : at + 1000]]})
+
+
 def read_geojson(spark: SparkSession, uri: str, properties: T.StructType | None = None) -> DataFrame:
     """Read GeoJSON FeatureCollection files into one row per feature.
 
-    Each file is parsed with a declared schema; ``properties`` become top-level columns (or one
-    map column when no schema is given), and the geometry becomes the nested struct. Mixed
-    Polygon and MultiPolygon coordinates are kept as JSON text at first and parsed by type.
-    A collection file is one task; for large inputs use ``read_geojson_lines``.
+    ``properties`` become top-level columns (or one map column when no schema is given), and the
+    geometry becomes the nested struct. A file must hold exactly one collection: a second document
+    behind it, or a geometry collection, fails the job. A file is one task; for large inputs use
+    ``read_geojson_lines``.
     """
-    raw = spark.read.schema(_collection_schema(properties)).option("multiLine", True).json(uri)
-    return _features_to_rows(raw.select(F.inline("features")), properties)
+    ship_package(spark)
+    whole = spark.read.text(uri, wholetext=True).select("value")
+    texts = whole.mapInArrow(_feature_texts, "value string")
+    feature = F.from_json("value", _feature_schema(properties)).alias("feature")
+    return _features_to_rows(texts.select(feature).select("feature.*"), properties)
 
 
 def read_geojson_lines(spark: SparkSession, uri: str, properties: T.StructType | None = None) -> DataFrame:
@@ -182,15 +204,30 @@ def read_geojson_lines(spark: SparkSession, uri: str, properties: T.StructType |
 
 
 def to_geojson(boundaries: DataFrame, properties: list[str], key: str | None = None) -> DataFrame:
-    """One GeoJSON Feature text per boundary row, with ``properties`` and the geometry
-    (Polygon rings, or MultiPolygon polygons of rings), or JSON null for a null geometry.
+    """One GeoJSON Feature text per boundary row, with ``properties`` and the geometry, or JSON null
+    for a null geometry.
 
     Built with Spark's JSON writer, whose doubles round-trip exactly.
     """
     g = F.col("geometry")
-    polygon = F.to_json(F.struct(F.lit("Polygon").alias("type"), g["parts"][0].alias("coordinates")))
-    multi = F.to_json(F.struct(F.lit("MultiPolygon").alias("type"), g["parts"].alias("coordinates")))
-    geometry_json = F.when(g.isNull(), F.lit("null")).when(g["type"] == "Polygon", polygon).otherwise(multi)
+    kind, first = g["type"], F.lit(0)
+    # Empty geometry has an empty list of coordinates.
+    part = F.coalesce(F.get(g["parts"], first), F.array().cast(LINES))
+    line = F.coalesce(F.get(part, first), F.array().cast(LINE))
+    vertex = F.coalesce(F.get(line, first), F.array().cast(VERTEX))
+
+    def written(coordinates: Column) -> Column:
+        return F.to_json(F.struct(kind.alias("type"), coordinates.alias("coordinates")))
+
+    geometry_json = (
+        F.when(g.isNull(), F.lit("null"))
+        .when(kind == "Point", written(vertex))
+        .when(kind == "LineString", written(line))
+        .when(kind == "Polygon", written(part))
+        .when(kind == "MultiPoint", written(F.transform(g["parts"], lambda p: p[0][0])))
+        .when(kind == "MultiLineString", written(F.transform(g["parts"], lambda p: p[0])))
+        .otherwise(written(g["parts"]))
+    )
     props = F.to_json(F.struct(*[F.col(p) for p in properties]), {"ignoreNullFields": "false"})
     feature = F.concat(
         F.lit('{"type":"Feature","properties":'), props, F.lit(',"geometry":'), geometry_json, F.lit("}")

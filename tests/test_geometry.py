@@ -212,3 +212,56 @@ def test_ewkb_with_srid_decodes():
     body += b"".join(struct.pack("<dd", *v) for v in ring)
     kind, parts = wkb.decode(body)
     assert kind == "Polygon" and parts[0][0].tolist() == [list(v) for v in ring]
+
+
+HOLE_IN_A_BAY = poly(
+    [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)],
+    [(2, 2), (8, 2), (8, 8), (5.01, 8), (5, 7.985), (4.99, 8), (2, 8), (2, 2)],
+    [(4.998, 7.995), (5.002, 7.995), (5, 7.99), (4.998, 7.995)],
+)
+ISLAND_IN_A_LAKE = multi(
+    [
+        [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)],
+        [(2, 2), (8, 2), (8, 8), (5.01, 8), (5, 8.015), (4.99, 8), (2, 8), (2, 2)],
+    ],
+    [[(4.998, 8.005), (5.002, 8.005), (5, 8.01), (4.998, 8.005)]],
+)
+
+
+@pytest.mark.parametrize("feature", [HOLE_IN_A_BAY, ISLAND_IN_A_LAKE])
+def test_rings_in_bays_stay_on_their_side(spark, feature):
+    assert jts_geometry(spark, feature).isValid()
+    out = simplified(feature, 0.02)
+    assert jts_geometry(spark, out).isValid()
+
+
+def test_many_parts_are_simplified_in_seconds():
+    import time
+
+    angle = np.linspace(0, 2 * np.pi, 30)
+    circle = np.stack([np.cos(angle), np.sin(angle)], axis=1) * 0.3
+    circle[-1] = circle[0]
+    islands = ("MultiPolygon", [[circle + (k % 70, k // 70)] for k in range(5000)])
+    start = time.monotonic()
+    out = simplified(islands, 0.05)
+    assert time.monotonic() - start < 20
+    assert simplify.count_points(out) < simplify.count_points(islands) / 2
+
+
+POINT = ("Point", [[np.array([[3.0, 4.0]])]])
+EMPTY = ("Polygon", [[]])
+LINES = ("MultiLineString", [[np.array([[0.0, 0], [1, 1]])], [np.array([[2.0, 2], [3, 3], [4, 2]])]])
+DOTS = ("MultiPoint", [[np.array([[1.0, 2]])], [np.array([[3.0, 4]])]])
+
+
+def test_other_geometry_passes_through_every_step(spark):
+    df = frame(spark, [POINT, EMPTY, LINES, DOTS, None, HOLE])
+    before = df.collect()
+    assert {r.id for r in G.boundary_outlines(df, "id").collect()} == {5}
+    centres = {r.id: r.area for r in G.boundary_centroids(df, ["id"]).collect()}
+    assert centres == {0: None, 1: 0.0, 2: None, 3: None, 4: None, 5: 15.0}
+    simple = G.simplify_boundaries(df, 0.02, "id").collect()
+    assert [r.geometry for r in simple] == [r.geometry for r in before]
+    assert [r.points for r in simple] == [0, 0, 0, 0, 0, 10]
+    for g in (POINT, LINES, DOTS):
+        assert jts_geometry(spark, g).getGeometryType() == g[0]

@@ -150,3 +150,63 @@ def test_geojson_lines_round_trip(spark, data_root, scratch):
     back = geo.read_geojson_lines(spark, f"{scratch}/lines", props)
     assert back.count() == shapes.count()
     assert back.exceptAll(shapes).count() == 0 and shapes.exceptAll(back).count() == 0
+
+
+def mixed_features():
+    """Features of every geometry type, made up for the tests."""
+    features = [
+        {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]},
+        {"type": "Polygon", "coordinates": []},
+        {"type": "MultiPolygon", "coordinates": [[[[0, 0], [1, 0], [1, 1], [0, 0]]]]},
+        {"type": "Point", "coordinates": [71.5, 12.25]},
+        {"type": "Point", "coordinates": []},
+        {"type": "LineString", "coordinates": [[0, 0], [1, 1]]},
+        {"type": "MultiPoint", "coordinates": [[0, 0], [1, 1]]},
+        {"type": "MultiLineString", "coordinates": [[[0, 0], [1, 1]]]},
+        None,
+    ]
+    return [{"type": "Feature", "properties": {"n": n}, "geometry": g} for n, g in enumerate(features)]
+
+
+def test_all_geometry_types_survive_a_conversion(spark, scratch):
+    features = mixed_features()
+    with open(f"{scratch}/mixed.geojson", "w") as fh:
+        json.dump({"type": "FeatureCollection", "features": features}, fh)
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    geo.write_geoparquet(geo.read_geojson(spark, f"{scratch}/mixed.geojson", schema), f"{scratch}/out")
+    back = geo.read_geoparquet(spark, f"{scratch}/out")
+    texts = {r.n: json.loads(r.feature) for r in geo.to_geojson(back, ["n"], "n").collect()}
+    assert [texts[n] for n in range(len(features))] == features
+    (file,) = glob.glob(f"{scratch}/out/*.parquet")
+    column = geo.geo_metadata(file)["columns"]["geometry"]
+    assert column["geometry_types"] == sorted({f["geometry"]["type"] for f in features if f["geometry"]})
+    assert column["bbox"] == [0.0, 0.0, 71.5, 12.25]
+
+
+def test_second_document_in_a_collection_file_fails(spark, scratch):
+    collection = json.dumps({"type": "FeatureCollection", "features": mixed_features()})
+    with open(f"{scratch}/two.geojson", "w") as fh:
+        fh.write(collection + "\n" + collection)
+    with pytest.raises(Exception, match="Extra data"):
+        geo.read_geojson(spark, f"{scratch}/two.geojson").count()
+
+
+def test_failed_geoparquet_write_leaves_the_target_as_it_was(spark, data_root, scratch):
+    shapes = decode_geometry(tb.load(spark, f"{data_root}/sf0.001", "state_shapes"))
+    target = f"{scratch}/gp"
+    geo.write_geoparquet(shapes, target)
+    before = sorted(os.listdir(target))
+    broken = shapes.repartition(4).withColumn(
+        "state_code", F.when(F.col("state_code") > 5, F.raise_error(F.lit("stopped"))).otherwise(F.col("state_code"))
+    )
+    with pytest.raises(Exception, match="stopped"):
+        geo.write_geoparquet(broken, target)
+    assert sorted(os.listdir(target)) == before and os.listdir(scratch) == ["gp"]
+    geo.write_geoparquet(shapes, target)
+    assert geo.read_geoparquet(spark, target).count() == shapes.count()
+
+
+def test_empty_geoparquet_table_reads_back(spark, data_root, scratch):
+    shapes = decode_geometry(tb.load(spark, f"{data_root}/sf0.001", "state_shapes"))
+    geo.write_geoparquet(shapes.limit(0), f"{scratch}/none")
+    assert geo.read_geoparquet(spark, f"{scratch}/none").count() == 0
