@@ -3,11 +3,16 @@ job, for repeated lookups without rescanning the survey."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odflow.functions.labels import person_key
+from odflow.functions.labels import is_usable_label, person_key
+from odflow.operators.flows import flow_keys
 from odflow.operators.prepare import orient_moves
+from odflow.query import FlowQuery
 from odflow.schema import REASON
 
 # Demographic groupings the filters allow: none, category, category and caste, caste,
@@ -113,25 +118,62 @@ def cube_slice(cube: DataFrame, direction: str, level: str, grouping_set: int, *
     return out
 
 
-def cube_flows(cube: DataFrame, query) -> DataFrame:
+def picked_labels(query: FlowQuery) -> dict[str, str]:
+    """The labels that a map query filters on, with their values."""
+    picked = {"caste": query.caste, "reason": query.reason}
+    if query.breakdown != "overall":
+        picked[query.breakdown] = query.breakdown_value
+    return {name: value for name, value in picked.items() if value}
+
+
+def holds_query(query: FlowQuery) -> bool:
+    """Whether a cube has the query's combination of filters; religion with a caste is not in it."""
+    return any(set(labels) == set(picked_labels(query)) for _, labels in grouping_sets())
+
+
+def label_combinations(prepared: DataFrame) -> DataFrame:
+    """The distinct labels of the prepared migrants per direction, from which requests are picked."""
+    labels = [F.col(REASON if c == "reason" else c).alias(c) for c in CUBE_LABELS]
+    return prepared.select(F.col("mem_status").alias("direction"), *labels).distinct()
+
+
+def answer_requests(cube: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Totals of every request that the labels allow: per direction, level and picked labels, the sum
+    of the flow counts and the number of flows, both 0 without flows. Labels not picked are null, and
+    null, '' and 'nan' can't be picked."""
+
+    def request(grouping: int, labels: tuple[str, ...]) -> Column:
+        values = [(F.col(c) if c in labels else F.lit(None).cast("string")).alias(c) for c in CUBE_LABELS]
+        usable = reduce(and_, map(is_usable_label, labels), F.lit(True))
+        return F.when(usable, F.struct(F.lit(grouping).alias("grouping_set"), *values))
+
+    picked = F.explode(F.array(*[request(*g) for g in grouping_sets()])).alias("request")
+    requests = (
+        combinations.select("direction", picked)
+        .where("request is not null")
+        .select("direction", "request.*")
+        .distinct()
+        .withColumn("level", F.explode(F.array(F.lit("state"), F.lit("district"))))
+    )
+    keys = ["direction", "level", "grouping_set", *CUBE_LABELS]
+    totals = cube.groupBy(*[F.col(k).alias(f"of_{k}") for k in keys]).agg(
+        F.sum("count").alias("total_migrants"), F.count(F.lit(1)).alias("num_flows")
+    )
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys])
+    return (
+        requests.join(totals, same, "left")
+        .na.fill(0, ["total_migrants", "num_flows"])
+        .select("direction", "level", *CUBE_LABELS, "total_migrants", "num_flows")
+    )
+
+
+def cube_flows(cube: DataFrame, query: FlowQuery) -> DataFrame:
     """The flows of a map query read from a written cube: the grouping set of the query's active
     filters, with their values fixed, as (place keys..., count) of the query's level.
 
-    Raises ``ValueError`` for a filter combination the cube does not hold (religion together
-    with a caste); such a query is counted from the survey instead.
+    Raises ``ValueError`` for a filter combination the cube does not hold; see ``holds_query``.
     """
-    from odflow.operators.flows import flow_keys
-
-    labels, values = [], {}
-    if query.breakdown != "overall" and query.breakdown_value:
-        labels.append(query.breakdown)
-        values[query.breakdown] = query.breakdown_value
-    if query.caste:
-        labels.append("caste")
-        values["caste"] = query.caste
-    if query.reason:
-        labels.append("reason")
-        values["reason"] = query.reason
-    grouping = grouping_set_of(tuple(labels))
+    values = picked_labels(query)
+    grouping = grouping_set_of(tuple(values))
     rows = cube_slice(cube, query.direction, query.level, grouping, **values)
     return rows.select(*flow_keys(query.level), "count")

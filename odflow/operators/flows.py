@@ -114,15 +114,18 @@ def district_flows(prepared: DataFrame, direction: str = "Emigrated") -> DataFra
     return count_flows(moves, "district")
 
 
-def approx_state_flows(survey: DataFrame, direction: str = "Emigrated", rsd: float = 0.01) -> DataFrame:
-    """State flows with HyperLogLog++ estimates of the distinct-person count.
+def approx_state_flows(survey: DataFrame, direction: str = "Emigrated", log_buckets: int = 14) -> DataFrame:
+    """State flows with HyperLogLog estimates of the distinct-person count.
 
-    The set of pairs is exact; only the count is estimated (relative standard deviation
-    ``rsd``), which needs one shuffle of fixed-size sketches instead of the person keys.
+    The set of pairs is exact; only the count is estimated, which needs one shuffle of sketches
+    instead of the person keys. With 2 to the power of ``log_buckets`` buckets a sketch has a
+    relative standard error of about 0.8 percent at 14, and small flows are close to exact.
     """
     moves = level_moves(survey_state_moves(survey, direction), "state")
+    person = F.xxhash64(f"{PERSON}.hh_id", f"{PERSON}.mem_id", F.col(f"{PERSON}.mem_id").isNull())
+    sketch = F.hll_sketch_agg(person, F.lit(log_buckets))
     return moves.groupBy("origin", "destination").agg(
-        F.approx_count_distinct(PERSON, rsd).cast("double").alias("count_estimate")
+        F.hll_sketch_estimate(sketch).cast("double").alias("count_estimate")
     )
 
 

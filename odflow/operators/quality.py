@@ -77,10 +77,14 @@ def surplus_copies(df: DataFrame) -> DataFrame:
     """One row with the number of rows equal in all columns to another row (copies beyond the
     first), or no row when there are none.
 
-    An exact distinct over whole rows: the grouping combines copies map-side before the
-    shuffle, so even one row repeated a great many times costs one partial count per task.
+    Rows are first counted by a 64-bit hash; only those that share one are compared as whole rows.
+    Both groupings combine copies map-side, so even one row repeated a great many times costs one
+    partial count per task.
     """
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    shared = df.groupBy(row_hash.alias("_hash")).count().where("count > 1").select("_hash")
+    suspects = df.withColumn("_row_hash", row_hash).join(shared, F.col("_row_hash") == F.col("_hash"), "left_semi")
+    groups = suspects.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         groups.where(F.col("_copies") > 1)
         .agg(F.sum(F.col("_copies") - 1).alias("rows"))

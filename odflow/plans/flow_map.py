@@ -87,18 +87,15 @@ def map_query(spark: SparkSession, root: str, query: FlowQuery, cube: DataFrame
     With a written flow ``cube`` the flows are looked up in it (a partition-pruned read)
     instead of being counted from the survey, unless the cube lacks the filter combination.
     """
-    from odflow.operators.cube import cube_flows
+    from odflow.operators.cube import cube_flows, holds_query
     from odflow.operators.geometry import decode_geometry
     from odflow.operators.prepare import prepare_survey
     from odflow.sources.tables import load
 
     points = load(spark, root, f"{query.level}_points")
     boundaries = decode_geometry(load(spark, root, f"{query.level}_shapes"))
-    if cube is not None:
-        try:
-            return flow_map(None, points, boundaries, query, flows=cube_flows(cube, query))
-        except ValueError:
-            pass
+    if cube is not None and holds_query(query):
+        return flow_map(None, points, boundaries, query, flows=cube_flows(cube, query))
     prepared = prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
     return flow_map(prepared, points, boundaries, query)
 

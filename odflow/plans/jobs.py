@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from odflow.functions.labels import month_labels, parse_month
 from odflow.operators.geometry import (
@@ -22,7 +21,7 @@ from odflow.operators.geometry import (
 )
 from odflow.operators.periods import drop_columns, month_label_counts
 from odflow.sources.geo import read_geojson, read_geojson_lines, read_geoparquet, write_geoparquet
-from odflow.sources.storage import dataset_bytes
+from odflow.sources.storage import dataset_bytes, exists
 from odflow.sources.tables import read_csv, read_table, write_table
 
 # Columns the extracts leave out.
@@ -63,17 +62,16 @@ def extract_period(
     else:
         raise ValueError("by must be 'label' or 'date'")
     write_table(drop_columns(survey.where(keep), drop), dst, partition_by=partition_by)
-    counts = month_label_counts(survey)
-    kept_label = F.when(keep, F.col("month_slot"))
-    kept_month = F.when(keep, parse_month(F.col("month_slot"), strict=False))
-    return counts.agg(
-        F.sum("rows").alias("rows_before"),
-        F.coalesce(F.sum(F.when(keep, F.col("rows"))), F.lit(0)).alias("rows_kept"),
-        F.min_by(kept_label, kept_month).alias("first_month"),
-        F.max_by(kept_label, kept_month).alias("last_month"),
-        F.count(kept_label).alias("n_months"),
+    # The source is only counted, which reads no column; the rest comes from the extract's months.
+    month = parse_month(F.col("month_slot"), strict=False)
+    return month_label_counts(spark.read.parquet(dst)).agg(
+        survey.agg(F.count(F.lit(1))).scalar().alias("rows_before"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_kept"),
+        F.min_by("month_slot", month).alias("first_month"),
+        F.max_by("month_slot", month).alias("last_month"),
+        F.count("month_slot").alias("n_months"),
     ).select(
-        F.coalesce(F.col("rows_before"), F.lit(0)).cast("bigint").alias("rows_before"),
+        F.col("rows_before").cast("bigint").alias("rows_before"),
         F.col("rows_kept").cast("bigint").alias("rows_kept"),
         F.coalesce(F.col("rows_before") - F.col("rows_kept"), F.lit(0)).cast("bigint").alias("rows_removed"),
         F.try_divide(F.lit(100.0) * (F.col("rows_before") - F.col("rows_kept")), F.col("rows_before")).alias(
@@ -148,14 +146,6 @@ class DatasetSpec:
     schema: T.StructType | None = None
 
 
-def _exists(spark: SparkSession, uri: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(uri).select("path").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 STATUS_SCHEMA = (
     "dataset string, format string, status string, rows bigint, simplified boolean, "
     "source_bytes bigint, output_bytes bigint"
@@ -173,7 +163,7 @@ def convert_datasets(
     """
     if on_missing not in ("skip", "fail"):
         raise ValueError("on_missing must be 'skip' or 'fail'")
-    present = {spec.name: _exists(spark, spec.uri) for spec in manifest}
+    present = {spec.name: exists(spark, spec.uri) for spec in manifest}
     missing = [n for n, ok in present.items() if not ok]
     if missing and on_missing == "fail":
         raise FileNotFoundError(f"missing inputs: {missing}")

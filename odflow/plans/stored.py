@@ -19,12 +19,14 @@ from odflow.operators import cube as cb
 from odflow.operators import flows as fl
 from odflow.operators import geometry as gm
 from odflow.operators import options as op
+from odflow.operators import panel
 from odflow.operators import periods as pe
 from odflow.operators import places as pl
 from odflow.operators import prepare as pr
 from odflow.operators import quality as qa
 from odflow.plans import flow_map as fm
 from odflow.plans import jobs
+from odflow.plans.flow_store import build_store, open_store
 from odflow.sources import geo
 from odflow.sources import tables as tb
 from odflow.sources.tables import load
@@ -437,13 +439,10 @@ def build_crosswalk(spark: SparkSession, root: str) -> DataFrame:
 # Cube --------------------------------------------------------------------------------------
 
 
-def flow_cube(spark: SparkSession, root: str) -> DataFrame:
-    """Flows for every direction, level and grouping set, written as a Parquet table for
-    lookups (partitioned by direction and level) and read back."""
-    target = f"{session.run_folder(spark, 'flow_cube')}/cube"
-    tb.write_table(cb.flow_cube(_prepared(spark, root)), target, partition_by=("direction", "level"))
-    back = spark.read.parquet(target)
-    return back.select(
+def flow_cube(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Flows for every direction, level and grouping set, counted anew, stored for lookups
+    (partitioned by direction and level) and read back."""
+    return build_store(spark, root, location).cube.select(
         "direction", "level", "grouping_set", "caste_category", "caste", "religion", "reason",
         "origin", "destination", "origin_state", "destination_state", "count",
     )
@@ -573,10 +572,10 @@ def district_flow_map(spark: SparkSession, root: str) -> DataFrame:
     return layers.as_table()
 
 
-def cube_query_flows(spark: SparkSession, root: str) -> DataFrame:
+def cube_query_flows(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """The flows of one full query (immigrants by district, category 'Backward Class', reason
-    'Employment') looked up in the written flow cube instead of recounted from the survey."""
-    cube = flow_cube(spark, root)
+    'Employment') looked up in the stored flow cube instead of recounted from the survey."""
+    cube = open_store(spark, root, location).cube
     grouping = cb.grouping_set_of(("caste_category", "reason"))
     slice_ = cb.cube_slice(
         cube, "Immigrated", "district", grouping, caste_category="Backward Class", reason="Employment"
@@ -605,3 +604,20 @@ def point_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per district boundary: its computed centre, its stored reference point and the distance."""
     centres = gm.boundary_centroids(_district_shapes(spark, root), ["district_code", "district_name", "state_name"])
     return qa.point_drift(centres, load(spark, root, "district_points"))
+
+
+def answer_requests(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Totals for every combination of direction, level and labels that a map user can pick, answered
+    from the stored flows."""
+    store = open_store(spark, root, location)
+    return cb.answer_requests(store.cube, store.labels)
+
+
+def place_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per place and year, the share of the previous year's emigrants seen emigrating again."""
+    return panel.place_retention(_survey(spark, root), load(spark, root, "district_crosswalk"))
+
+
+def migration_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken stretch of the same move of a person, with its length and whether it ended."""
+    return panel.migration_spells(_survey(spark, root))

@@ -6,6 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file or folder at ``uri``."""
+    try:
+        spark.read.format("binaryFile").load(uri).select("path").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def dataset_version(spark: SparkSession, uris: Sequence[str]) -> str:
+    """A short text that changes when files of the datasets are added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(uris))
+    digest = F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))
+    return files.agg(F.lower(F.hex(digest)).alias("version")).first().version
 
 
 def file_sizes(spark: SparkSession, uri: str) -> DataFrame:

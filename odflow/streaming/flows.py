@@ -4,8 +4,9 @@ The stream's state holds one entry per (origin, destination, person) seen so far
 seen again in a later micro-batch is not counted again, and no row is ever discarded for
 lateness: survey rows can be entered months after their survey month, and an exact distinct
 count must still include them. The state is partitioned by its key across the cluster and
-checkpointed with every batch; the flow table is small (one row per observed pair) and is
-rewritten whole on each batch, which makes a replayed batch idempotent.
+checkpointed with every batch. The flow table is small (one row per observed pair of states), so each
+batch writes it whole as a new snapshot of one file, which appears at once; readers take the newest.
+A replayed batch replaces its own snapshot only.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from odflow.operators.flows import PERSON, level_moves, survey_state_moves
 from odflow.schema import SURVEY_SCHEMA
 
 
+SNAPSHOT = "snapshot"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,8 +50,9 @@ def start_state_flows(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from Parquet files at ``source`` into a Parquet flow table at ``target``.
+    """Start the stream from Parquet files at ``source`` into snapshots of the flow table at ``target``.
 
+    ``latest_state_flows`` reads the newest; older ones can be removed at any time.
     ``checkpoint`` holds the offsets and state, so a restart resumes after the last committed
     batch without loss or double counting. With ``available_now`` the query processes what is
     there and stops; otherwise it keeps running.
@@ -68,7 +71,7 @@ def start_state_flows(
     counts = streaming_state_flows(survey_state_moves(rows, direction))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").option("compression", "snappy").parquet(target)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{target}/{SNAPSHOT}={epoch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -79,6 +82,13 @@ def start_state_flows(
     return writer.start()
 
 
+def latest_state_flows(spark: SparkSession, target: str) -> DataFrame:
+    """The newest finished snapshot of the flow table."""
+    snapshots = spark.read.parquet(target)
+    newest = snapshots.agg(F.max(SNAPSHOT)).scalar()
+    return snapshots.where(F.col(SNAPSHOT) == newest).drop(SNAPSHOT)
+
+
 def run_state_flows(
     spark: SparkSession, source: str, target: str, checkpoint: str, direction: str = "Emigrated",
     max_files_per_trigger: int | None = None,
@@ -88,4 +98,4 @@ def run_state_flows(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(target)
+    return latest_state_flows(spark, target)

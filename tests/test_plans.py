@@ -66,3 +66,22 @@ def test_cube_lookups_prune_by_direction_and_level(spark, data_root, scratch):
     write_table(flow_cube(prepared), f"{scratch}/cube", partition_by=("direction", "level"))
     text = plan_text(cube_slice(spark.read.parquet(f"{scratch}/cube"), "Immigrated", "district", 1))
     assert "PartitionFilters: [isnotnull(direction" in text and "(level" in text
+
+
+def test_second_lookup_reads_only_stored_flows(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    first = stored.cube_query_flows(spark, root, f"{scratch}/flows")
+    second = stored.cube_query_flows(spark, root, f"{scratch}/flows")
+    assert sorted(first.inputFiles()) == sorted(second.inputFiles())
+    answers = stored.answer_requests(spark, root, f"{scratch}/flows")
+    assert not [f for f in second.inputFiles() + answers.inputFiles() if "migration_records" in f]
+
+
+def test_map_queries_scan_the_survey_once(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    for name in ("flow_map_edges", "district_flow_edges"):
+        df = getattr(stored, name)(spark, root)
+        df.collect()
+        executed = df._jdf.queryExecution().executedPlan().toString()
+        final = executed.split("== Initial Plan ==")[0]
+        assert final.count("migration_records") <= 1, name
