@@ -23,7 +23,8 @@ from odflow.session import ship_package
 HASHES = 48
 #: The filter of item keys has this many places, whatever the number of items: half a megabyte.
 FILTER_BITS = 22
-SMALLEST_CLASS = 3
+#: Items of one or two shingles have blocks of four, so that MinHash finds them as surely as longer ones.
+SMALLEST_CLASS = 1
 ODD = mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
 PUNCTUATION = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 TO_SPACE = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
