@@ -18,31 +18,58 @@ from odflow.llm.queries import tokenizer_file
 from odflow.llm.storage import read_documents, written
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Whole rows as ``document``, beside their text and a ``key`` of id and text.
+
+    The key tells apart rows that share an id, and rows without one, when a decision is joined back;
+    extra columns stay inside ``document``, whatever their names.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("version"))
+    return docs.select(F.struct("*").alias("document"), key.alias("key"), "text")
+
+
 def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language is recognised; texts without letters or null texts go."""
-    found = identify_language(docs, train_profiles(docs))
+    """Keep the documents whose language is recognised; texts without letters or null texts go.
+
+    If no row has a language to learn from, none is recognised and none stays.
+    """
+    rows = with_keys(docs)
+    found = identify_language(rows, train_profiles(docs), id_col="key")
     recognised = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0))
-    return docs.join(recognised, "doc_id", "left_semi")
+    return rows.join(recognised, "key", "left_semi").select("document.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete passages that earlier documents have; documents of which no word is left go."""
-    left = remove_repeated_lines(docs).where((F.col("deleted_lines") == 0) | F.col("text").rlike(r"\S"))
-    texts = left.select("doc_id", F.col("text").alias("left_text")).dropDuplicates(["doc_id"])
-    return docs.join(texts, "doc_id").withColumns(
-        {"text": F.col("left_text"), "n_chars": F.char_length("left_text").cast(docs.schema["n_chars"].dataType)}
-    ).select(docs.columns)
+    """Delete passages that earlier documents have; documents of which no word is left go.
+
+    Documents that lose nothing stay as they are, but a null text becomes an empty one. Repeated rows
+    count as one document and keep the same text.
+    """
+    rows = with_keys(docs)
+    left = remove_repeated_lines(rows, id_col="key").where((F.col("deleted_lines") == 0) | F.col("text").rlike(r"\S"))
+    texts = left.select("key", F.col("text").alias("left_text")).dropDuplicates(["key"])
+    length = F.char_length("left_text").cast(docs.schema["n_chars"].dataType)
+    changed = F.col("document").withField("text", F.col("left_text")).withField("n_chars", length)
+    return rows.join(texts, "key").select(changed.alias("document")).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept"), "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates, and one of rows that repeat id and text.
+
+    A document without an id stays. Different texts that share an id stay or go together: they stay
+    if one of them does.
+    """
+    stays = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("stays"))
+    rows = with_keys(docs).select("document", "key.*")
+    kept = rows.join(stays, "doc_id", "left").where(F.coalesce("stays", F.lit(True)))
+    return kept.dropDuplicates(["doc_id", "version"]).select("document.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item; null and empty texts hold none."""
+    rows = with_keys(docs)
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.join(find_contamination(docs, items), "doc_id", "left_anti")
+    return rows.join(find_contamination(rows, items, id_col="key"), "key", "left_anti").select("document.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

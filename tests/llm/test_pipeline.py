@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from odflow.llm.storage import written
 
 
 def test_stages_keep_clean_documents(spark, scratch):
@@ -35,3 +36,42 @@ def test_stages_keep_clean_documents(spark, scratch):
     assert set(kept[2]) == everything - {1, 2, 7, 12}
     assert set(kept[3]) == everything - {1, 2, 7, 12, 6}
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(kept[3])
+
+
+def test_stages_with_odd_rows(spark, scratch):
+    """Null and shared ids, repeated rows and columns with clashing names, all made up."""
+    texts = [" ".join(f"own{i}x{k} the" for k in range(40)) for i in range(6)]
+    item = " ".join(f"item{i}" for i in range(5))
+    rows = [
+        (1, texts[0]),
+        (1, texts[0]),
+        (2, texts[1]),
+        (2, texts[2]),
+        (None, texts[3]),
+        (None, f"{texts[4]} {item}"),
+        (None, None),
+        (3, ""),
+        (4, f"{texts[5]} {item}"),
+    ]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, key string, document string"
+    full = [(i, t, "en", None, None, "k", "d") for i, t in rows]
+    spark.createDataFrame([(1, item), (None, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    docs, kept = spark.createDataFrame(full, schema).repartition(3), []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = written(stage(spark, docs, scratch), "stage")
+        found = docs.collect()
+        assert {(r.key, r.document) for r in found} == {("k", "d")}
+        kept.append(sorted(((r.doc_id, r.text) for r in found), key=str))
+    with_text = sorted((r for r in rows if r[1]), key=str)
+    assert kept[0] == kept[1] == with_text
+    assert kept[2] == sorted(set(with_text), key=str)
+    assert kept[3] == sorted({r for r in with_text if item not in r[1]}, key=str)
+
+
+def test_stages_with_an_empty_table(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    for table in ("documents", "benchmark"):
+        columns = schema if table == "documents" else "item_id long, text string"
+        spark.createDataFrame([], columns).write.parquet(f"{scratch}/{table}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
