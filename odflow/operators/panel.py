@@ -1,14 +1,16 @@
-"""People followed through the panel: who emigrates again, and how long moves last."""
+"""People followed through the panel: who emigrates, who does so again, and how long moves last."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.functions.labels import is_well_formed_month, parse_month, person_id, person_key
+from odflow.functions.labels import is_usable_label, is_well_formed_month, parse_month, person_id, person_key
 from odflow.operators.prepare import harmonize_districts
 from odflow.schema import AWAY_STATE, DIRECTIONS, EMIGRATED, HOME_STATE
 
+RATED_LABELS = ("caste_category", "caste", "religion")
+
 
 def place_retention(survey: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per home place and year: the emigrants of the year before, how many of them emigrate again from
@@ -82,3 +84,35 @@ def migration_spells(survey: DataFrame) -> DataFrame:
         )
         .select(person_id().alias("person"), "move.*", "first_month", "last_month", "visits", "ended")
     )
+
+
+def emigration_rates(survey: DataFrame) -> DataFrame:
+    """Per home state and group of people: how many there are, how many of them emigrate, their share,
+    and that share relative to the whole state's.
+
+    Groups are the state as a whole (breakdown 'overall') and every usable caste category, caste and
+    religion. A person whose label changes counts in each group. Rows are dealt out by person once,
+    so both the repeats of the panel and the expansion into groups stay within a task; only the
+    groups' counts move again.
+    """
+    people = survey.select(
+        "state", person_key().alias("person"), *RATED_LABELS, (F.col("mem_status") == EMIGRATED).alias("emigrated")
+    ).repartition("person")
+    labelled = people.groupBy("state", "person", *RATED_LABELS).agg(F.bool_or("emigrated").alias("emigrated"))
+
+    def group(breakdown: str, value: Column) -> Column:
+        return F.struct(F.lit(breakdown).alias("breakdown"), value.alias("value"))
+
+    groups = F.array(group("overall", F.lit(None).cast("string")), *(group(c, F.col(c)) for c in RATED_LABELS))
+    counts = (
+        labelled.select("state", "person", "emigrated", F.explode(groups).alias("group"))
+        .select("state", "person", "emigrated", "group.*")
+        .where((F.col("breakdown") == "overall") | is_usable_label("value"))
+        .groupBy("state", "breakdown", "value", "person")
+        .agg(F.bool_or("emigrated").alias("emigrated"))
+        .groupBy("state", "breakdown", "value")
+        .agg(F.count(F.lit(1)).alias("people"), F.count_if("emigrated").alias("emigrants"))
+        .withColumn("rate", F.col("emigrants") / F.col("people"))
+    )
+    whole_state = F.max(F.when(F.col("breakdown") == "overall", F.col("rate"))).over(Window.partitionBy("state"))
+    return counts.withColumn("relative", F.when(whole_state > 0, F.col("rate") / whole_state))

@@ -621,3 +621,8 @@ def place_retention(spark: SparkSession, root: str) -> DataFrame:
 def migration_spells(spark: SparkSession, root: str) -> DataFrame:
     """Every unbroken stretch of the same move of a person, with its length and whether it ended."""
     return panel.migration_spells(_survey(spark, root))
+
+
+def emigration_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per state, the share of people who emigrate, by caste category, caste and religion."""
+    return panel.emigration_rates(_survey(spark, root))

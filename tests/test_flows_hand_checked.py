@@ -304,3 +304,66 @@ def test_command_line_lists_queries(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.splitlines()
     assert any(line.startswith("state_flows: ") for line in listed) and len(listed) >= 70
+
+
+def test_net_state_flows(hand):
+    got = {tuple(r) for r in fl.net_flows(fl.state_flows(hand, "Emigrated")).collect()}
+    assert got == {("A", 3, 6, -3), ("B", 2, 1, 1), ("C", 1, 0, 1), ("Z", 1, 0, 1)}
+
+
+def test_net_district_flows(prepared):
+    got = {tuple(r) for r in fl.net_flows(fl.district_flows(prepared, "Emigrated"), "district").collect()}
+    assert got == {
+        ("A1", "A", 1, 3, -2),
+        ("A2", "A", 2, 2, 0),
+        ("B1", "B", 1, 1, 0),
+        ("C1", "C", 1, 0, 1),
+        ("Z1", "Z", 1, 0, 1),
+    }
+
+
+def test_yearly_flows_and_their_trend(hand):
+    trend = fl.flow_trend(fl.yearly_flows(hand))
+    columns = ("origin", "destination", "year", "count", "previous_year", "previous_count", "change")
+    assert {tuple(r) for r in trend.select(*columns).collect()} == {
+        ("A", "A", 2021, 1, None, None, None),
+        ("A", "A", 2024, 2, 2021, 1, 1),
+        ("A", "B", 2022, 1, None, None, None),
+        ("A", "B", 2024, 1, 2022, 1, 0),
+        ("A", "C", 2023, 1, None, None, None),
+        ("B", "Z", 2025, 1, None, None, None),
+    }
+
+
+def test_top_flows_leave_out_moves_within_a_state(hand):
+    top = fl.top_flows(fl.state_flows(hand, "Emigrated"), 2).select("rank", "origin", "destination", "count")
+    assert {tuple(r) for r in top.collect()} == {(1, "A", "B", 2), (2, "A", "C", 1)}
+
+
+def test_flow_paths_cut_lines_into_equal_pieces(spark, hand):
+    located = pl.locate_flows(fl.state_flows(hand, "Emigrated"), state_points(spark))
+    paths = pl.flow_paths(pl.drawable_flows(located), segments=2)
+    assert {(r.destination, r.seq, r.lat, r.lon) for r in paths.collect()} == {
+        ("B", 0, 10.0, 70.0),
+        ("B", 1, 15.0, 75.0),
+        ("B", 2, 20.0, 80.0),
+        ("C", 0, 10.0, 70.0),
+        ("C", 1, 10.0, 65.0),
+        ("C", 2, 10.0, 60.0),
+    }
+
+
+def test_district_label_names_partners_with_their_state(spark, prepared):
+    points = spark.createDataFrame([("A2", "A", 1.0, 2.0)], "district_name string, state_name string, lat double, lon double")
+    profiles = pl.place_profiles(fl.district_flows(prepared, "Emigrated"), points, "district")
+    row = pl.with_place_label(profiles, "district").collect()[0]
+    assert row.place == "A2 (A)"
+    assert row.label == (
+        "<b>A2</b> (A)<br><br><b>Inflows:</b> 2 migrants<br>From A1 (A): 1<br>From A2 (A): 1<br>"
+        "<br><b>Outflows:</b> 2 migrants<br>To A1 (A): 1<br>To A2 (A): 1"
+    )
+
+
+def test_immigrants_of_one_group_and_reason_by_district(prepared):
+    query = FlowQuery("Immigrated", "district", "caste_category", "K3", None, "Work")
+    assert as_dict(fl.count_flows(pr.select_moves(prepared, query), "district")) == {("A1", "A", "B1", "B"): 1}

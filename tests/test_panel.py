@@ -1,11 +1,10 @@
-"""Retention and spells of a few made-up people, with results worked out by hand."""
+"""Retention, spells and emigration rates of a few made-up people, with results worked out by hand."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from odflow.operators.panel import migration_spells, place_retention
-
+from odflow.operators.panel import emigration_rates, migration_spells, place_retention
 from odflow.schema import CROSSWALK_SCHEMA, SURVEY_SCHEMA
 
 AWAY = dict(mem_status="Emigrated", state="Avar", district="Dun", state_code=1, emigrated_immigrated_state="Belm")
@@ -59,3 +58,25 @@ def test_spells_end_at_a_visit_without_the_move(spark):
         ("1_1", "Emigrated", "Avar", "Belm", date(2023, 5, 1), date(2023, 5, 1), 1, False),
         ("1_1", "Immigrated", "Belm", "Avar", date(2023, 5, 1), date(2023, 5, 1), 1, False),
     }
+
+
+def test_rates_compare_groups_with_their_state(spark):
+    survey = survey_rows(
+        spark,
+        [
+            AWAY | dict(hh_id=1, mem_id=1, religion="R", caste="nan"),
+            AWAY | dict(hh_id=1, mem_id=1, religion="R", caste="nan"),
+            HOME | dict(hh_id=1, mem_id=1, religion="S", caste=""),
+            HOME | dict(hh_id=2, mem_id=1, religion="R"),
+            HOME | dict(hh_id=2, mem_id=None, mem_status=None),
+            HOME | dict(hh_id=3, mem_id=1, religion="R"),
+            HOME | dict(hh_id=4, mem_id=1, state="Calm", caste_category="K"),
+        ],
+    )
+    assert as_set(emigration_rates(survey)) == {
+        ("Avar", "overall", None, 4, 1, 0.25, 1.0),
+        ("Avar", "religion", "R", 3, 1, 1 / 3, (1 / 3) / 0.25),
+        ("Avar", "religion", "S", 1, 0, 0.0, 0.0),
+        ("Calm", "overall", None, 1, 0, 0.0, None),
+        ("Calm", "caste_category", "K", 1, 0, 0.0, None),
+    }
