@@ -66,14 +66,19 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """The runs of lines that an earlier place has already: document, first and last line."""
     runs = written(runs_around_lines(hashed_lines(docs), min_words), "line-runs")
     place = F.struct(*DOC, F.col("mark.line"))
-    shared = (
+    # Both lookup tables are written first: Spark splits the hot keys of a join only if neither side is
+    # still being aggregated in the same stage, and a passage may stand in a third of all documents.
+    shared = written(
         runs.groupBy(F.col("mark.h").alias("fingerprint"))
         .agg(F.min(place).alias("least"), F.max(place).alias("most"))
         .where("least != most")
-        .select("fingerprint")
+        .select("fingerprint"),
+        "shared-fingerprints",
     )
     matched = runs.join(shared, F.col("mark.h") == F.col("fingerprint"), "left_semi")
-    first = matched.groupBy("h", "g").agg(F.min(F.struct(*DOC, "first", "last")).alias("origin"))
+    first = written(
+        matched.groupBy("h", "g").agg(F.min(F.struct(*DOC, "first", "last")).alias("origin")), "first-runs"
+    )
     same_document = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("version") == F.col("origin.version"))
     # A run that overlaps its own first occurrence, as in a line said many times, is part of it.
     return (
