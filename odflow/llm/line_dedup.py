@@ -66,7 +66,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """The runs of lines that an earlier place has already: document, first and last line."""
     runs = written(runs_around_lines(hashed_lines(docs), min_words), "line-runs")
     place = F.struct(*DOC, F.col("mark.line"))
-    # Both lookup tables are written first: Spark splits the hot keys of a join only if neither side is
+    # The lookup tables are written first: Spark splits the hot keys of a join only if neither side is
     # still being aggregated in the same stage, and a passage may stand in a third of all documents.
     shared = written(
         runs.groupBy(F.col("mark.h").alias("fingerprint"))
@@ -75,7 +75,10 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
         .select("fingerprint"),
         "shared-fingerprints",
     )
-    matched = runs.join(shared, F.col("mark.h") == F.col("fingerprint"), "left_semi")
+    matched = written(
+        runs.join(shared, F.col("mark.h") == F.col("fingerprint"), "left_semi").select(*DOC, "first", "last", "h", "g"),
+        "matched-runs",
+    )
     first = written(
         matched.groupBy("h", "g").agg(F.min(F.struct(*DOC, "first", "last")).alias("origin")), "first-runs"
     )
