@@ -46,7 +46,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     count as one document and keep the same text.
     """
     rows = with_keys(docs)
-    left = remove_repeated_lines(rows, id_col="key").where((F.col("deleted_lines") == 0) | F.col("text").rlike(r"\S"))
+    left = remove_repeated_lines(rows, id_col="key").where((F.col("deleted_words") == 0) | F.col("text").rlike(r"\S"))
     texts = left.select("key", F.col("text").alias("left_text")).dropDuplicates(["key"])
     length = F.char_length("left_text").cast(docs.schema["n_chars"].dataType)
     changed = F.col("document").withField("text", F.col("left_text")).withField("n_chars", length)

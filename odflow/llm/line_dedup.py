@@ -1,10 +1,11 @@
-"""Removal of passages that earlier documents have already, by winnowing over line hashes.
-
-A passage is a run of whole lines with ``min_words`` words or more. From every line, the shortest
-such run is taken forwards and backwards, and the least line hash in it is its fingerprint. Two equal
-runs have the same fingerprint, so a passage that occurs twice always shares one. Only places whose
-fingerprint occurs elsewhere are looked at further: there the match is extended both ways to full
-runs, the run's content is compared, and all but its first occurrence are deleted.
+"""Removal of passages that earlier documents have already, by winnowing over word hashes.
+
+A passage is a run of ``min_words`` words or more, wherever it starts and ends within its lines. Each
+window of ``min_words`` words is marked by the least hash of the half-length word runs in it, so equal
+windows have equal marks. Neighbouring windows with the same mark form one stretch, and only stretches
+whose mark occurs elsewhere are looked at further: those equal to an earlier stretch are deleted whole,
+and the rest, at the edges of repeated passages, are compared window by window. This finds every
+repeated window, while most of the text never becomes more than one row per stretch.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from odflow.llm.storage import written
 
 DOC = ["id", "version"]
+#: The characters that the regular expression \s matches.
+SPACES = " \t\n\x0b\f\r"
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -23,79 +26,125 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("version", F.xxhash64("text"))
 
 
-def hashed_lines(docs: DataFrame) -> DataFrame:
-    """One row per line that has words: its number, two hashes and the words up to its end."""
-    lines = docs.select(*DOC, F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
-    counted = lines.select(
-        *DOC,
-        "line",
-        F.xxhash64(F.trim("content")).alias("h"),
-        F.xxhash64(F.lit(1), F.trim("content")).alias("g"),
-        F.regexp_count("content", F.lit(r"\S+")).cast("long").alias("words"),
-    ).where("words > 0")
-    # A row that repeats both id and text is the same document; its lines count once.
-    once = counted.repartition("id").dropDuplicates([*DOC, "line"])
-    order = Window.partitionBy(*DOC).orderBy("line")
-    return once.withColumn("to_word", F.sum("words").over(order)).withColumn("from_word", F.col("to_word") - F.col("words"))
-
-
-def runs_around_lines(lines: DataFrame, min_words: int) -> DataFrame:
-    """The shortest runs of ``min_words`` words that start or end at each line."""
-    ahead = Window.partitionBy(*DOC).orderBy("from_word").rangeBetween(0, min_words - 1)
-    back = Window.partitionBy(*DOC).orderBy("to_word").rangeBetween(1 - min_words, 0)
-
-    def run(frame) -> Column:
+def split_words() -> Column:
+    return F.split(F.btrim("text", F.lit(SPACES)), r"\s+", -1)
+
+
+def each_slice(array: str, length: int, value) -> Column:
+    """``value`` of every slice of ``length`` elements; null if the array is shorter."""
+    last = F.size(array) - length
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: value(F.slice(array, i + 1, length))))
+
+
+def marked_stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """One row per stretch of windows with the same mark: first window, number of windows and content hash."""
+    part = (min_words + 1) // 2
+    marks = (
+        texts.where(F.col("text").rlike(r"\S"))
+        .select(*DOC, split_words().alias("words"))
+        .select(*DOC, "words", each_slice("words", part, F.xxhash64).alias("parts"))
+        .select(*DOC, "words", each_slice("parts", min_words - part + 1, F.array_min).alias("marks"))
+    )
+    numbers = F.when(F.size("marks") > 0, F.sequence(F.lit(0), F.size("marks") - 1))
+    starts = F.filter(numbers, lambda i: (i == 0) | (F.get("marks", i) != F.get("marks", i - 1)))
+
+    def stretch(start: Column, i: Column) -> Column:
+        windows = F.coalesce(F.get("starts", i + 1), F.size("marks")) - start
+        content = F.xxhash64(F.slice("words", start + 1, windows + (min_words - 1)))
         return F.struct(
-            F.min("line").over(frame).alias("first"),
-            F.max("line").over(frame).alias("last"),
-            F.sum("words").over(frame).alias("words"),
-            F.min(F.struct("h", "line")).over(frame).alias("mark"),
-            F.xxhash64(F.collect_list("h").over(frame)).alias("h"),
-            F.xxhash64(F.collect_list("g").over(frame)).alias("g"),
+            start.alias("start"), windows.alias("windows"), F.get("marks", start).alias("mark"), content.alias("content")
         )
 
-    both = lines.select(*DOC, run(ahead).alias("ahead"), run(back).alias("back"))
     return (
-        both.select(*DOC, F.explode(F.array("ahead", "back")).alias("run"))
-        .select(*DOC, "run.first", "run.last", "run.words", "run.mark", "run.h", "run.g")
-        .where(F.col("words") >= min_words)
+        marks.select(*DOC, "words", "marks", starts.alias("starts"))
+        .select(*DOC, F.explode(F.transform("starts", stretch)).alias("stretch"))
+        .select(*DOC, "stretch.*")
     )
 
 
-def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """The runs of lines that an earlier place has already: document, first and last line."""
-    runs = written(runs_around_lines(hashed_lines(docs), min_words), "line-runs")
-    place = F.struct(*DOC, F.col("mark.line"))
+def is_repeat(min_words: int) -> Column:
+    """Whether ``origin`` is in another document, or ends before the window at ``start``.
+
+    A window that overlaps its own first occurrence, as in a line said many times, is part of it.
+    """
+    same_document = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("version") == F.col("origin.version"))
+    return ~same_document | (F.col("start") >= F.col("origin.start") + min_words)
+
+
+def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """The runs of words that an earlier place has already: document, first and last word."""
+    stretches = written(marked_stretches(texts, min_words), "marked-stretches")
+    place = F.struct(*DOC, "start")
     # The lookup tables are written first: Spark splits the hot keys of a join only if neither side is
     # still being aggregated in the same stage, and a passage may stand in a third of all documents.
     shared = written(
-        runs.groupBy(F.col("mark.h").alias("fingerprint"))
-        .agg(F.min(place).alias("least"), F.max(place).alias("most"))
-        .where("least != most")
-        .select("fingerprint"),
-        "shared-fingerprints",
+        stretches.groupBy("mark")
+        .agg(
+            F.min(place).alias("least"),
+            F.max(place).alias("most"),
+            (F.min("content") != F.max("content")).alias("varied"),
+            F.max("windows").alias("longest"),
+        )
+        .where((F.col("least") != F.col("most")) | (F.col("longest") > min_words))
+        .select("mark", "varied"),
+        "shared-marks",
     )
-    matched = written(
-        runs.join(shared, F.col("mark.h") == F.col("fingerprint"), "left_semi").select(*DOC, "first", "last", "h", "g"),
-        "matched-runs",
+    matched = written(stretches.join(shared, "mark"), "matched-stretches")
+    first = written(matched.groupBy("mark", "content").agg(F.min(place).alias("origin")), "first-stretches")
+    compared = written(
+        matched.join(first, ["mark", "content"]).select(
+            *DOC, "start", "windows", "mark", "varied", is_repeat(min_words).alias("repeat")
+        ),
+        "compared-stretches",
     )
-    first = written(
-        matched.groupBy("h", "g").agg(F.min(F.struct(*DOC, "first", "last")).alias("origin")), "first-runs"
+    whole = compared.where("repeat").select(
+        *DOC, F.col("start").alias("first"), (F.col("start") + F.col("windows") + (min_words - 2)).alias("last")
     )
-    same_document = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("version") == F.col("origin.version"))
-    # A run that overlaps its own first occurrence, as in a line said many times, is part of it.
+    # A stretch with more windows than a window has words can repeat itself.
+    edges = compared.where(~F.col("repeat") & (F.col("varied") | (F.col("windows") > min_words)))
+    windows = written(edge_windows(texts, edges, min_words), "edge-windows")
+    origins = written(
+        windows.groupBy("mark", "content")
+        .agg(F.min(place).alias("origin"), F.max(place).alias("most"))
+        .where("origin != most")
+        .drop("most"),
+        "first-windows",
+    )
+    single = (
+        windows.join(origins, ["mark", "content"])
+        .where(is_repeat(min_words))
+        .select(*DOC, F.col("start").alias("first"), (F.col("start") + (min_words - 1)).alias("last"))
+    )
+    return whole.unionByName(single)
+
+
+def edge_windows(texts: DataFrame, edges: DataFrame, min_words: int) -> DataFrame:
+    """Every window of the given stretches, with its own content hash."""
+    of_document = edges.groupBy(F.col("id").alias("of"), F.col("version").alias("of_version")).agg(
+        F.collect_set(F.struct("start", "windows", "mark")).alias("edges")
+    )
+
+    def windows(edge: Column) -> Column:
+        return F.transform(
+            F.sequence(edge["start"], edge["start"] + edge["windows"] - 1),
+            lambda s: F.struct(
+                s.alias("start"), edge["mark"].alias("mark"), F.xxhash64(F.slice("words", s + 1, min_words)).alias("content")
+            ),
+        )
+
     return (
-        matched.join(first, ["h", "g"])
-        .where(~same_document | (F.col("first") > F.col("origin.last")))
-        .select(*DOC, "first", "last")
+        texts.join(of_document, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")))
+        .select(*DOC, split_words().alias("words"), "edges")
+        .select(*DOC, F.explode(F.flatten(F.transform("edges", windows))).alias("window"))
+        .select(*DOC, "window.*")
     )
 
 
 def merged_runs(runs: DataFrame) -> DataFrame:
-    """Per document, its deleted stretches of lines, joined where they overlap, in order."""
+    """Per document, its deleted runs of words, joined where they touch or overlap, in order."""
     order = Window.partitionBy(*DOC).orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("first") > F.col("reached"), F.lit(True)).cast("int")
+    opens = F.coalesce(F.col("first") > F.col("reached") + 1, F.lit(True)).cast("int")
     return (
         runs.repartition("id")
         .withColumn("reached", reached)
@@ -107,13 +156,25 @@ def merged_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def kept_text() -> Column:
-    """The text without its deleted stretches: the slices of lines between them."""
-    lines = F.split("text", "\n", -1)
-    starts = F.concat(F.array(F.lit(0)), F.transform("deleted", lambda d: d["last"] + 1))
-    ends = F.concat(F.transform("deleted", lambda d: d["first"]), F.array(F.size(lines)))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 1, b - a))
-    return F.when(F.size("deleted") > 0, F.array_join(F.flatten(pieces), "\n")).otherwise(F.col("text"))
+def with_kept_text(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by what is left without the ``deleted`` runs of words.
+
+    A line break on either side of a deleted run stays, unless nothing is left on that side.
+    """
+    words = F.regexp_extract_all("text", F.lit(r"(?:\A\s+)?\S+\s*"), F.lit(0))
+
+    def before(run: Column, i: Column) -> Column:
+        start = F.when(i == 0, 0).otherwise(F.get("deleted", i - 1)["last"] + 1)
+        kept = F.array_join(F.slice("words", start + 1, run["first"] - start), "")
+        bare = F.rtrim(kept, F.lit(SPACES))
+        breaks = F.get("words", run["last"]).contains("\n") & ~F.get("words", run["first"] - 1).contains("\n")
+        return F.when(run["last"] == F.size("words") - 1, bare).when(breaks, F.concat(bare, F.lit("\n"))).otherwise(kept)
+
+    end = F.element_at("deleted", -1)["last"] + 1
+    rest = F.slice("words", end + 1, F.size("words") - end)
+    left = F.concat(F.array_join(F.transform("deleted", before), ""), F.array_join(rest, ""))
+    changed = F.size("deleted") > 0
+    return docs.withColumn("words", F.when(changed, words)).withColumn("text", F.when(changed, left).otherwise(F.col("text")))
 
 
 def remove_repeated_lines(
@@ -121,11 +182,11 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete from every document the passages that a document before it has, or its own text above.
 
-    Documents come in the order of their ids, null ids first. Lines are compared without the spaces
-    around them; lines without words neither make nor break a passage, and may stay. Returns one row per input row:
-    the id, the remaining ``text``, ``deleted`` (stretches of line numbers from 0, both ends
-    included) and ``deleted_lines``. Repeated rows with the same id and text count as one document
-    and keep the same text. A null text counts as empty. Other columns are not read.
+    Documents come in the order of their ids, null ids first. Passages are compared word by word,
+    whatever white space and line breaks stand between the words. Returns one row per input row: the
+    id, the remaining ``text``, ``deleted`` (runs of word numbers from 0, both ends included) and
+    ``deleted_words``. Repeated rows with the same id and text count as one document and keep the
+    same text. A null text counts as empty. Other columns are not read.
     """
     texts = keyed(docs, id_col, text_col)
     deleted = merged_runs(repeated_runs(texts, min_words)).withColumnRenamed("id", "of").withColumnRenamed("version", "of_version")
@@ -133,6 +194,6 @@ def remove_repeated_lines(
         deleted, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left"
     ).withColumn("deleted", F.coalesce("deleted", F.array().cast("array<struct<first:int,last:int>>")))
     count = F.aggregate("deleted", F.lit(0), lambda n, d: n + d["last"] - d["first"] + 1)
-    return joined.select(
-        F.col("id").alias(id_col), kept_text().alias(text_col), "deleted", count.alias("deleted_lines")
+    return with_kept_text(joined).select(
+        F.col("id").alias(id_col), F.col("text").alias(text_col), "deleted", count.alias("deleted_words")
     )

@@ -80,6 +80,30 @@ def test_lines_of_repeated_rows_and_common_lines(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_passages_within_lines_match_brute_force(spark):
+    rng = random.Random(7)
+    texts = ["".join(rng.choice("abc") + rng.choice([" ", " ", "\n"]) for _ in range(rng.randint(1, 60))) for _ in range(60)]
+    texts += ["a " * 70, "b c\n" * 30, " a b c " * 12]
+    first, expected = {}, {}
+    for d, words in enumerate(t.split() for t in texts):
+        deleted = set()
+        for i in range(len(words) - 7):
+            at = first.setdefault(tuple(words[i : i + 8]), (d, i))
+            if at[0] != d or at[1] + 8 <= i:
+                deleted |= set(range(i, i + 8))
+        expected[d] = [w for n, w in enumerate(words) if n not in deleted]
+    found = by_id(remove_repeated_lines(documents(spark, texts), min_words=8))
+    assert {d: r.text.split() for d, r in found.items()} == expected
+    assert all(r.deleted_words == len(texts[d].split()) - len(expected[d]) for d, r in found.items())
+
+
+def test_line_breaks_around_a_passage_within_lines(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    texts = [f"x {passage} y", f"a {passage} b", f"c {passage}\nd", f"e\n{passage} f", f" g\n\n{passage}\n", f"{passage}\nh\n"]
+    found = by_id(remove_repeated_lines(documents(spark, texts)))
+    assert [found[i].text for i in range(6)] == [texts[0], "a b", "c\nd", "e\nf", " g", "h\n"]
+
+
 def test_components_of_long_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(0, 40)]
     star = [(150, i) for i in range(100, 140)]
