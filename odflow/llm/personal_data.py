@@ -66,7 +66,7 @@ class Rewritten:
         return Rewritten("".join([*texts, rest[0]]), np.concatenate([*starts, rest[1]]), np.concatenate([*ends, rest[2]]))
 
 
-#: Each turns one kind of disguise into plain characters.
+#: Each turns one kind of disguise into plain characters. Runs of spaces are tried from their start only.
 TRANSDUCERS = (
     (re.compile(f"[{INVISIBLE}]"), lambda m: ""),
     (re.compile(f"[{''.join(map(re.escape, map(chr, PLAIN)))}]+"), lambda m: m[0].translate(PLAIN)),
@@ -75,8 +75,8 @@ TRANSDUCERS = (
         lambda m: "".join(DIGIT_WORDS[w.lower()] for w in re.findall(ANY_DIGIT, m[0], re.I)),
     ),
     (re.compile(r"\bplus\s+(?=[0-9])", re.I), lambda m: "+"),
-    (re.compile(r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*", re.I), lambda m: "@"),
-    (re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*", re.I), lambda m: "."),
+    (re.compile(r"(?:(?<!\s)\s++)?[\[({<]\s*(?:at|@)\s*[\])}>]\s*", re.I), lambda m: "@"),
+    (re.compile(r"(?:(?<!\s)\s++)?[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*", re.I), lambda m: "."),
     # Bare words only as "name at host dot domain", since "at" is a common word.
     (
         re.compile(rf"(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)*\s+dot\s+(?:{DOMAINS})\b)", re.I),
@@ -84,10 +84,6 @@ TRANSDUCERS = (
     ),
     (re.compile(r"(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.I), lambda m: "."),
 )
-DISGUISED = re.compile(
-    rf"[\[({{<]\s*(?:at|@|dot|\.)\s*[\])}}>]|\sdot\s|\b(?:{ANY_DIGIT})[\s-]+(?:{ANY_DIGIT})\b"
-    f"|[{INVISIBLE}{''.join(map(re.escape, map(chr, PLAIN)))}]",
-)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -121,7 +117,7 @@ def detect_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple
 
     Those that overlap a plain finding are that finding again and are left out.
     """
-    if not DISGUISED.search(text.lower()):
+    if not any(pattern.search(text) for pattern, _ in TRANSDUCERS):
         return []
     places = np.arange(len(text))
     rewritten = Rewritten(text, places, places + 1)

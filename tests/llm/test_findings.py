@@ -9,7 +9,7 @@ import numpy as np
 
 from odflow.llm.contamination import find_contamination
 from odflow.llm.language import identify_language, train_profiles
-from odflow.llm.personal_data import KINDS, detect, find_personal_data, passes_luhn
+from odflow.llm.personal_data import KINDS, detect, detect_disguised, find_personal_data, passes_luhn
 from odflow.llm.queries import document_languages
 from odflow.llm.secrets import find_secrets
 from tests.llm.rows import by_id, documents
@@ -90,6 +90,19 @@ def test_disguised_personal_data_is_found_in_place(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
 
 
+def disguised(text: str) -> list[tuple[str, str]]:
+    return [(kind, text[start:end]) for kind, start, end in detect_disguised(text, detect(text))]
+
+
+def test_one_disguise_alone_is_enough():
+    """All numbers and addresses are made up."""
+    assert disguised("call plus 49 170 1234567") == [("phone", "plus 49 170 1234567")]
+    assert disguised("ask jane@\u041cail.com") == [("email", "jane@\u041cail.com")]
+    assert disguised("ask jane@\u039cail.com") == [("email", "jane@\u039cail.com")]
+    assert disguised("ask jane AT example DOT com") == [("email", "jane AT example DOT com")]
+    assert disguised(" " * 200_000) == []
+
+
 def test_benchmark_items_match_brute_force(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(3000)]
