@@ -115,7 +115,7 @@ def detect(text: str) -> list[tuple[str, int, int]]:
 def detect_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Identifiers that appear once disguises are undone, at their places in ``text``.
 
-    Those that overlap a plain finding are that finding again and are left out.
+    Those that a plain finding of the same kind covers are that finding again and are left out.
     """
     if not any(pattern.search(text) for pattern, _ in TRANSDUCERS):
         return []
@@ -123,13 +123,18 @@ def detect_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple
     rewritten = Rewritten(text, places, places + 1)
     for pattern, replacement in TRANSDUCERS:
         rewritten = rewritten.replace(pattern, replacement)
-    taken = np.zeros(len(text), bool)
-    for _, start, end in plain:
-        taken[start:end] = True
+    # Plain findings of one kind don't overlap, so a span is covered if one holds both its ends.
+    holders = {kind: np.zeros(len(text), np.int64) for kind in {kind for kind, _, _ in plain}}
+    for number, (kind, start, end) in enumerate(plain, 1):
+        holders[kind][start:end] = number
     spans = [
         (kind, int(rewritten.starts[start]), int(rewritten.ends[end - 1])) for kind, start, end in detect(rewritten.text)
     ]
-    return [s for s in spans if not taken[s[1] : s[2]].any()]
+
+    def covered(kind: str, start: int, end: int) -> bool:
+        return kind in holders and holders[kind][start] == holders[kind][end - 1] != 0
+
+    return [s for s in spans if not covered(*s)]
 
 
 def personal_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -103,6 +103,12 @@ def test_one_disguise_alone_is_enough():
     assert disguised(" " * 200_000) == []
 
 
+def test_disguised_address_around_a_plain_one():
+    """All addresses are made up."""
+    assert disguised("john [dot] smith@example.com") == [("email", "john [dot] smith@example.com")]
+    assert disguised("smith@example.com [at] noon") == []
+
+
 def test_benchmark_items_match_brute_force(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(3000)]
