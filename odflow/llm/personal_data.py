@@ -38,7 +38,8 @@ PLAIN = LOOKALIKES | FULL_WIDTH
 #: Zero-width characters and the soft hyphen.
 INVISIBLE = r"\u200b-\u200d\u2060\ufeff\xad"
 DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
-#: Last parts of host names that a spelled-out address is recognised by.
+#: After these words a host name is more likely prose, as in "look at the dot on it", unless it ends in one of DOMAINS.
+DETERMINERS = "the|a|an|this|that|these|those|each|every|any|no|its|my|your|his|her|our|their"
 DOMAINS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at|pl|in"
 ANY_DIGIT = "|".join(DIGIT_WORDS)
 
@@ -79,7 +80,11 @@ TRANSDUCERS = (
     (re.compile(r"(?:(?<!\s)\s++)?[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*", re.I), lambda m: "."),
     # Bare words only as "name at host dot domain", since "at" is a common word.
     (
-        re.compile(rf"(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)*\s+dot\s+(?:{DOMAINS})\b)", re.I),
+        re.compile(
+            rf"(?<=[A-Za-z0-9])\s+at\s+(?=(?:(?!(?:{DETERMINERS})\s)[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)*\s+dot\s+[A-Za-z]{{2,}}"
+            rf"|[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)*\s+dot\s+(?:{DOMAINS}))\b)",
+            re.I,
+        ),
         lambda m: "@",
     ),
     (re.compile(r"(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.I), lambda m: "."),

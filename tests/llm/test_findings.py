@@ -103,6 +103,14 @@ def test_one_disguise_alone_is_enough():
     assert disguised(" " * 200_000) == []
 
 
+def test_spelled_out_addresses_with_any_ending():
+    """All addresses are made up."""
+    for ending in ("ca", "au", "jp", "se", "dk", "be", "pt", "dev", "museum"):
+        address = f"anna at kite dot {ending}"
+        assert disguised(f"{address}, please") == [("email", address)]
+    assert disguised("stare at the dot and wait") == []
+
+
 def test_disguised_address_around_a_plain_one():
     """All addresses are made up."""
     assert disguised("john [dot] smith@example.com") == [("email", "john [dot] smith@example.com")]
