@@ -1,7 +1,7 @@
 """Secret scan that links the parts of credentials.
 
 Strong findings (keyword assignments, access keys, long hexadecimal runs) are always reported. Weak
-ones, such as a random-looking token or a user name, prove nothing alone: they are reported only if
+ones, such as a short password, a random-looking token or a user name, prove nothing alone: they are reported only if
 a part that completes them stands within the same scope, a stretch of text around them.
 """
 
@@ -46,6 +46,12 @@ PARTS = (
         "secret",
         r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{24,}",
     ),
+    # Keyword assignments too short to be strong.
+    Part(
+        "short",
+        "secret",
+        r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{1,11}(?![A-Za-z0-9+/_.=-])""",
+    ),
     Part(
         "endpoint",
         "endpoint",
@@ -131,7 +137,7 @@ def find_secrets(
     completed = (
         F.when(F.col("role") == "identifier", F.col("secret"))
         .when(F.col("role") == "secret", F.col("identifier"))
-        .otherwise(F.col("identifier") & F.col("secret"))
+        .when(F.col("role") == "endpoint", F.col("identifier") & F.col("secret"))
     )
     rank = F.array_position(F.array(*(F.lit(p.kind) for p in PARTS)), F.col("kind"))
     span = F.struct("start", rank.alias("rank"), "end", "kind", "strong")

@@ -47,6 +47,17 @@ def test_weak_parts_need_their_complement(spark):
     assert find_secrets(documents(spark, [])).count() == 0
 
 
+def test_short_passwords_need_an_identifier(spark):
+    """All names and passwords are made up."""
+    texts = ["login: jane_doe, password: hunter22, postgres://db/main", "password: hunter22", "login: jane_doe, password: hunter22hunter22"]
+    found = by_id(find_secrets(documents(spark, texts)))
+    assert [[(s.kind, s.strong) for s in found[i].spans] for i in range(3)] == [
+        [("user", False), ("short", False), ("endpoint", False)],
+        [],
+        [("user", False), ("assign", True)],
+    ]
+
+
 def plain_personal(text: str) -> list[tuple[str, int, int]]:
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
