@@ -77,15 +77,15 @@ def read_csv(
     uri: str,
     schema: T.StructType | None = None,
     null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read headed CSV files, turning any of ``null_tokens`` into null before typing.
 
     Fields are read as text first. With no ``schema``, a column whose non-null fields all parse
     as integers becomes bigint, one whose fields all parse as numbers becomes double, and any
     other column stays string; the inference is one aggregation over the data. With a schema,
-    each column is cast to its declared type. Quoted fields with line breaks need ``multi_line``,
-    which makes each file one task; without it large files are split.
+    each column is cast to its declared type. Quoted fields may hold line breaks, so each file is one
+    task; turn ``multi_line`` off to split large files that are known to have none.
     """
     raw = (
         spark.read.option("header", True)

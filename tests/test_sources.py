@@ -210,3 +210,9 @@ def test_empty_geoparquet_table_reads_back(spark, data_root, scratch):
     shapes = decode_geometry(tb.load(spark, f"{data_root}/sf0.001", "state_shapes"))
     geo.write_geoparquet(shapes.limit(0), f"{scratch}/none")
     assert geo.read_geoparquet(spark, f"{scratch}/none").count() == 0
+
+
+def test_csv_fields_keep_their_line_breaks(spark, scratch):
+    with open(f"{scratch}/places.csv", "w") as file:
+        file.write('name,n\n"two\nlines",1\nplain,2\n')
+    assert sorted(tuple(r) for r in tb.read_csv(spark, f"{scratch}/places.csv").collect()) == [("plain", 2), ("two\nlines", 1)]
