@@ -71,12 +71,13 @@ def train_profiles(
     """The profile of each language in ``labelled``; rows without a text or language teach nothing.
 
     Learns from about ``per_language`` texts of each language, picked by a hash of the text, or from
-    all where there are fewer. The profiles fit in any task: at most ``most_languages`` of them,
+    all where there are fewer; copies of a text count once. The profiles fit in any task: at most ``most_languages`` of them,
     beyond which an error is raised, with ``PROFILE_SIZE`` n-grams each.
     """
     ship_package(labelled.sparkSession)
     usable = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = usable.groupBy("lang").count().limit(most_languages + 1).collect()
+    texts = usable.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = texts.groupBy("lang").count().limit(most_languages + 1).collect()
     if len(sizes) > most_languages:
         raise ValueError(f"more than {most_languages} languages")
     if not sizes:
@@ -85,6 +86,7 @@ def train_profiles(
     position = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     counts = (
         usable.where(position < share[F.col("lang")])
+        .dropDuplicates(["lang", "text"])
         .mapInArrow(count_ngrams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))

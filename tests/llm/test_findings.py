@@ -174,3 +174,9 @@ def test_language_of_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
     assert train_profiles(labelled.limit(0)) == {}
     assert {r.lang_pred for r in identify_language(documents(spark, texts), {}).collect()} == {"und"}
+
+
+def test_languages_of_much_copied_texts_are_learnt(spark):
+    rows = [(text, text[:1]) for text in ("abc", "def", "ghi", "jkl", "mno") for _ in range(50)]
+    profiles = train_profiles(spark.createDataFrame(rows, "text string, lang string"), per_language=5)
+    assert set(profiles) == set("adgjm")
