@@ -30,21 +30,27 @@ def split_words() -> Column:
     return F.split(F.btrim("text", F.lit(SPACES)), r"\s+", -1)
 
 
-def each_slice(array: str, length: int, value) -> Column:
-    """``value`` of every slice of ``length`` elements; null if the array is shorter."""
-    last = F.size(array) - length
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: value(F.slice(array, i + 1, length))))
+def over_slices(df: DataFrame, column: str, length: int, combine) -> DataFrame:
+    """Replace the array by one value for each of its slices of ``length`` elements.
+
+    Each pass joins the values of two slices that touch or overlap, so few passes cover a long slice.
+    """
+    reach = 1
+    while reach < length:
+        step = min(reach, length - reach)
+        left = F.greatest(F.size(column) - step, F.lit(0))
+        df = df.withColumn(column, F.zip_with(F.slice(column, 1, left), F.slice(column, step + 1, left), combine))
+        reach += step
+    return df
 
 
 def marked_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """One row per stretch of windows with the same mark: first window, number of windows and content hash."""
     part = (min_words + 1) // 2
-    marks = (
-        texts.where(F.col("text").rlike(r"\S"))
-        .select(*DOC, split_words().alias("words"))
-        .select(*DOC, "words", each_slice("words", part, F.xxhash64).alias("parts"))
-        .select(*DOC, "words", each_slice("parts", min_words - part + 1, F.array_min).alias("marks"))
-    )
+    words = texts.where(F.col("text").rlike(r"\S")).select(*DOC, split_words().alias("words"))
+    hashed = words.withColumn("marks", F.transform("words", lambda w: F.xxhash64(w)))
+    parts = over_slices(hashed, "marks", part, lambda a, b: F.xxhash64(a, b))
+    marks = over_slices(parts, "marks", min_words - part + 1, lambda a, b: F.least(a, b))
     numbers = F.when(F.size("marks") > 0, F.sequence(F.lit(0), F.size("marks") - 1))
     starts = F.filter(numbers, lambda i: (i == 0) | (F.get("marks", i) != F.get("marks", i - 1)))
 
