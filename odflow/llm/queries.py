@@ -19,9 +19,11 @@ from odflow.llm import (
     near_dedup,
     packing,
     personal_data,
+    phrases,
     secrets,
     token_counts,
     token_files,
+    top_k,
 )
 from odflow.llm.storage import read_documents
 from odflow.session import run_folder
@@ -126,3 +128,21 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(span_list(plain), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth stored vector, the ten others with the largest inner product.
+
+    Components are taken in steps of 1/1024, so that scores are whole numbers. Vectors with a null or
+    non-finite component take no part.
+    """
+    stored = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = stored.where(finite).withColumn("embedding", whole)
+    return top_k.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand strongest phrases of each language."""
+    return phrases.collocations(read_documents(spark, folder))
