@@ -6,7 +6,7 @@ is compared with each profile by how far out of place its n-grams stand.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +21,8 @@ PROFILE_SIZE = 400
 UNDETERMINED = "und"
 SPACE = np.uint64(32)
 CODE_BITS = np.uint64(21)
+#: Characters whose n-grams are counted in one go, and n-grams that wait to be counted together.
+SLICE_CHARACTERS, WAITING_NGRAMS = 300_000, 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -41,20 +43,52 @@ def ngrams(text: str | None) -> np.ndarray:
     return np.concatenate([c[c != SPACE], pairs, (pairs[:-1] << CODE_BITS) | c[2:]])
 
 
-def ranked(codes: np.ndarray, size: int = PROFILE_SIZE) -> np.ndarray:
-    """The most frequent codes, most frequent first, ties by code."""
-    grams, counts = np.unique(codes, return_counts=True)
+def slices(text: str | None) -> Iterator[str]:
+    """The text in parts of bounded length, cut at spaces if it has any there."""
+    text, at = text or "", 0
+    while at < len(text):
+        end = text.find(" ", at + SLICE_CHARACTERS, at + 2 * SLICE_CHARACTERS)
+        end = end if end >= 0 else at + 2 * SLICE_CHARACTERS
+        yield text[at:end]
+        at = end
+
+
+def counted(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some texts, by code, and how often they occur."""
+    grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    waiting: list[np.ndarray] = []
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        new, times = np.unique(np.concatenate(waiting), return_counts=True)
+        if not len(grams):
+            return new, times
+        both, place = np.unique(np.concatenate([grams, new]), return_inverse=True)
+        total = np.zeros(len(both), np.int64)
+        np.add.at(total, place, np.concatenate([counts, times]))
+        return both, total
+
+    for text in texts:
+        for part in slices(text):
+            waiting.append(ngrams(part))
+            if sum(map(len, waiting)) > WAITING_NGRAMS:
+                grams, counts = merged()
+                waiting.clear()
+    return merged() if waiting else (grams, counts)
+
+
+def ranked(grams: np.ndarray, counts: np.ndarray, size: int = PROFILE_SIZE) -> np.ndarray:
+    """The most frequent n-grams, most frequent first, ties by code."""
     return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
 def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task function: labelled texts to n-gram counts per language."""
     for batch in batches:
-        texts: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            texts.setdefault(lang, []).append(ngrams(text))
-        for lang, codes in texts.items():
-            grams, counts = np.unique(np.concatenate(codes), return_counts=True)
+        rows: dict[str, list[int]] = {}
+        for row, lang in enumerate(batch["lang"].to_pylist()):
+            rows.setdefault(lang, []).append(row)
+        for lang, of_lang in rows.items():
+            grams, counts = counted(batch["text"][row].as_py() for row in of_lang)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts, pa.int64())],
                 ["lang", "gram", "n"],
@@ -113,10 +147,9 @@ def predict(profiles: dict[str, np.ndarray]) -> Callable[[Iterator[pa.RecordBatc
     """Task function: documents to their closest language and score."""
 
     def closest(text: str | None) -> tuple[str, float]:
-        codes = ngrams(text)
-        if not len(codes) or not profiles:
+        grams = ranked(*counted([text]))
+        if not len(grams) or not profiles:
             return UNDETERMINED, 0.0
-        grams = ranked(codes)
         distance, lang = min((out_of_place(grams, p, order), lang) for lang, (p, order) in sorted_profiles.items())
         return lang, 1.0 - distance
 

@@ -44,25 +44,43 @@ def over_slices(df: DataFrame, column: str, length: int, combine) -> DataFrame:
     return df
 
 
+def part_length(min_words: int) -> int:
+    """Words in the runs that are hashed once and stand for the words of all windows around them."""
+    return (min_words + 1) // 2
+
+
+def with_parts(texts: DataFrame, min_words: int, *carry: str) -> DataFrame:
+    """Documents with the hashes of all their runs of half a window's words as ``parts``."""
+    hashed = texts.select(*DOC, *carry, F.transform(split_words(), lambda w: F.xxhash64(w)).alias("parts"))
+    return over_slices(hashed, "parts", part_length(min_words), lambda a, b: F.xxhash64(a, b))
+
+
+def content(start: Column, words: Column, min_words: int) -> Column:
+    """A hash of a number of words from ``start``, made from the parts that cover them."""
+    part = part_length(min_words)
+    last = start + words - part
+    covering = F.transform(F.sequence(start, last, F.lit(part)), lambda i: F.get("parts", i))
+    return F.xxhash64(words, covering, F.get("parts", last))
+
+
 def marked_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """One row per stretch of windows with the same mark: first window, number of windows and content hash."""
-    part = (min_words + 1) // 2
-    words = texts.where(F.col("text").rlike(r"\S")).select(*DOC, split_words().alias("words"))
-    hashed = words.withColumn("marks", F.transform("words", lambda w: F.xxhash64(w)))
-    parts = over_slices(hashed, "marks", part, lambda a, b: F.xxhash64(a, b))
-    marks = over_slices(parts, "marks", min_words - part + 1, lambda a, b: F.least(a, b))
+    parts = with_parts(texts.where(F.col("text").rlike(r"\S")), min_words).withColumn("marks", F.col("parts"))
+    marks = over_slices(parts, "marks", min_words - part_length(min_words) + 1, lambda a, b: F.least(a, b))
     numbers = F.when(F.size("marks") > 0, F.sequence(F.lit(0), F.size("marks") - 1))
     starts = F.filter(numbers, lambda i: (i == 0) | (F.get("marks", i) != F.get("marks", i - 1)))
 
     def stretch(start: Column, i: Column) -> Column:
         windows = F.coalesce(F.get("starts", i + 1), F.size("marks")) - start
-        content = F.xxhash64(F.slice("words", start + 1, windows + (min_words - 1)))
         return F.struct(
-            start.alias("start"), windows.alias("windows"), F.get("marks", start).alias("mark"), content.alias("content")
+            start.alias("start"),
+            windows.alias("windows"),
+            F.get("marks", start).alias("mark"),
+            content(start, windows + (min_words - 1), min_words).alias("content"),
         )
 
     return (
-        marks.select(*DOC, "words", "marks", starts.alias("starts"))
+        marks.select(*DOC, "parts", "marks", starts.alias("starts"))
         .select(*DOC, F.explode(F.transform("starts", stretch)).alias("stretch"))
         .select(*DOC, "stretch.*")
     )
@@ -134,13 +152,13 @@ def edge_windows(texts: DataFrame, edges: DataFrame, min_words: int) -> DataFram
         return F.transform(
             F.sequence(edge["start"], edge["start"] + edge["windows"] - 1),
             lambda s: F.struct(
-                s.alias("start"), edge["mark"].alias("mark"), F.xxhash64(F.slice("words", s + 1, min_words)).alias("content")
+                s.alias("start"), edge["mark"].alias("mark"), content(s, F.lit(min_words), min_words).alias("content")
             ),
         )
 
+    joined = texts.join(of_document, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")))
     return (
-        texts.join(of_document, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")))
-        .select(*DOC, split_words().alias("words"), "edges")
+        with_parts(joined, min_words, "edges")
         .select(*DOC, F.explode(F.flatten(F.transform("edges", windows))).alias("window"))
         .select(*DOC, "window.*")
     )

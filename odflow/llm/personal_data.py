@@ -97,6 +97,12 @@ def passes_luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def is_octet(digits: str) -> bool:
+    """Whether a part of an IP address is at most 255, however many zeros it starts with."""
+    bare = digits.lstrip("0")
+    return len(bare) <= 3 and int(bare or 0) <= 255
+
+
 def detect(text: str) -> list[tuple[str, int, int]]:
     """Plain identifiers, by kind and then position; matches that fail a check are not retried."""
     found = []
@@ -105,7 +111,7 @@ def detect(text: str) -> list[tuple[str, int, int]]:
     if not DIGIT.search(text):
         return found
     for m in IP.finditer(text) if "." in text else ():
-        if m[2] and all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
+        if m[2] and all(map(is_octet, m.groups())):
             found.append(("ip", m.start(), m.end()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

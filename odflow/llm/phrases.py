@@ -26,7 +26,7 @@ from odflow.llm.storage import written
 from odflow.session import ship_package
 
 #: Bytes of text looked at in one go, and runs of words counted before they are passed on.
-CHUNK_BYTES, COUNTED_RUNS = 2_000_000, 2_000_000
+CHUNK_BYTES, COUNTED_RUNS = 1_000_000, 1_000_000
 #: Bytes of text behind one hash partition.
 PARTITION_BYTES = 64_000_000
 #: The filter of surviving runs has at most this many places: 16 MB. If it fills up at a very large
@@ -61,13 +61,27 @@ class Words:
         return first, mixed(total)
 
 
+def some_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[bytes]]]:
+    """Languages and texts, in lower case, of about as many documents as fill a chunk."""
+    langs, texts, size = [], [], 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            langs.append(lang.as_py())
+            texts.append((text.as_py() or "").encode("utf-8", "surrogatepass").lower())
+            size += len(texts[-1]) + 1
+            if size >= CHUNK_BYTES:
+                yield langs, texts
+                langs, texts, size = [], [], 0
+    if texts:
+        yield langs, texts
+
+
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Words]]:
     """The words of all texts in chunks that end where a piece does, with the names of the languages."""
-    for batch in batches:
-        names = list(dict.fromkeys(batch["lang"].to_pylist()))
+    for langs, texts in some_texts(batches):
+        names = list(dict.fromkeys(langs))
         salts = np.array([xxh3_64_intdigest(x) for x in names], np.uint64)
-        texts = [(x.as_py() or "").encode("utf-8", "surrogatepass").lower() for x in batch["text"]]
-        lang = np.array([names.index(x) for x in batch["lang"].to_pylist()], np.int64)
+        lang = np.array([names.index(x) for x in langs], np.int64)
         sizes = np.array([len(t) + 1 for t in texts])
         first_byte = np.cumsum(sizes) - sizes
         whole = b"\n".join(texts)
@@ -75,23 +89,27 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Words
         while at < len(whole):
             border = BORDER.search(whole, at + CHUNK_BYTES)
             end = border.end() if border else len(whole)
-            data = whole[at:end]
-            codes = np.frombuffer(data, np.uint8)
-            kinds = KINDS[codes]
-            in_word = kinds == 0
-            edges = np.flatnonzero(np.diff(in_word.view(np.int8), prepend=0, append=0))
-            starts, ends = edges[::2], edges[1::2]
-            if len(starts):
-                lengths = ends - starts
-                first = np.cumsum(lengths) - lengths
-                place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-                values = BYTE_VALUES[codes[in_word]] * PLACE_VALUES[place % len(PLACE_VALUES)]
-                spoken = lang[np.searchsorted(first_byte, starts + at, "right") - 1]
-                hashes = mixed(np.add.reduceat(values, first)) ^ salts[spoken]
-                yield names, Words(data, starts, ends, np.cumsum(kinds == 2)[starts], spoken, hashes)
+            yield names, split_words(whole[at:end], lang, salts, first_byte - at)
             at = end
 
 
+def split_words(data: bytes, lang: np.ndarray, salts: np.ndarray, first_byte: np.ndarray) -> Words:
+    """Find and hash the words of a chunk; ``first_byte`` says where each document's text starts."""
+    codes = np.frombuffer(data, np.uint8)
+    kinds = KINDS[codes]
+    in_word = kinds == 0
+    edges = np.flatnonzero(np.diff(in_word.view(np.int8), prepend=0, append=0))
+    starts, ends = edges[::2], edges[1::2]
+    lengths = ends - starts
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(int(lengths.sum()), dtype=np.int32) - np.repeat(first.astype(np.int32), lengths)
+    values = PLACE_VALUES[place % len(PLACE_VALUES)]
+    values *= BYTE_VALUES[codes[in_word]]
+    spoken = lang[np.searchsorted(first_byte, starts, "right") - 1]
+    hashes = mixed(np.add.reduceat(values, first)) ^ salts[spoken] if len(first) else np.empty(0, np.uint64)
+    return Words(data, starts, ends, np.cumsum(kinds == 2, dtype=np.int32)[starts], spoken, hashes)
+
+
 def filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The two places of a run in the filter."""
     mask = np.uint64(2**FILTER_BITS - 1)

@@ -52,11 +52,11 @@ PARTS = (
         "secret",
         r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{1,11}(?![A-Za-z0-9+/_.=-])""",
     ),
-    Part(
-        "endpoint",
-        "endpoint",
-        r"""(?:https?|ftps?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s"'<>]+""",
-    ),
+    # The address of a service that asks for a login.
+    Part("endpoint", "endpoint", r"""(?:ftps?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s"'<>]+"""),
+    Part("page", "page", r"""https?://[^\s"'<>]+"""),
+    # A user and a password within an address.
+    Part("login", "login", r"""[a-z][a-z0-9+]*://[^\s"'<>/:@]+:[^\s"'<>/@]+@"""),
 )
 STRONG = [p.kind for p in PARTS if p.strong]
 MATCHES = "array<struct<kind:string,nth:int,skipped:int,length:int,valid:boolean>>"
@@ -96,8 +96,9 @@ def find_secrets(
     A span has ``start`` and ``end`` (characters, end exclusive), ``kind`` and ``strong``. The
     interval join of parts is a range window over each document's findings, ``scope`` characters
     to either side, so a text with many findings makes no pairs. A weak identifier needs a secret in
-    its scope, a weak secret an identifier, an endpoint both; weak findings that overlap a strong one
-    are that secret again and are left out. One row per input row, repeated rows too; a null text
+    its scope, a weak secret an identifier or the endpoint of a service, such an endpoint a secret, and a
+    web page both; a user and password within an address are complete by themselves. Weak findings that
+    overlap a strong one are that secret again and are left out. One row per input row, repeated rows too; a null text
     has no spans, and other columns are not read.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -128,6 +129,7 @@ def find_secrets(
         .withColumn("strong", strong)
         .withColumn("identifier", in_scope("identifier", near))
         .withColumn("secret", in_scope("secret", near))
+        .withColumn("endpoint", in_scope("endpoint", near))
         .withColumn("covered_to", F.max(F.when(strong, F.col("end"))).over(so_far))
         .withColumn("next_strong", F.min(F.when(strong, F.col("start"))).over(to_come))
     )
@@ -136,8 +138,10 @@ def find_secrets(
     )
     completed = (
         F.when(F.col("role") == "identifier", F.col("secret"))
-        .when(F.col("role") == "secret", F.col("identifier"))
-        .when(F.col("role") == "endpoint", F.col("identifier") & F.col("secret"))
+        .when(F.col("role") == "secret", F.col("identifier") | F.col("endpoint"))
+        .when(F.col("role") == "endpoint", F.col("secret"))
+        .when(F.col("role") == "page", F.col("identifier") & F.col("secret"))
+        .when(F.col("role") == "login", F.lit(True))
     )
     rank = F.array_position(F.array(*(F.lit(p.kind) for p in PARTS)), F.col("kind"))
     span = F.struct("start", rank.alias("rank"), "end", "kind", "strong")

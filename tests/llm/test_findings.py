@@ -8,7 +8,8 @@ import re
 import numpy as np
 
 from odflow.llm.contamination import find_contamination
-from odflow.llm.language import identify_language, train_profiles
+from odflow.llm import language
+from odflow.llm.language import counted, identify_language, train_profiles
 from odflow.llm.personal_data import KINDS, detect, detect_disguised, find_personal_data, passes_luhn
 from odflow.llm.queries import document_languages
 from odflow.llm.secrets import find_secrets
@@ -58,6 +59,23 @@ def test_short_passwords_need_an_identifier(spark):
     ]
 
 
+def test_secrets_with_the_address_of_their_service(spark):
+    """All names, passwords and addresses are made up."""
+    texts = [
+        "password: hunter22 at postgres://db.example.com/main",
+        "postgres://admin:hunter2secret@db.example.com/main",
+        "password: hunter22 at https://example.com/main",
+        "see https://example.com/a:b and redis://cache.example.com",
+    ]
+    found = by_id(find_secrets(documents(spark, texts)))
+    assert [[(s.kind, texts[i][s.start : s.end]) for s in found[i].spans] for i in range(4)] == [
+        [("short", "password: hunter22"), ("endpoint", "postgres://db.example.com/main")],
+        [("login", "postgres://admin:hunter2secret@")],
+        [],
+        [],
+    ]
+
+
 def plain_personal(text: str) -> list[tuple[str, int, int]]:
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -81,6 +99,8 @@ def test_plain_personal_data_matches_plain_patterns():
         text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
         assert detect(text) == plain_personal(text), text
     assert detect("1" * 200_000) == detect("a" * 200_000 + "@") == []
+    assert detect("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    assert detect("9" * 5000 + ".1.1.1") == detect("1.1.1." + "9" * 5000) == []
 
 
 def test_disguised_personal_data_is_found_in_place(spark):
@@ -176,6 +196,20 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in identify_language(documents(spark, texts), {}).collect()} == {"und"}
 
 
+def test_long_texts_are_counted_in_slices(monkeypatch):
+    text = " ".join(["the", "cat", "and", "dogs"][k % 7 % 4] for k in range(3000))
+    whole = counted([text])
+    monkeypatch.setattr(language, "SLICE_CHARACTERS", 100)
+    monkeypatch.setattr(language, "WAITING_NGRAMS", 1000)
+    sliced = counted([text, None, "x" * 1000])
+    # Only the n-grams across a cut are missed.
+    left = dict(zip(*whole, strict=True))
+    for gram, n in zip(*sliced, strict=True):
+        left[gram] = left.get(gram, 0) - n
+    assert sum(n for n in left.values() if n > 0) <= 2 * len(text) / 100
+    assert sliced[1][sliced[0] == ord("x")] == [1000]
+
+
 def test_languages_of_much_copied_texts_are_learnt(spark):
     rows = [(text, text[:1]) for text in ("abc", "def", "ghi", "jkl", "mno") for _ in range(50)]
     profiles = train_profiles(spark.createDataFrame(rows, "text string, lang string"), per_language=5)
