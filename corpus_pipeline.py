@@ -6,7 +6,7 @@ benchmark items go, and the rest is packed into token sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.llm.contamination import find_contamination
@@ -18,6 +18,18 @@ from odflow.llm.queries import tokenizer_file
 from odflow.llm.storage import read_documents, written
 
 
+#: A run of this many words that an earlier document has too is a repeated passage.
+PASSAGE_WORDS = 50
+
+
+def longest_kept_run() -> Column:
+    """The most words in a row that a document keeps, from its ``deleted`` runs and remaining ``text``."""
+    words = F.col("deleted_words") + F.size(F.regexp_extract_all("text", F.lit(r"\S+"), F.lit(0)))
+    starts = F.concat(F.array(F.lit(0)), F.transform("deleted", lambda run: run["last"] + 1))
+    ends = F.concat(F.transform("deleted", lambda run: run["first"]), F.array(words))
+    return F.array_max(F.zip_with(starts, ends, lambda start, end: end - start))
+
+
 def with_keys(docs: DataFrame) -> DataFrame:
     """Whole rows as ``document``, beside their text and a ``key`` of id and text.
 
@@ -40,13 +52,16 @@ def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete passages that earlier documents have; documents of which no word is left go.
+    """Delete passages that earlier documents have; documents of which only scraps are left go.
 
-    Documents that lose nothing stay as they are, but a null text becomes an empty one. Repeated rows
-    count as one document and keep the same text.
+    Of a near copy only scraps around the changed words would be left. So a document that loses a passage
+    stays only if it keeps as many words in a row as make up a passage. Documents that lose nothing stay
+    as they are, however short, but a null text becomes an empty one. Repeated rows count as one document
+    and keep the same text.
     """
     rows = with_keys(docs)
-    left = remove_repeated_lines(rows, id_col="key").where((F.col("deleted_words") == 0) | F.col("text").rlike(r"\S"))
+    found = remove_repeated_lines(rows, id_col="key", min_words=PASSAGE_WORDS)
+    left = found.where((F.col("deleted_words") == 0) | (longest_kept_run() >= PASSAGE_WORDS))
     texts = left.select("key", F.col("text").alias("left_text")).dropDuplicates(["key"])
     length = F.char_length("left_text").cast(docs.schema["n_chars"].dataType)
     changed = F.col("document").withField("text", F.col("left_text")).withField("n_chars", length)
