@@ -18,7 +18,10 @@ def test_stages_keep_clean_documents(spark, scratch):
         5: clean[12] + " end",
         6: f"{clean[13][::-1]} {item}",
         7: passage,
+        20: " ".join(f"copied{k}" for k in range(300)),
     }
+    copied = texts[20].split()
+    texts |= {21: " ".join([*copied[:120], "changed", *copied[121:]]), 22: " ".join([*copied, "tail"])}
     rows = [(i, t, "en", "made up", len(t or "")) for i, t in texts.items()]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
@@ -31,10 +34,11 @@ def test_stages_keep_clean_documents(spark, scratch):
         kept.append({r.doc_id: r.text for r in docs.collect()})
     everything = set(texts)
     assert set(kept[0]) == everything - {1, 2}
-    assert set(kept[1]) == everything - {1, 2, 7}
+    # Nothing but scraps would be left of the near copies, 12, 21 and 22.
+    assert set(kept[1]) == everything - {1, 2, 7, 12, 21, 22}
     assert kept[1][3] == texts[3] and kept[1][4] == texts[4].removeprefix(passage + "\n")
-    assert set(kept[2]) == everything - {1, 2, 7, 12}
-    assert set(kept[3]) == everything - {1, 2, 7, 12, 6}
+    assert kept[2] == kept[1]
+    assert set(kept[3]) == set(kept[2]) - {6}
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(kept[3])
 
 
