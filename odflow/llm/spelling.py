@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ GROUPS = 18
 LARGE_GROUPS = 3
 #: Most words of a trie in one task, and most different words counted before they are passed on.
 TRIE_WORDS, COUNTED_WORDS = 100_000, 500_000
+#: So few words below a node are compared without going further down, and so many words ask together.
+LEAF_WORDS, ASKED_AT_ONCE = 16, 5_000
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
@@ -53,52 +57,74 @@ def count_words(least_letters: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return run
 
 
-def letter_counts(word: str) -> list[int]:
-    """How many letters of each group the word has."""
-    counts = [0] * GROUPS
-    for letter in word:
-        counts[ord(letter) % GROUPS] += 1
-    return counts
+def letter_counts(words: list[str]) -> np.ndarray:
+    """How many letters of each group the words have: a row for each word."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    return np.bincount(word * GROUPS + codes % GROUPS, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
 
 
 def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task function: add each word's own part of the trie, then all parts where near words can be."""
     unit = [1 << (20 * i) for i in range(LARGE_GROUPS)]
-    moves = {0, *unit, *(-u for u in unit), *(u - v for u in unit for v in unit)}
-    steps = [0, *sorted(moves - {0})]
+    moves = {*unit, *(-u for u in unit), *(u - v for u in unit for v in unit if u != v)}
+    steps = np.array([0, *sorted(moves)])
     for batch in batches:
-        rows = []
-        for word in batch["word"].to_pylist():
-            counts = letter_counts(word)
-            own = sum(u * sum(counts[i::LARGE_GROUPS]) for i, u in enumerate(unit))
-            rows.append([own + s for s in steps])
-        yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(rows, pa.list_(pa.int64()))], ["word", "n", "parts"])
-
-
-def trie(rows: pa.Table) -> dict:
-    """Words with their numbers of occurrences, in dictionaries nested by letter counts."""
-    root: dict = {}
-    for word, n in zip(rows["word"].to_pylist(), rows["n"].to_pylist(), strict=True):
-        node = root
-        *inner, last = letter_counts(word)
-        for count in inner:
-            node = node.setdefault(count, {})
-        node.setdefault(last, []).append((word, n))
-    return root
-
-
-def leaves(node: dict | list, counts: list[int], depth: int, surplus: int, missing: int) -> Iterator[list]:
-    """The leaves within reach: ``surplus`` and ``missing`` say how many letters may be too many or too few."""
-    if depth == GROUPS:
-        yield node
-        return
-    count = counts[depth]
-    if count in node:
-        yield from leaves(node[count], counts, depth + 1, surplus, missing)
-    if surplus and count + 1 in node:
-        yield from leaves(node[count + 1], counts, depth + 1, surplus - 1, missing)
-    if missing and count - 1 in node:
-        yield from leaves(node[count - 1], counts, depth + 1, surplus, missing - 1)
+        counts = letter_counts(batch["word"].to_pylist())
+        own = sum(u * counts[:, i::LARGE_GROUPS].sum(axis=1) for i, u in enumerate(unit))
+        parts = pa.array(list(own[:, None] + steps), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], parts], ["word", "n", "parts"])
+
+
+def word_ends(words: Iterable[str], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last letters of each word."""
+    kind = f"U{max(1, length)}"
+    return np.array([w[:length] for w in words], kind), np.array([w[len(w) - length :] for w in words], kind)
+
+
+class Trie:
+    """Words in the order of their letter counts: those that start alike are the rows below one node.
+
+    No word has fewer than twice ``half`` letters, so that one edit leaves as many letters at the start or
+    at the end as they were.
+    """
+
+    def __init__(self, rows: pa.Table, half: int):
+        words = np.array(rows["word"].to_pylist(), object)
+        counts = letter_counts(words.tolist())
+        order = np.lexsort(counts.T[::-1])
+        self.words, self.n, self.counts = words[order], rows["n"].to_numpy()[order], counts[order]
+        self.half, self.ends = half, word_ends(self.words, half)
+
+    def alike(self, asking: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of asking words and words with one letter more and one less at most, and an equal end.
+
+        The search goes down the trie depth first and takes all rows along that can still afford it:
+        ``surplus`` and ``missing`` say how many letters more or less they may still meet.
+        """
+        asked, (heads, tails) = letter_counts(asking), word_ends(asking, self.half)
+        full = np.ones(len(asked), np.int64)
+        nodes = [(0, len(self.words), 0, np.arange(len(asked)), full, full)]
+        while nodes:
+            start, end, depth, rows, surplus, missing = nodes.pop()
+            if depth == GROUPS or end - start <= LEAF_WORDS:
+                pair_rows = np.repeat(rows, end - start)
+                pair_words = np.tile(np.arange(start, end), len(rows))
+                same_end = (heads[pair_rows] == self.ends[0][pair_words]) | (tails[pair_rows] == self.ends[1][pair_words])
+                pair_rows, pair_words = pair_rows[same_end], pair_words[same_end]
+                more = self.counts[pair_words] - asked[pair_rows]
+                close = (np.maximum(more, 0).sum(axis=1) <= 1) & (np.minimum(more, 0).sum(axis=1) >= -1)
+                yield pair_rows[close], pair_words[close]
+                continue
+            here = self.counts[start:end, depth]
+            borders = [0, *(np.flatnonzero(here[1:] != here[:-1]) + 1).tolist(), end - start]
+            wanted = asked[rows, depth]
+            for first, last in zip(borders, borders[1:], strict=False):
+                more = here[first] - wanted
+                left, lacking = surplus - np.maximum(more, 0), missing + np.minimum(more, 0)
+                on = np.flatnonzero((left >= 0) & (lacking >= 0))
+                if len(on):
+                    nodes.append((start + first, start + last, depth + 1, rows[on], left[on], lacking[on]))
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -111,23 +137,26 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[same + 1 :] == b[same + (len(a) == len(b)) :]
 
 
-def near_words(root: dict, rows: pa.Table) -> pa.RecordBatch:
+def near_words(trie: Trie, rows: pa.Table) -> pa.RecordBatch:
     """Words to how many near words the trie has, and the most frequent of them."""
-    found = []
-    for word in rows["word"].to_pylist():
-        near = [
-            (-n, other)
-            for leaf in leaves(root, letter_counts(word), 0, 1, 1)
-            for other, n in leaf
-            if one_edit_apart(word, other)
-        ]
-        if near:
-            n, other = min(near)
-            found.append((word, len(near), -n, other))
-    columns = list(zip(*found, strict=True)) or [[]] * 4
-    kinds = [pa.string(), pa.int64(), pa.int64(), pa.string()]
+    asking = rows["word"].to_pylist()
+    found: dict[str, list[tuple[int, str]]] = {}
+    for at in range(0, len(asking), ASKED_AT_ONCE):
+        some = asking[at : at + ASKED_AT_ONCE]
+        for pair_rows, pair_words in trie.alike(some):
+            others = zip(pair_rows.tolist(), trie.words[pair_words], trie.n[pair_words].tolist(), strict=True)
+            for row, other, n in others:
+                if one_edit_apart(some[row], other):
+                    found.setdefault(some[row], []).append((-n, other))
+    best = [min(near) for near in found.values()]
     return pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["word", "n_near", "near_n", "near"]
+        [
+            pa.array(found, pa.string()),
+            pa.array(map(len, found.values()), pa.int64()),
+            pa.array([-n for n, _ in best], pa.int64()),
+            pa.array([word for _, word in best], pa.string()),
+        ],
+        ["word", "n_near", "near_n", "near"],
     )
 
 
@@ -164,7 +193,7 @@ def spelling_variants(
     best = F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("word"))).alias("best")
     near = (
         in_cells(placed, asking, by)
-        .mapInArrow(answered(by, trie, near_words), "word string, n_near long, near_n long, near string")
+        .mapInArrow(answered(by, partial(Trie, half=least_letters // 2), near_words), "word string, n_near long, near_n long, near string")
         .groupBy("word")
         .agg(F.sum("n_near").alias("n_near"), best)
     )
