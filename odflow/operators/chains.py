@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odflow.session import run_folder
+from odflow.session import written
 
 #: After so many doublings a chain is longer than any table, so it runs in a circle.
 MOST_DOUBLINGS = 48
@@ -20,15 +20,8 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
     session's shared folder, which keeps the lineage short and lets Spark split the join for an end
     that very many chains lead to. A circle raises an error.
     """
-    spark = pointers.sparkSession
-
-    def written(df: DataFrame) -> DataFrame:
-        folder = run_folder(spark, "chains")
-        df.write.parquet(folder)
-        return spark.read.schema(df.schema).parquet(folder)
-
     moving = F.col("next").isNotNull().cast("long")
-    reached = written(pointers.select("id", F.coalesce("next", "id").alias("end"), moving.alias("steps")))
+    reached = written(pointers.select("id", F.coalesce("next", "id").alias("end"), moving.alias("steps")), "chains")
     for _ in range(MOST_DOUBLINGS):
         onward = reached.where("steps > 0").select(
             F.col("id").alias("end"), F.col("end").alias("further"), F.col("steps").alias("more")
@@ -38,6 +31,7 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
         reached = written(
             reached.join(onward, "end", "left").select(
                 "id", F.coalesce("further", "end").alias("end"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps")
-            )
+            ),
+            "chains",
         )
     raise ValueError("pointers run in a circle")

@@ -16,6 +16,7 @@ from odflow.functions import map_style as ms
 from odflow.functions import text as tx
 from odflow.operators import crosswalk as cw
 from odflow.operators import cube as cb
+from odflow.operators import curate as cu
 from odflow.operators import flows as fl
 from odflow.operators import geometry as gm
 from odflow.operators import options as op
@@ -24,6 +25,7 @@ from odflow.operators import periods as pe
 from odflow.operators import places as pl
 from odflow.operators import prepare as pr
 from odflow.operators import quality as qa
+from odflow.operators import regions as rg
 from odflow.plans import flow_map as fm
 from odflow.plans import jobs
 from odflow.plans.flow_store import build_store, open_store
@@ -626,3 +628,21 @@ def migration_spells(spark: SparkSession, root: str) -> DataFrame:
 def emigration_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per state, the share of people who emigrate, by caste category, caste and religion."""
     return panel.emigration_rates(_survey(spark, root))
+
+
+def curate_survey(spark: SparkSession, root: str) -> DataFrame:
+    """One trusted row per member and month; unusable rows go to a second table with their reason."""
+    run = session.run_folder(spark, "curate_survey")
+    return cu.curate_survey(spark, _survey(spark, root), f"{run}/curated", f"{run}/quarantine")
+
+
+def migration_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Districts grouped around the centres that their largest emigrant flows lead to."""
+    return rg.migration_regions(
+        _survey(spark, root), load(spark, root, "district_crosswalk"), load(spark, root, "standard_districts")
+    )
+
+
+def expected_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Emigrant state flows beside what the states' sizes and distance lead to expect."""
+    return rg.expected_flows(_survey(spark, root), load(spark, root, "state_points"))

@@ -71,13 +71,47 @@ def _clear(spark: SparkSession, uri: str) -> None:
     nothing.write.mode("overwrite").partitionBy("part").text(uri)
 
 
+def _publish(fs: pafs.FileSystem, staged: str, target: str, previous: str) -> bool:
+    """Put the folder of new files in the place of ``target`` and keep the old one as ``previous``.
+
+    Both are moved as wholes. If the second move fails, the old table goes back, so readers find one
+    whole table or the other. Returns whether there was an old table.
+    """
+    there = fs.get_file_info(target).type != pafs.FileType.NotFound
+    if there:
+        fs.move(target, previous)
+    try:
+        fs.move(staged, target)
+    except BaseException:
+        if there:
+            fs.move(previous, target)
+        raise
+    return there
+
+
+def _append(fs: pafs.FileSystem, staged: str, target: str, names: list[str]) -> None:
+    """Add new files to a table; after an error, those that were added already are taken back."""
+    fs.create_dir(target, recursive=True)
+    added = []
+    try:
+        for name in names:
+            fs.move(f"{staged}/{name}", f"{target}/{name}")
+            added.append(name)
+    except BaseException:
+        for name in added:
+            fs.move(f"{target}/{name}", f"{staged}/{name}")
+        raise
+
+
 def write_geoparquet(df: DataFrame, uri: str, col: str = "geometry", mode: str = "overwrite") -> None:
     """Write a boundary table as GeoParquet: WKB in a binary column and a 'geo' footer naming it as
     the primary column with its encoding, geometry types and bounding box.
 
-    Each task writes one complete file to a hidden folder beside the target. Only the files that
-    successful tasks report are then moved to ``uri``, so a failed job leaves the target as it was.
-    ``mode`` is 'overwrite' or 'append'.
+    Each task writes one complete file to a hidden folder beside the target. Files of failed tasks are
+    taken out, and the folder then changes places with the target, so a failed job or an error of the
+    storage leaves the old table whole. After an error of the storage
+    the new files stay in the hidden folder.
+    ``mode`` is 'overwrite' or 'append'. The storage must be able to rename folders.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
@@ -100,15 +134,20 @@ def write_geoparquet(df: DataFrame, uri: str, col: str = "geometry", mode: str =
     try:
         # One path per written file.
         files = [r.path for r in decoded.mapInArrow(run, "path string").collect()]
-        if mode == "overwrite":
-            files = files or [_write_file([], schema, staging, col)]
-            _clear(spark, uri)
-        fs.create_dir(target, recursive=True)
-        for path in files:
-            file = path.rpartition("/")[2]
-            fs.move(f"{staged}/{file}", f"{target}/{file}")
-    finally:
+    except BaseException:
+        fs.delete_dir(staged)
+        raise
+    if mode == "overwrite":
+        files = files or [_write_file([], schema, staging, col)]
+    names = [path.rpartition("/")[2] for path in files]
+    for info in fs.get_file_info(pafs.FileSelector(staged)):
+        if info.base_name not in names:
+            fs.delete_file(info.path)
+    if mode == "append":
+        _append(fs, staged, target, names)
         fs.delete_dir(staged)
+    elif _publish(fs, staged, target, f"{staged}-previous"):
+        _clear(spark, f"{staging}-previous")
 
 
 def geo_metadata(uri: str) -> dict | None:

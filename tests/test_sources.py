@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from odflow.operators.geometry import decode_geometry
-from odflow.schema import DISTRICT_POINTS_SCHEMA, SURVEY_SCHEMA
+from odflow.schema import DISTRICT_POINTS_SCHEMA, GEOMETRY_TYPE, SURVEY_SCHEMA
 from odflow.sources import geo
 from odflow.sources import tables as tb
 from odflow.sources.storage import storage_report
@@ -191,6 +191,46 @@ def test_second_document_in_a_collection_file_fails(spark, scratch):
         geo.read_geojson(spark, f"{scratch}/two.geojson").count()
 
 
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_geoparquet_table_is_whole_after_an_error_at_any_move(spark, scratch, monkeypatch, mode):
+    target = f"{scratch}/shapes"
+
+    def shapes(names):
+        rows = [(n, ("Point", [[[[1.0, 2.0]]]])) for n in names]
+        return spark.createDataFrame(rows, T.StructType([T.StructField("name", T.StringType()), T.StructField("geometry", GEOMETRY_TYPE)]))
+
+    def names():
+        return sorted(r.name for r in spark.read.parquet(target).select("name").collect())
+
+    class Failing:
+        """A file system whose n-th move fails once."""
+
+        def __init__(self, fs, at):
+            self.fs, self.left = fs, at
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+        def move(self, source, to):
+            self.left -= 1
+            if self.left == 0:
+                raise OSError("storage is gone")
+            self.fs.move(source, to)
+
+    geo.write_geoparquet(shapes("abc").repartition(3, "name"), target)
+    files = len(glob.glob(f"{target}/*.parquet"))
+    plain = geo.arrow_filesystem
+    for at in (1, 2):
+        with monkeypatch.context() as m:
+            failing = Failing(plain(target)[0], at)
+            m.setattr(geo, "arrow_filesystem", lambda uri: (failing, plain(uri)[1]) if uri == target else plain(uri))
+            with pytest.raises(OSError):
+                geo.write_geoparquet(shapes("defghij").repartition(4, "name"), target, mode=mode)
+        assert names() == ["a", "b", "c"] and len(glob.glob(f"{target}/*.parquet")) == files
+    geo.write_geoparquet(shapes("de"), target, mode=mode)
+    assert names() == (["d", "e"] if mode == "overwrite" else ["a", "b", "c", "d", "e"])
+
+
 def test_failed_geoparquet_write_leaves_the_target_as_it_was(spark, data_root, scratch):
     shapes = decode_geometry(tb.load(spark, f"{data_root}/sf0.001", "state_shapes"))
     target = f"{scratch}/gp"
