@@ -27,8 +27,8 @@ from odflow.session import ship_package
 
 #: Bytes of text looked at in one go, and runs of words counted before they are passed on.
 CHUNK_BYTES, COUNTED_RUNS = 1_000_000, 1_000_000
-#: Bytes of text behind one hash partition.
-PARTITION_BYTES = 64_000_000
+#: Bytes of text behind one hash partition, whose counts a task holds at once.
+PARTITION_BYTES = 16_000_000
 #: The filter of surviving runs has at most this many places: 16 MB. If it fills up at a very large
 #: scale, more runs are counted than needed, and the result stays the same.
 FILTER_BITS = 27
@@ -199,24 +199,14 @@ class Summary:
         return self.runs[self.counts + self.error >= least]
 
 
-def summaries(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function: the sorted rows of hash partitions to filter places of their frequent runs."""
+def frequent_places(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Task function: the counts of a hash partition to filter places of its frequent runs."""
 
-    def places(summary: Summary) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(filter_places(summary.frequent(least))))], ["place"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, summary = None, None
-        for batch in batches:
-            for i in range(batch.num_rows):
-                if batch["part"][i].as_py() != part:
-                    if summary:
-                        yield places(summary)
-                    part, summary = batch["part"][i].as_py(), Summary(batch["total"][i].as_py() // least + 1)
-                runs, counts = (np.frombuffer(batch[c][i].as_py(), t) for c, t in (("runs", np.uint64), ("counts", np.uint32)))
-                summary.add(runs, counts.astype(np.int64))
-        if summary:
-            yield places(summary)
+    def run(part: pa.Table) -> pa.Table:
+        summary = Summary(sum(part["mass"].to_pylist()) // least + 1)
+        for runs, counts in zip(part["runs"], part["counts"], strict=True):
+            summary.add(np.frombuffer(runs.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32).astype(np.int64))
+        return pa.table({"place": np.concatenate(filter_places(summary.frequent(least)))})
 
     return run
 
@@ -226,15 +216,8 @@ def add_survivors(texts: DataFrame, sizes: tuple[int, ...], partitions: int, lea
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(survivors)
     schema = "part int, mass long, runs binary, counts binary"
-    counted = written(texts.mapInArrow(counted_runs(sizes, partitions, shared), schema), "counted-runs")
-    totals = counted.groupBy("part").agg(F.sum("mass").alias("total"))
-    places = (
-        counted.join(totals, "part")
-        .select("part", "total", "runs", "counts")
-        .repartition("part")
-        .sortWithinPartitions("part")
-        .mapInArrow(summaries(least), "place long")
-    )
+    counted = texts.mapInArrow(counted_runs(sizes, partitions, shared), schema)
+    places = counted.groupBy("part").applyInArrow(frequent_places(least), "place long")
     bits = (
         places.selectExpr("CAST(place DIV 8 AS int) AS byte", "shiftleft(1, CAST(place % 8 AS int)) AS bit")
         .groupBy("byte")
