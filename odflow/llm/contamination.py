@@ -9,6 +9,7 @@ makes up a good part of it, whatever the document's length.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,12 @@ from odflow.llm.storage import written
 from odflow.session import ship_package
 
 HASHES = 48
-#: The filter of item keys has this many places, whatever the number of items: half a megabyte.
-FILTER_BITS = 22
+#: So many items are looked for in one pass over the documents; more items take more passes. Their keys
+#: and the filter in front of them, which every task holds, stay bounded by that.
+ITEMS_AT_ONCE = 100_000
+#: The filter has at least two to the power of this many places, and at least eight for each key.
+SMALLEST_FILTER = 22
+PLACES_PER_KEY = 8
 #: Items of one or two shingles have blocks of four, so that MinHash finds them as surely as longer ones.
 SMALLEST_CLASS = 1
 ODD = mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
@@ -45,14 +50,35 @@ def keys(least: np.ndarray, function: int, of_class: int) -> np.ndarray:
     return mixed(least ^ np.uint64(function * 64 + of_class + 1))
 
 
-def filter_places(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two places of a key in the filter."""
-    mask = np.uint64(2**FILTER_BITS - 1)
-    return (key & mask).astype(np.int64), ((key >> np.uint64(32)) & mask).astype(np.int64)
+class KnownKeys:
+    """A set of keys that tells quickly which of many keys it holds: a bit filter, then a search."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys = np.unique(keys)
+        self.places = 2 ** max(SMALLEST_FILTER, (PLACES_PER_KEY * len(self.keys)).bit_length())
+        bits = np.zeros(self.places, bool)
+        bits[self.place(self.keys)] = True
+        self.packed = np.packbits(bits)
+
+    def place(self, key: np.ndarray) -> np.ndarray:
+        return (key & np.uint64(self.places - 1)).astype(np.int64)
+
+    def finder(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from keys to the positions of those in the set."""
+        if not len(self.keys):
+            return lambda key: np.empty(0, np.int64)
+        bits = np.unpackbits(self.packed).view(bool)
+
+        def found(key: np.ndarray) -> np.ndarray:
+            maybe = np.flatnonzero(bits[self.place(key)])
+            at = np.minimum(np.searchsorted(self.keys, key[maybe]), len(self.keys) - 1)
+            return maybe[self.keys[at] == key[maybe]]
+
+        return found
 
 
 def item_keys(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function: items to their shingles, size class, keys and filter places."""
+    """Task function: items to their shingles, size class and keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,14 +88,13 @@ def item_keys(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 if len(members):
                     own = size_class(len(members))
                     key = np.concatenate([keys((members * a).min(keepdims=True), i, own) for i, a in enumerate(ODD)])
-                    places = np.concatenate(filter_places(key))
-                    rows.append((item, members.view(np.int64), own, key.view(np.int64), places))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
+                    rows.append((item, members.view(np.int64), own, key.view(np.int64)))
+            columns = list(zip(*rows, strict=True)) or [[]] * 4
             longs = pa.list_(pa.int64())
-            kinds = [batch["item"].type, longs, pa.int32(), longs, longs]
+            kinds = [batch["item"].type, longs, pa.int32(), longs]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                ["item", "members", "class", "keys", "places"],
+                ["item", "members", "class", "keys"],
             )
 
     return run
@@ -87,10 +112,10 @@ def block_minima(values: np.ndarray, sizes: np.ndarray, step: int) -> tuple[np.n
 
 
 def document_keys(size: int, classes: list[int], wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function: the documents with a block whose key is in the filter, their keys and shingles."""
+    """Task function: the documents with a block whose key is wanted, these keys and all shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_filter = np.unpackbits(wanted.value).view(bool)
+        find = wanted.value.finder()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
@@ -107,8 +132,7 @@ def document_keys(size: int, classes: list[int], wanted) -> Callable[[Iterator[p
                             least = np.minimum.reduceat(hashed, starts)
                             least = np.where(last, least, np.minimum(least, np.append(least[1:], least[:1])))
                             key = keys(least, i, c)
-                            one, two = filter_places(key)
-                            for hit in np.flatnonzero(in_filter[one] & in_filter[two]):
+                            for hit in find(key):
                                 found.setdefault(int(full[owner[hit]]), []).append(int(key[hit].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -135,9 +159,9 @@ def find_contamination(
 ) -> DataFrame:
     """Find the documents that hold ``percent`` or more of an item's distinct word shingles.
 
-    Words are compared in lower case and without ASCII punctuation. The documents are read once; a
-    filter of fixed size, built from the items' keys, picks out the blocks worth joining, and items
-    join them in Spark, however many there are. Returns one row per document and item: both ids,
+    Words are compared in lower case and without ASCII punctuation. Only documents with a block that
+    has a key of some item are kept and joined with the items in Spark. The documents are read once for
+    every ``ITEMS_AT_ONCE`` items, so that the keys held by a task stay bounded. Returns one row per document and item: both ids,
     ``shared`` and ``item_shingles``. Items with fewer than ``shingle_words`` words, null texts and
     empty tables match nothing. Repeated rows make one result row; null ids stay null. Other columns
     are not read.
@@ -152,16 +176,11 @@ def find_contamination(
             T.StructField("members", longs),
             T.StructField("class", T.IntegerType()),
             T.StructField("keys", longs),
-            T.StructField("places", longs),
         ]
     )
     distinct_items = source.mapInArrow(item_keys(shingle_words), item_schema).dropDuplicates(["item", "members"])
     known = written(distinct_items.withColumn("number", F.monotonically_increasing_id()), "items")
     classes = sorted(r[0] for r in known.select("class").distinct().collect())
-    places = known.select(F.explode("places").alias("place")).distinct().toPandas()["place"]
-    bits = np.zeros(2**FILTER_BITS, bool)
-    bits[places.to_numpy(np.int64)] = True
-
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")
     )
@@ -173,8 +192,14 @@ def find_contamination(
             T.StructField("members", longs),
         ]
     )
-    wanted = spark.sparkContext.broadcast(np.packbits(bits))
-    hits = written(texts.mapInArrow(document_keys(shingle_words, classes, wanted), hit_schema), "hits")
+    passes = max(1, -(-known.count() // ITEMS_AT_ONCE))
+    found = []
+    for part in range(passes):
+        of_part = known.where(F.pmod(F.xxhash64("number"), F.lit(passes)) == part)
+        keys_of_part = of_part.select(F.explode("keys").alias("key")).toPandas()["key"].to_numpy(np.int64)
+        wanted = spark.sparkContext.broadcast(KnownKeys(keys_of_part.view(np.uint64)))
+        found.append(written(texts.mapInArrow(document_keys(shingle_words, classes, wanted), hit_schema), "hits"))
+    hits = reduce(DataFrame.union, found)
     candidates = (
         hits.select("row", F.explode("keys").alias("key"))
         .join(known.select("number", F.explode("keys").alias("key")), "key")

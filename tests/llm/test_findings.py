@@ -7,12 +7,13 @@ import re
 
 import numpy as np
 
+from odflow.llm import contamination, language
 from odflow.llm.contamination import find_contamination
-from odflow.llm import language
 from odflow.llm.language import counted, identify_language, train_profiles
 from odflow.llm.personal_data import KINDS, detect, detect_disguised, find_personal_data, passes_luhn
 from odflow.llm.queries import document_languages
 from odflow.llm.secrets import find_secrets
+from odflow.llm.storage import written
 from tests.llm.rows import by_id, documents
 
 ASSIGN = re.compile(
@@ -148,6 +149,23 @@ def test_disguised_address_around_a_plain_one():
     assert disguised("smith@example.com [at] noon") == []
 
 
+def test_many_benchmark_items_pick_out_only_documents_that_hold_one(spark, monkeypatch):
+    """Ten thousand made-up items in several passes: clean documents are neither joined nor reported."""
+    monkeypatch.setattr(contamination, "ITEMS_AT_ONCE", 4000)
+    kept = []
+    monkeypatch.setattr(contamination, "written", lambda df, name: kept.append((name, written(df, name))) or kept[-1][1])
+    items = spark.range(10_000).selectExpr(
+        "id as item_id", "array_join(transform(sequence(1, 20), k -> concat('item', id, 'x', k)), ' ') as text"
+    )
+    clean = [" ".join(f"own{d}x{k % 700}" for k in range(2000)) for d in range(60)]
+    held = items.where("item_id % 4999 = 1").orderBy("item_id").collect()
+    texts = clean + [f"{clean[0]} {r.text} {clean[1]}" for r in held]
+    found = {(r.doc_id, r.item_id) for r in find_contamination(documents(spark, texts), items).collect()}
+    assert found == {(60 + n, r.item_id) for n, r in enumerate(held)}
+    hits = [df for name, df in kept if name == "hits"]
+    assert len(hits) == 3 and {r.id for df in hits for r in df.select("id").collect()} == {60, 61, 62}
+
+
 def test_benchmark_items_match_brute_force(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(3000)]
