@@ -14,6 +14,7 @@ from odflow.operators.geometry import boundary_outlines
 from odflow.operators.places import flow_edges, place_profiles, with_place_label
 from odflow.operators.prepare import select_moves
 from odflow.query import FlowQuery
+from odflow.session import written
 
 # Key columns naming a boundary row at each level.
 BOUNDARY_KEYS = {"state": ["state_name"], "district": ["district_name", "state_name"]}
@@ -28,8 +29,7 @@ class FlowMap(NamedTuple):
     summary: DataFrame
 
     def as_table(self) -> DataFrame:
-        """All four layers in one DataFrame tagged by ``layer``, so that a single action
-        computes the shared flow aggregation once (Spark reuses the identical exchange)."""
+        """All four layers in one DataFrame tagged by ``layer``."""
         tagged = [
             self.outlines.withColumn("layer", F.lit("outline")),
             self.edges.withColumn("layer", F.lit("edge")),
@@ -60,14 +60,15 @@ def flow_map(
     """Run one map query.
 
     ``prepared`` is the prepared migrant table, ``points`` the reference points and
-    ``boundaries`` the decoded boundary table of the query's level. The flows are counted once
-    and feed the edge, place and summary layers; with no flows those layers are empty and the
-    summary reports zero. Flows already counted, for example read from the flow cube, can be
+    ``boundaries`` the decoded boundary table of the query's level. The flows are counted
+    now and written to the session's work folder, from which the edge, place and summary layers read
+    them, so the survey is read once; with no flows those layers are empty and the summary reports
+    zero. Flows already counted, for example read from the flow cube, can be
     passed as ``flows`` instead of ``prepared``.
     """
     level = query.level
     if flows is None:
-        flows = count_flows(select_moves(prepared, query), level)
+        flows = written(count_flows(select_moves(prepared, query), level), "map-flows")
     outlines = boundary_outlines(boundaries, BOUNDARY_KEYS[level])
     edges = flow_edges(flows, points, level)
     places = with_place_label(place_profiles(flows, points, level), level)

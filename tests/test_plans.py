@@ -10,6 +10,7 @@ from odflow.operators import flows as fl
 from odflow.operators import prepare as pr
 from odflow.operators.periods import filter_months
 from odflow.plans import stored
+from odflow.session import written
 from odflow.sources.tables import load
 
 
@@ -85,3 +86,20 @@ def test_map_queries_scan_the_survey_once(spark, data_root):
         executed = df._jdf.queryExecution().executedPlan().toString()
         final = executed.split("== Initial Plan ==")[0]
         assert final.count("migration_records") <= 1, name
+
+
+def test_map_layers_share_flows_that_were_counted_once(spark, data_root, monkeypatch):
+    """The survey is read by the step that writes the flows, in one scan, and by no layer."""
+    root = f"{data_root}/sf0.001"
+    counted = []
+
+    def write(flows, name):
+        counted.append(flows)
+        return written(flows, name)
+
+    monkeypatch.setattr("odflow.plans.flow_map.written", write)
+    for name in ("flow_map", "district_flow_map"):
+        layers = getattr(stored, name)(spark, root)
+        assert not [f for f in layers.inputFiles() if "migration_records" in f], name
+        scans = [x for x in plan_text(counted.pop()).splitlines() if "Location" in x and "migration_records" in x]
+        assert len(scans) == 1 and not counted, name
