@@ -4,6 +4,7 @@ GeoJSON Feature text."""
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from odflow.functions import wkb
 from odflow.operators.geometry import decode_geometry
 from odflow.schema import GEOMETRY_TYPE
-from odflow.session import ship_package
+from odflow.session import ship_package, written
 
 GEO_VERSION = "1.1.0"
 
@@ -217,17 +218,87 @@ def _feature_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.RecordBatch.from_pydict({"value": [json.dumps(f) for f in features[at : at + 1000]]})
 
 
+#: The most characters that a collection may have around its features for its lines to be read apart.
+FRAME_CHARS = 10_000
+
+
+def _sorted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: tells lines that hold one whole feature from those around the features."""
+
+    def is_feature(line: str) -> bool:
+        if not (line.startswith("{") and line.endswith("}")):
+            return False
+        try:
+            return json.loads(line).get("type") == "Feature"
+        except json.JSONDecodeError:
+            return False
+
+    for batch in batches:
+        lines = [x.as_py().strip() for x in batch["value"]]
+        feature = [is_feature(x.removesuffix(",")) for x in lines]
+        comma = [x.endswith(",") for x in lines]
+        texts = [x.removesuffix(",") if f else x[: FRAME_CHARS + 1] for x, f in zip(lines, feature, strict=True)]
+        columns = [batch["file"], batch["place"], pa.array(texts), pa.array(feature), pa.array(comma)]
+        yield pa.RecordBatch.from_arrays(columns, ["file", "place", "value", "feature", "comma"])
+
+
+def _encloses_features(opening: str, closing: str) -> bool:
+    """Whether two texts are a whole collection when its features are put between them."""
+    try:
+        collection = json.loads(opening + closing)
+    except json.JSONDecodeError:
+        return False
+    return collection.get("features") == [] and re.search(r'"features"\s*:\s*\[\s*\Z', opening) is not None
+
+
+def _files_with_feature_lines(lines: DataFrame) -> DataFrame:
+    """The files whose features have a line each, with commas between them and nothing else."""
+    spans = lines.groupBy("file").agg(
+        F.expr("min(place) filter (where feature)").alias("first"),
+        F.expr("max(place) filter (where feature)").alias("last"),
+        F.expr("max(place) filter (where feature and not comma)").alias("open_end"),
+        F.count_if(F.expr("feature and not comma")).alias("open_ends"),
+        F.expr("sum(length(value)) filter (where not feature)").alias("around"),
+    )
+    likely = spans.where(f"open_ends = 1 and open_end = last and around <= {FRAME_CHARS}")
+    frame = lines.where("not feature and value != ''").join(likely.select("file", "first", "last"), "file")
+
+    def text(condition: str) -> Column:
+        pieces = F.array_sort(F.collect_list(F.when(F.expr(condition), F.struct("place", "value"))))
+        return F.array_join(F.transform(pieces, lambda piece: piece["value"]), "\n")
+
+    return (
+        frame.groupBy("file")
+        .agg(text("place < first").alias("opening"), text("place > last").alias("closing"),
+             F.count_if(F.expr("place > first and place < last")).alias("between"))
+        .where("between = 0")
+        .where(F.udf(_encloses_features, T.BooleanType(), useArrow=False)("opening", "closing"))
+        .select("file")
+    )
+
+
 def read_geojson(spark: SparkSession, uri: str, properties: T.StructType | None = None) -> DataFrame:
     """Read GeoJSON FeatureCollection files into one row per feature.
 
     ``properties`` become top-level columns (or one map column when no schema is given), and the
     geometry becomes the nested struct. A file must hold exactly one collection: a second document
-    behind it, or a geometry collection, fails the job. A file is one task; for large inputs use
-    ``read_geojson_lines``.
+    behind it, or a geometry collection, fails the job.
+
+    Most programs write each feature on a line of its own. Such a file is split over many tasks,
+    however large it is; its lines are sorted out once, into the session's work folder. A file with
+    any other layout is read whole by one task.
     """
     ship_package(spark)
-    whole = spark.read.text(uri, wholetext=True).select("value")
-    texts = whole.mapInArrow(_feature_texts, "value string")
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    source = spark.read.text(uri)
+    numbered = source.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    schema = "file string, place struct<block: bigint, line: bigint>, value string, feature boolean, comma boolean"
+    lines = written(numbered.mapInArrow(_sorted_lines, schema), "geojson-lines")
+    split = [r.file for r in _files_with_feature_lines(lines).collect()]
+    texts = lines.where(F.col("feature") & F.col("file").isin(split)).select("value")
+    if len(split) < len(source.inputFiles()):
+        whole = spark.read.text(uri, wholetext=True).where(~F.col("_metadata.file_path").isin(split)).select("value")
+        texts = texts.union(whole.mapInArrow(_feature_texts, "value string"))
     feature = F.from_json("value", _feature_schema(properties)).alias("feature")
     return _features_to_rows(texts.select(feature).select("feature.*"), properties)
 

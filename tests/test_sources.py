@@ -183,6 +183,48 @@ def test_all_geometry_types_survive_a_conversion(spark, scratch):
     assert column["bbox"] == [0.0, 0.0, 71.5, 12.25]
 
 
+def test_one_large_collection_file_is_read_by_many_tasks(spark, scratch):
+    """Features on lines of their own, made up for the test, are split; all other layouts still read whole."""
+    features = [{"type": "Feature", "properties": {"n": n}, "geometry": {"type": "Point", "coordinates": [n, 1]}} for n in range(5000)]
+    lines = ",\n".join(json.dumps(f) for f in features)
+    frame = '{"type": "FeatureCollection", "name": "a [b]",\n"features": [\n%s\n],\n"note": "]}"}\n'
+    layouts = {
+        "lines": frame % lines,
+        "pairs": frame % lines.replace(",\n", ", ", 1),
+        "indented": json.dumps({"type": "FeatureCollection", "features": features}, indent=1),
+        "other list": '{"old": [\n%s\n],\n"features": []}' % lines,
+        "one": frame % json.dumps(features[0]),
+        "none": frame % "",
+    }
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        found = {}
+        for name, text in layouts.items():
+            path = f"{scratch}/{name}.geojson"
+            with open(path, "w") as fh:
+                fh.write(text)
+            found[name] = sorted(r.n for r in geo.read_geojson(spark, path, schema).collect())
+        rows = geo.read_geojson(spark, f"{scratch}/lines.geojson", schema)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+        together = geo.read_geojson(spark, f"{scratch}/*.geojson", schema).count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    everything = list(range(5000))
+    assert found == {"lines": everything, "pairs": everything, "indented": everything, "other list": [], "one": [0], "none": []}
+    assert together == 15001
+
+
+@pytest.mark.parametrize("broken", ["\n{}", "missing comma"])
+def test_broken_collection_of_feature_lines_fails(spark, scratch, broken):
+    lines = [json.dumps(f) for f in mixed_features()]
+    text = '{"features": [\n' + (",\n".join(lines) if broken != "missing comma" else "\n".join(lines)) + "\n]}"
+    with open(f"{scratch}/broken.geojson", "w") as fh:
+        fh.write(text + ("" if broken == "missing comma" else broken))
+    with pytest.raises(Exception, match="Extra data|delimiter"):
+        geo.read_geojson(spark, f"{scratch}/broken.geojson").count()
+
+
 def test_second_document_in_a_collection_file_fails(spark, scratch):
     collection = json.dumps({"type": "FeatureCollection", "features": mixed_features()})
     with open(f"{scratch}/two.geojson", "w") as fh:
