@@ -10,10 +10,10 @@ tasks by the person key; the second shuffle carries one partial count per pair a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.functions.labels import person_key
+from odflow.functions.labels import is_usable_label, person_key
 from odflow.operators.prepare import check_direction, keep_migrants, orient_moves
 from odflow.schema import AWAY_STATE, EMIGRATED, HOME_STATE
 
@@ -247,3 +247,30 @@ def top_flows(flows: DataFrame, k: int = 10, include_self_loops: bool = False) -
     order = [F.col("count").desc(), *[F.col(c).asc() for c in keys]]
     top = flows.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def caste_routes(survey: DataFrame) -> DataFrame:
+    """Emigrants of each caste per route, against what the habits of their whole state would give.
+
+    ``expected`` is the number of the caste's emigrants from the origin times the share of all the
+    origin's emigrants who go to the destination; a ``ratio`` above 1 shows a route that the caste prefers.
+    Rows without a usable caste are left out. All four counts of people come from one pass over the survey.
+    """
+    moves = level_moves(survey_state_moves(survey.where(is_usable_label("caste")), EMIGRATED, ("caste",)), "state")
+    origin, caste, destination = (F.col(c) for c in ("origin", "caste", "destination"))
+    counts = moves.groupingSets(
+        [[origin, caste, destination], [origin, caste], [origin, destination], [origin]], origin, caste, destination
+    ).agg(F.count_distinct(PERSON).alias("count"))
+
+    def people(condition: str, *keys: str):
+        return F.max(F.when(F.expr(condition), F.col("count"))).over(Window.partitionBy(*keys))
+
+    of_caste = people("destination is null", "origin", "caste")
+    to_destination = people("caste is null", "origin", "destination")
+    of_origin = people("caste is null and destination is null", "origin")
+    expected = of_caste * to_destination / of_origin
+    return (
+        counts.withColumn("expected", expected)
+        .where("caste is not null and destination is not null")
+        .select("origin", "caste", "destination", "count", "expected", (F.col("count") / F.col("expected")).alias("ratio"))
+    )

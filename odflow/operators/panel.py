@@ -116,3 +116,41 @@ def emigration_rates(survey: DataFrame) -> DataFrame:
     )
     whole_state = F.max(F.when(F.col("breakdown") == "overall", F.col("rate"))).over(Window.partitionBy("state"))
     return counts.withColumn("relative", F.when(whole_state > 0, F.col("rate") / whole_state))
+
+
+def panel_attrition(survey: DataFrame) -> DataFrame:
+    """People seen per state, wave and status, by when they are seen again.
+
+    A wave is a third of a year, from January, May or September on. ``stayed`` are seen in the next wave,
+    ``returned`` only in a later one, and ``lost`` never again, whatever their state or status is then.
+    The latest wave is left out, since nobody can be seen after it. A person's rows of one wave are
+    combined before the waves are put in order, so repeated rows count once.
+    """
+    month = parse_month(strict=False)
+    wave = F.year(month) * 3 + F.floor((F.month(month) - 1) / 4).cast("int")
+    visits = (
+        survey.where(is_well_formed_month())
+        .select(person_key().alias("person"), wave.alias("number"), F.struct("state", "mem_status").alias("seen_as"))
+        .groupBy("person", "number")
+        .agg(F.collect_set("seen_as").alias("seen_as"))
+    )
+    later = F.lead("number").over(Window.partitionBy("person").orderBy("number")) - F.col("number")
+    counts = (
+        visits.withColumn("later", later)
+        .select("number", "later", F.explode("seen_as").alias("seen_as"))
+        .groupBy("seen_as.state", "number", "seen_as.mem_status")
+        .agg(
+            F.count(F.lit(1)).alias("seen"),
+            F.count_if(F.col("later") == 1).alias("stayed"),
+            F.count_if(F.col("later") > 1).alias("returned"),
+            F.count_if(F.col("later").isNull()).alias("lost"),
+        )
+    )
+    # The counts are few: one row per state, wave and status.
+    latest = F.max("number").over(Window.partitionBy(F.lit(0)))
+    first_day = F.make_date(F.expr("number div 3").cast("int"), F.col("number") % 3 * 4 + 1, F.lit(1))
+    return (
+        counts.withColumn("latest", latest)
+        .where("number < latest")
+        .select("state", first_day.alias("wave"), "mem_status", "seen", "stayed", "returned", "lost")
+    )

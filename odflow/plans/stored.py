@@ -646,3 +646,13 @@ def migration_regions(spark: SparkSession, root: str) -> DataFrame:
 def expected_flows(spark: SparkSession, root: str) -> DataFrame:
     """Emigrant state flows beside what the states' sizes and distance lead to expect."""
     return rg.expected_flows(_survey(spark, root), load(spark, root, "state_points"))
+
+
+def caste_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Routes that emigrants of a caste take more or less often than others of their state."""
+    return fl.caste_routes(_survey(spark, root))
+
+
+def panel_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """People whom the panel keeps, finds again or loses after each wave, by state and status."""
+    return panel.panel_attrition(_survey(spark, root))
