@@ -136,6 +136,16 @@ def worth_counting(words: Words, size: int, survivors: np.ndarray) -> np.ndarray
     return hashes
 
 
+def to_planes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as bytes, all first bytes together, then all second ones: the high ones compress well."""
+    return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    """The hashes that ``to_planes`` wrote."""
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
 def counted_runs(sizes: tuple[int, ...], partitions: int, survivors) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Task function: texts to counts of hashed runs, a row for each hash partition."""
 
@@ -147,7 +157,7 @@ def counted_runs(sizes: tuple[int, ...], partitions: int, survivors) -> Callable
             [
                 pa.array(range(partitions), pa.int32()),
                 pa.array([int(c.sum()) for c in counts], pa.int64()),
-                pa.array([r.tobytes() for r in runs], pa.binary()),
+                pa.array([to_planes(r) for r in runs], pa.binary()),
                 pa.array([c.tobytes() for c in counts], pa.binary()),
             ],
             ["part", "mass", "runs", "counts"],
@@ -205,7 +215,7 @@ def frequent_places(least: int) -> Callable[[pa.Table], pa.Table]:
     def run(part: pa.Table) -> pa.Table:
         summary = Summary(sum(part["mass"].to_pylist()) // least + 1)
         for runs, counts in zip(part["runs"], part["counts"], strict=True):
-            summary.add(np.frombuffer(runs.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32).astype(np.int64))
+            summary.add(from_planes(runs.as_py()), np.frombuffer(counts.as_py(), np.uint32).astype(np.int64))
         return pa.table({"place": np.concatenate(filter_places(summary.frequent(least)))})
 
     return run
