@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from odflow.operators.panel import emigration_rates, migration_spells, place_retention
+from odflow.operators.flows import caste_routes
+from odflow.operators.panel import emigration_rates, migration_spells, panel_attrition, place_retention
 from odflow.schema import CROSSWALK_SCHEMA, SURVEY_SCHEMA
 
 AWAY = dict(mem_status="Emigrated", state="Avar", district="Dun", state_code=1, emigrated_immigrated_state="Belm")
@@ -80,3 +81,28 @@ def test_rates_compare_groups_with_their_state(spark):
         ("Calm", "overall", None, 1, 0, 0.0, None),
         ("Calm", "caste_category", "K", 1, 0, 0.0, None),
     }
+
+
+def test_people_stay_return_or_are_lost(spark):
+    """Person 1 skips a wave, 2 stays with another status, 3 is lost; repeats and odd labels don't count."""
+    rows = [
+        (1, 1, "A", None, "Jan 2023"), (1, 1, "A", None, "Apr 2023"), (1, 1, "A", None, "Sep 2023"),
+        (2, 1, "A", None, "Feb 2023"), (2, 1, "B", "Emigrated", "Aug 2023"), (2, 1, "B", "Emigrated", "Dec 2023"),
+        (3, None, "A", None, "Mar 2023"), (3, None, "A", None, "Mar 2023"), (3, None, "A", None, "sep 2023"),
+    ]
+    survey = spark.createDataFrame(rows, "hh_id long, mem_id long, state string, mem_status string, month_slot string")
+    assert {(r.state, str(r.wave), *r[2:]) for r in panel_attrition(survey).collect()} == {
+        ("A", "2023-01-01", None, 3, 1, 1, 1),
+        ("B", "2023-05-01", "Emigrated", 1, 1, 0, 0),
+    }
+    assert panel_attrition(survey.limit(0)).count() == 0
+
+
+def test_castes_prefer_routes(spark):
+    """Of four emigrants two go to X, both of caste c; a null or empty caste is left out."""
+    rows = [(1, "c", "X"), (1, "c", "X"), (2, "c", "X"), (3, "d", "Y"), (4, "d", "Y"), (5, None, "X"), (6, "", "X"), (7, "d", None)]
+    survey = spark.createDataFrame(
+        [(h, 1, "A", "Emigrated", *rest) for h, *rest in rows],
+        "hh_id long, mem_id long, state string, mem_status string, caste string, emigrated_immigrated_state string",
+    )
+    assert {tuple(r) for r in caste_routes(survey).collect()} == {("A", "c", "X", 2, 1.0, 2.0), ("A", "d", "Y", 2, 1.0, 2.0)}
