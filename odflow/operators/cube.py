@@ -19,6 +19,8 @@ from odflow.schema import REASON
 # religion. Grouping set g + 5 adds the reason to grouping g.
 GROUPINGS = ((), ("caste_category",), ("caste_category", "caste"), ("caste",), ("religion",))
 CUBE_LABELS = ("caste_category", "caste", "religion", "reason")
+#: Prepared rows behind one task, which holds up to twenty variants of each at once, some 9 KB in all.
+ROWS_PER_TASK = 50_000
 
 
 def grouping_sets() -> list[tuple[int, tuple[str, ...]]]:
@@ -39,7 +41,7 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
     task; each task expands its rows to the twenty (level, set) variants and removes repeats
     locally, because a person's distinct count in a group is the sum over tasks of the local
     counts. The expanded rows therefore never cross the network: only one partial count per
-    group and task is shuffled. A person's rows are few after the first step (bounded by the
+    group and task is shuffled. The number of tasks grows with the input, which is counted first. A person's rows are few after the first step (bounded by the
     distinct places and labels of that person), so the person partitioning cannot be skewed by
     repeated rows.
     """
@@ -55,9 +57,11 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
         F.col(REASON).alias("reason"),
         person_key().alias("person"),
     )
-    # A repartition by column is never split by adaptive execution (it may only merge
-    # partitions), so every row of a person stays in one task.
-    by_person = moves.dropDuplicates().repartition("person")
+    # Adaptive execution neither splits nor merges a given number of partitions, so every row of a person
+    # stays in one task, and no task expands more rows than its memory holds.
+    usual = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, 1 + prepared.count() // ROWS_PER_TASK)
+    by_person = moves.dropDuplicates().repartition(tasks, "person")
     variants = []
     for level in ("state", "district"):
         if level == "state":
