@@ -58,6 +58,15 @@ def test_cube_shuffles_the_expanded_rows_only_as_partial_counts(spark, data_root
     assert text.count("hashpartitioning(") == 3
 
 
+def test_cube_tasks_grow_with_the_survey(spark, data_root, monkeypatch):
+    from odflow.operators import cube
+
+    root = f"{data_root}/sf0.001"
+    prepared = pr.prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
+    monkeypatch.setattr(cube, "ROWS_PER_TASK", 10)
+    assert f", {1 + prepared.count() // 10}), REPARTITION_BY_NUM" in plan_text(cube.flow_cube(prepared))
+
+
 def test_cube_lookups_prune_by_direction_and_level(spark, data_root, scratch):
     from odflow.operators.cube import cube_slice, flow_cube
     from odflow.sources.tables import write_table
