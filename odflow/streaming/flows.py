@@ -71,7 +71,8 @@ def start_state_flows(
     counts = streaming_state_flows(survey_state_moves(rows, direction))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{target}/{SNAPSHOT}={epoch_id}")
+        # A shuffle of the few flows; merging their partitions would put all state into one task.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{target}/{SNAPSHOT}={epoch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")

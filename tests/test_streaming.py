@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from odflow.operators import flows as fl
 from odflow.sources.tables import load
-from odflow.streaming.flows import run_state_flows
+from odflow.streaming.flows import run_state_flows, start_state_flows
 
-from .fixtures import as_dict
+from .fixtures import as_dict, survey as made_up_survey
 
 
 def test_stream_matches_batch_across_batches_and_restart(spark, data_root, scratch):
@@ -27,3 +27,14 @@ def test_stream_matches_batch_across_batches_and_restart(spark, data_root, scrat
     final = as_dict(run_state_flows(spark, source, target, checkpoint, max_files_per_trigger=2))
     expected = as_dict(fl.state_flows(survey, "Emigrated"))
     assert final == expected
+
+
+def test_state_of_the_flows_stays_spread_over_tasks(spark, scratch):
+    made_up_survey(spark).write.parquet(f"{scratch}/incoming")
+    query = start_state_flows(spark, f"{scratch}/incoming", f"{scratch}/flows", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(s).numTasks for s in {s for j in jobs for s in j.stageIds}]
+    # People seen and people counted are both kept in as many parts as the session shuffles into.
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) >= 2
