@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.labels import is_well_formed_month
+from odflow.operators.repeats import split_shared
 from odflow.session import written
 from odflow.sources.tables import write_table
 
@@ -27,7 +28,7 @@ def resolve_rows(survey: DataFrame) -> DataFrame:
     The reasons are 'member' (no member id), 'status' (an unknown one), 'month' (a malformed label) and
     'conflict' (different rows share a member, month and latest entry time; then none of them counts).
     """
-    rows = survey.withColumn("mem_status", repaired_status()).distinct()
+    rows = survey.withColumn("mem_status", repaired_status())
     unusable = (
         F.when(F.col("mem_id").isNull(), "member")
         .when(~F.coalesce(F.col("mem_status").isin(*STATUSES), F.lit(False)), "status")
@@ -35,15 +36,19 @@ def resolve_rows(survey: DataFrame) -> DataFrame:
     )
     # Unusable rows are spread by their own values, as they may share a key such as a missing member.
     usable = unusable.isNull()
+    key_hash = F.when(usable, F.xxhash64(*KEY)).otherwise(F.xxhash64(*survey.columns))
+    # Most rows are alone with their key, which settles them where they are.
+    contested, alone = split_shared(rows, key_hash)
     same_key = Window.partitionBy(*KEY, "unusable", F.when(~usable, F.xxhash64(*survey.columns)))
     newest = F.col("recorded_at").eqNullSafe(F.max("recorded_at").over(same_key))
-    counted = rows.withColumn("unusable", unusable).withColumn("newest", newest)
+    counted = contested.distinct().withColumn("unusable", unusable).withColumn("newest", newest)
     reason = (
         F.when(F.col("unusable").isNotNull(), F.col("unusable"))
         .when(F.count_if("newest").over(same_key) > 1, "conflict")
         .when(~F.col("newest"), "superseded")
     )
-    return counted.withColumn("reason", reason).select(*survey.columns, "reason")
+    resolved = counted.withColumn("reason", reason).select(*survey.columns, "reason")
+    return resolved.union(alone.withColumn("reason", unusable))
 
 
 def curate_survey(spark: SparkSession, survey: DataFrame, curated_uri: str, quarantine_uri: str) -> DataFrame:
