@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from odflow.functions.labels import is_missing_month, is_well_formed_month, person_key
 from odflow.operators.places import point_candidates
 from odflow.operators.prepare import harmonize_districts, keep_migrants
+from odflow.operators.repeats import row_hash, split_shared
 
 # Every status value the survey defines.
 KNOWN_STATUSES = ("Member of the household", "Emigrated", "Immigrated", "Deceased", "Not a member")
@@ -77,13 +78,11 @@ def surplus_copies(df: DataFrame) -> DataFrame:
     """One row with the number of rows equal in all columns to another row (copies beyond the
     first), or no row when there are none.
 
-    Rows are first counted by a 64-bit hash; only those that share one are compared as whole rows.
-    Both groupings combine copies map-side, so even one row repeated a great many times costs one
+    Rows are first counted by a 64-bit hash; only those that share one are moved and compared as whole
+    rows. Both groupings combine copies map-side, so even one row repeated a great many times costs one
     partial count per task.
     """
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    shared = df.groupBy(row_hash.alias("_hash")).count().where("count > 1").select("_hash")
-    suspects = df.withColumn("_row_hash", row_hash).join(shared, F.col("_row_hash") == F.col("_hash"), "left_semi")
+    suspects, _ = split_shared(df, row_hash(df))
     groups = suspects.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         groups.where(F.col("_copies") > 1)
