@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from odflow.operators.repeats import distinct_rows, split_by_hash
 from odflow.schema import SURVEY_SCHEMA
 from odflow.session import written
 
@@ -51,12 +52,18 @@ def merge_delivery(stored_uri: str, delivery: DataFrame) -> DataFrame:
         return rows.groupBy("month_slot").agg(F.count(F.lit(1)).alias("rows")).select("month_slot", F.lit(kind).alias("kind"), "rows")
 
     before = written(per_month(stored, "before"), "months-before")
-    delivered = written(delivery.select(*columns).distinct().withColumn(MONTH_FOLDER, month_folder()), "delivered")
-    # The hash spreads the comparison over tasks, also within a month or household.
-    new, old = (df.withColumn("row_hash", F.xxhash64(*columns)).alias(a) for df, a in ((delivered, "new"), (stored, "old")))
+    delivered = written(distinct_rows(delivery.select(*columns)).withColumn(MONTH_FOLDER, month_folder()), "delivered")
+    # Rows whose hash isn't stored are new. The others are compared as whole rows, spread over tasks by the
+    # hash, also within a month or household.
+    of_row = F.xxhash64(*columns)
+    hashes = [df.select(MONTH_FOLDER, of_row.alias("row_hash")) for df in (delivered, stored)]
+    known = written(hashes[0].join(hashes[1], [MONTH_FOLDER, "row_hash"], "left_semi").select("row_hash"), "known-hashes")
+    unsure, unknown = split_by_hash(delivered, of_row, known)
+    alike, _ = split_by_hash(stored, of_row, known)
+    new, old = (df.withColumn("row_hash", of_row).alias(a) for df, a in ((unsure, "new"), (alike, "old")))
     same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in columns])
     keys = (F.col(f"new.{MONTH_FOLDER}") == F.col(f"old.{MONTH_FOLDER}")) & (F.col("new.row_hash") == F.col("old.row_hash"))
-    added = written(new.join(old, keys & same, "left_anti").select(*columns), "added")
+    added = written(new.join(old, keys & same, "left_anti").select(*columns).union(unknown.select(*columns)), "added")
     append_months(added, stored_uri)
 
     counts = (
