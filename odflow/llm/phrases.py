@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from odflow.functions.bitmaps import bitmap_words
 from odflow.llm.shingles import MULTIPLIER, mixed
 from odflow.llm.storage import written
 from odflow.session import ship_package
@@ -228,15 +229,11 @@ def add_survivors(texts: DataFrame, sizes: tuple[int, ...], partitions: int, lea
     schema = "part int, mass long, runs binary, counts binary"
     counted = texts.mapInArrow(counted_runs(sizes, partitions, shared), schema)
     places = counted.groupBy("part").applyInArrow(frequent_places(least), "place long")
-    bits = (
-        places.selectExpr("CAST(place DIV 8 AS int) AS byte", "shiftleft(1, CAST(place % 8 AS int)) AS bit")
-        .groupBy("byte")
-        .agg(F.bit_or("bit").alias("bits"))
-    )
-    # At most one row per byte of the filter.
-    found = bits.toPandas()
+    # At most one row per 64 places of the filter, as two plain columns of numbers.
+    found = bitmap_words(places, "place").toArrow()
+    shared.destroy()
     more = survivors.copy()
-    more[found["byte"].to_numpy(np.int64)] |= found["bits"].to_numpy(np.uint8)
+    more.view("<i8")[found["word"].to_numpy()] |= found["bits"].to_numpy()
     return more
 
 
