@@ -29,7 +29,13 @@ def grouping_sets() -> list[tuple[int, tuple[str, ...]]]:
     return base + [(g + len(GROUPINGS), labels + ("reason",)) for g, labels in base]
 
 
-def flow_cube(prepared: DataFrame) -> DataFrame:
+def cube_tasks(prepared: DataFrame) -> int:
+    """Tasks that a cube of the prepared rows needs so that none holds more than its memory does."""
+    usual = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, 1 + prepared.count() // ROWS_PER_TASK)
+
+
+def flow_cube(prepared: DataFrame, tasks: int | None = None) -> DataFrame:
     """Flows for both directions, both levels and all ten grouping sets.
 
     Labels outside a set are null; a null label inside the set is its own group. Rows with a
@@ -41,9 +47,11 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
     task; each task expands its rows to the twenty (level, set) variants and removes repeats
     locally, because a person's distinct count in a group is the sum over tasks of the local
     counts. The expanded rows therefore never cross the network: only one partial count per
-    group and task is shuffled. The number of tasks grows with the input, which is counted first. A person's rows are few after the first step (bounded by the
-    distinct places and labels of that person), so the person partitioning cannot be skewed by
-    repeated rows.
+    group and task is shuffled. The number of these tasks grows with the input, which is counted
+    first unless ``tasks`` is given. The distinct rows and the partial counts are shuffled into the
+    session's usual number of partitions; ``build_store`` raises that for large surveys. A person's
+    rows are few after the first step (bounded by the distinct places and labels of that person), so
+    the person partitioning cannot be skewed by repeated rows.
     """
     moves = orient_moves(prepared).select(
         F.col("mem_status").alias("direction"),
@@ -59,9 +67,7 @@ def flow_cube(prepared: DataFrame) -> DataFrame:
     )
     # Adaptive execution neither splits nor merges a given number of partitions, so every row of a person
     # stays in one task, and no task expands more rows than its memory holds.
-    usual = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(usual, 1 + prepared.count() // ROWS_PER_TASK)
-    by_person = moves.dropDuplicates().repartition(tasks, "person")
+    by_person = moves.dropDuplicates().repartition(tasks or cube_tasks(prepared), "person")
     variants = []
     for level in ("state", "district"):
         if level == "state":

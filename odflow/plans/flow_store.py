@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odflow.operators.cube import flow_cube, label_combinations
+from odflow.operators.cube import cube_tasks, flow_cube, label_combinations
 from odflow.operators.prepare import prepare_survey
-from odflow.session import work_root
+from odflow.session import session_with_partitions, work_root
 from odflow.sources.storage import dataset_version, exists
 from odflow.sources.tables import load, table_uri, write_table
 
@@ -33,13 +33,22 @@ def _version_folder(spark: SparkSession, root: str, location: str | None) -> str
     return f"{base.rstrip('/')}/{dataset_version(spark, sources)}"
 
 
+def _prepared(spark: SparkSession, root: str) -> DataFrame:
+    return prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
+
+
 def build_store(spark: SparkSession, root: str, location: str | None = None) -> FlowStore:
     """Count the flows of the survey in ``root`` and store them at ``location``, or in the session's
-    shared work folder."""
+    shared work folder.
+
+    Larger surveys have more different flows too, so every shuffle of the build gets as many partitions
+    as the survey needs, and the flows that one task merges stay few.
+    """
     version = _version_folder(spark, root, location)
     folder = f"{version}/{uuid.uuid4().hex}"
-    prepared = prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
-    write_table(flow_cube(prepared), f"{folder}/cube", partition_by=("direction", "level"))
+    tasks = cube_tasks(_prepared(spark, root))
+    prepared = _prepared(session_with_partitions(spark, tasks), root)
+    write_table(flow_cube(prepared, tasks), f"{folder}/cube", partition_by=("direction", "level"))
     write_table(label_combinations(prepared), f"{folder}/labels")
     spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(f"{version}/complete")
     return _read(spark, folder)

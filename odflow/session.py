@@ -31,6 +31,19 @@ def work_root(spark: SparkSession) -> str:
     return (spark.sparkContext.getCheckpointDir() or root).rstrip("/")
 
 
+def session_with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session on the same cluster with the same settings, but so many partitions per shuffle.
+
+    Queries that run in ``spark`` meanwhile keep their own number.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.get(key, None) != value and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    return own
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared work root for one run of a job that writes datasets."""
     return f"{work_root(spark)}/odflow/{name}-{uuid.uuid4().hex[:12]}"

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from odflow.operators import flows as fl
 from odflow.operators import prepare as pr
 from odflow.operators.periods import filter_months
 from odflow.plans import stored
-from odflow.session import written
+from odflow.session import session_with_partitions, written
 from odflow.sources.tables import load
 
 
@@ -67,6 +68,38 @@ def test_cube_tasks_grow_with_the_survey(spark, data_root, monkeypatch):
     assert f", {1 + prepared.count() // 10}), REPARTITION_BY_NUM" in plan_text(cube.flow_cube(prepared))
 
 
+def test_every_shuffle_of_the_flow_store_grows_with_the_survey(spark, data_root, scratch, monkeypatch):
+    from odflow.operators import cube
+    from odflow.plans import flow_store
+    from odflow.sources.tables import write_table
+
+    root = f"{data_root}/sf0.001"
+    prepared = pr.prepare_survey(load(spark, root, "migration_records"), load(spark, root, "district_crosswalk"))
+    plans = []
+
+    def write(df, uri, **options):
+        plans.append(plan_text(df))
+        write_table(df, uri, **options)
+
+    monkeypatch.setattr(cube, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(flow_store, "write_table", write)
+    flow_store.build_store(spark, root, scratch)
+    tasks = 1 + prepared.count() // 50
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plans[0]) == [str(tasks)] * 3
+
+
+def test_session_with_more_partitions_keeps_the_other_settings(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        own = session_with_partitions(spark, 77)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Kolkata"
+    assert (own.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.shuffle.partitions")) == ("77", usual)
+
+
 def test_cube_lookups_prune_by_direction_and_level(spark, data_root, scratch):
     from odflow.operators.cube import cube_slice, flow_cube
     from odflow.sources.tables import write_table
