@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -138,7 +139,7 @@ def worth_counting(words: Words, size: int, survivors: np.ndarray) -> np.ndarray
 
 
 def to_planes(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as bytes, all first bytes together, then all second ones: the high ones compress well."""
+    """Sorted hashes or counts as bytes, all first bytes together, then all second ones: the high ones compress well."""
     return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
@@ -237,55 +238,97 @@ def add_survivors(texts: DataFrame, sizes: tuple[int, ...], partitions: int, lea
     return more
 
 
-def exact_counts(most_words: int, survivors) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function: texts to surviving phrases with their counts, and all words under a null phrase."""
+class Found:
+    """Surviving phrases of a task, each once: sorted hashes with their counts, languages and words."""
 
-    def rows(found: Counter) -> pa.RecordBatch:
-        langs, phrases = zip(*found, strict=True)
+    def __init__(self):
+        self.runs, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.langs, self.phrases = np.empty(0, object), np.empty(0, object)
+
+    def add(self, names: list[str], words: Words, size: int, survivors: np.ndarray) -> None:
+        """Count the surviving runs of ``size`` words of a chunk."""
+        first, hashes = words.runs(size)
+        known = in_filter(survivors, hashes)
+        runs, example, counts = np.unique(hashes[known], return_index=True, return_counts=True)
+        first = first[known][example]
+        at = np.searchsorted(self.runs, runs)
+        seen = at < len(self.runs)
+        seen[seen] = self.runs[at[seen]] == runs[seen]
+        self.counts[at[seen]] += counts[seen]
+        at, first = at[~seen], first[~seen]
+        spans = zip(words.starts[first].tolist(), words.ends[first + size - 1].tolist(), strict=True)
+        phrases = np.empty(len(first), object)
+        phrases[:] = [b" ".join(words.data[start:end].split()) for start, end in spans]
+        self.runs = np.insert(self.runs, at, runs[~seen])
+        self.counts = np.insert(self.counts, at, counts[~seen])
+        self.langs = np.insert(self.langs, at, np.array(names, object)[words.lang[first]])
+        self.phrases = np.insert(self.phrases, at, phrases)
+
+    def dealt(self, partitions: int) -> Iterator[tuple[int, str, bytes, bytes]]:
+        """A row for each hash partition and language, with its phrases in order, which compress well."""
+        ends = np.searchsorted(self.runs, np.array([2**64 * k // partitions for k in range(1, partitions)], np.uint64))
+        for part, inside in enumerate(np.split(np.arange(len(self.runs)), ends)):
+            for lang in set(self.langs[inside]):
+                own = inside[self.langs[inside] == lang]
+                own = own[np.argsort(self.phrases[own])]
+                yield part, lang, b"\n".join(self.phrases[own]), to_planes(self.counts[own])
+
+
+def exact_counts(most_words: int, partitions: int, survivors) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task function: texts to surviving phrases with their counts, and all words under an empty phrase."""
+
+    def rows(found: Iterable[tuple[int, str, bytes, bytes]]) -> pa.RecordBatch:
+        part, lang, phrases, counts = zip(*found, strict=True)
         return pa.RecordBatch.from_arrays(
-            [
-                pa.array(langs, pa.string()),
-                pa.array(phrases, pa.binary()).cast(pa.string()),
-                pa.array(found.values(), pa.int64()),
-            ],
-            ["lang", "phrase", "n"],
+            [pa.array(part, pa.int32()), pa.array(lang, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.binary())],
+            ["part", "lang", "phrases", "counts"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        found, total = Found(), Counter()
         for names, words in chunks(batches):
             for spoken, n in enumerate(np.bincount(words.lang)):
-                found[names[spoken], None] += int(n)
+                total[names[spoken]] += int(n)
             for size in range(1, most_words + 1):
-                first, hashes = words.runs(size)
-                known = in_filter(survivors.value, hashes)
-                _, example, counts = np.unique(hashes[known], return_index=True, return_counts=True)
-                first = first[known][example]
-                spans = zip(words.lang[first].tolist(), words.starts[first].tolist(), words.ends[first + size - 1].tolist(), counts.tolist(), strict=True)
-                for spoken, start, end, n in spans:
-                    found[names[spoken], b" ".join(words.data[start:end].split())] += n
-            if len(found) > COUNTED_RUNS // 4:
-                yield rows(found)
-                found.clear()
-        if found:
-            yield rows(found)
+                found.add(names, words, size, survivors.value)
+            if len(found.runs) > COUNTED_RUNS:
+                yield rows(found.dealt(partitions))
+                found = Found()
+        if len(found.runs):
+            yield rows(found.dealt(partitions))
+        if total:
+            yield rows((0, lang, b"", to_planes(np.array([n]))) for lang, n in total.items())
+
+    return run
+
+
+def summed_counts(least: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Task function: the counts of a hash partition and language to its phrases that occur ``least`` times."""
+
+    def run(key: tuple, part: pa.Table) -> pa.Table:
+        phrases = pc.list_flatten(pc.split_pattern(part["phrases"], pattern="\n"))
+        counts = np.concatenate([from_planes(x.as_py()).view(np.int64) for x in part["counts"]])
+        sums = pa.table({"phrase": phrases, "n": counts}).group_by("phrase").aggregate([("n", "sum")])
+        sums = sums.filter((pc.field("n_sum") >= least) | (pc.field("phrase") == ""))
+        lang = pa.array([key[1].as_py()] * len(sums), pa.string())
+        return pa.table({"lang": lang, "phrase": sums["phrase"], "n": sums["n_sum"]})
 
     return run
 
 
 def frequent_phrases(texts: DataFrame, most_words: int, least: int) -> DataFrame:
-    """Every word and phrase with at least ``least`` occurrences in its language, counted exactly."""
+    """Every word and phrase with at least ``least`` occurrences in its language, counted exactly.
+
+    The count of all words of a language stands under an empty phrase.
+    """
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     partitions = 1 + size // PARTITION_BYTES
     survivors = np.zeros(2 ** (FILTER_BITS - 3), np.uint8)
     for sizes in ((1,), (2,), tuple(range(3, most_words + 1))):
         survivors = add_survivors(texts, sizes, partitions, least, survivors)
     shared = texts.sparkSession.sparkContext.broadcast(survivors)
-    counts = texts.mapInArrow(exact_counts(most_words, shared), "lang string, phrase string, n long")
-    return written(
-        counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull()),
-        "phrases",
-    )
+    counts = texts.mapInArrow(exact_counts(most_words, partitions, shared), "part int, lang string, phrases string, counts binary")
+    return written(counts.groupBy("part", "lang").applyInArrow(summed_counts(least), "lang string, phrase string, n long"), "phrases")
 
 
 def part_of(first, length):
@@ -318,7 +361,7 @@ def collocations(
     ship_package(docs.sparkSession)
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang")
     counts = frequent_phrases(docs.select(lang, F.col(text_col).cast("string").alias("text")), most_words, least)
-    known = counts.where("phrase IS NOT NULL")
+    known = counts.where("phrase != ''")
     candidates = known.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
 
     inside = F.flatten(
@@ -353,6 +396,6 @@ def collocations(
     return (
         scored.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= top)
-        .join(counts.where("phrase IS NULL").select("lang", "n"), "lang")
+        .join(counts.where("phrase = ''").select("lang", "n"), "lang")
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
     )

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from odflow.llm import phrases
 from odflow.llm.phrases import Summary, collocations
@@ -61,6 +63,17 @@ def test_matches_full_counts(spark, monkeypatch):
     assert max(rank for _, rank, *_ in result) == 15
 
 
+def test_a_task_passes_each_phrase_on_once(monkeypatch):
+    monkeypatch.setattr(phrases, "CHUNK_BYTES", 40)
+    everything = SimpleNamespace(value=np.full(2 ** (phrases.FILTER_BITS - 3), 255, np.uint8))
+    texts = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 50, "text": ["green tea, green  tea"] * 100})
+    rows = [row for batch in phrases.exact_counts(2, 1, everything)(iter([texts])) for row in batch.to_pylist()]
+    found = {(r["lang"], r["phrases"]): phrases.from_planes(r["counts"]).tolist() for r in rows}
+    assert len(rows) == len(found) == 4
+    for lang in ("en", "de"):
+        assert found[lang, "green\ngreen tea\ntea"] == [100, 100, 100] and found[lang, ""] == [200]
+
+
 def test_no_phrases(spark):
     schema = "text string, lang string"
     assert collocations(spark.createDataFrame([], schema)).count() == 0
