@@ -31,16 +31,20 @@ def split_words() -> Column:
 
 
 def over_slices(df: DataFrame, column: str, length: int, combine) -> DataFrame:
-    """Replace the array by one value for each of its slices of ``length`` elements.
+    """Replace each element by one value for it and those behind it, ``length`` in all.
 
-    Each pass joins the values of two slices that touch or overlap, so few passes cover a long slice.
+    At the end of the array, values stand for as many elements as are left; ``combine`` must skip nulls.
+    Each pass joins the values of three slices that touch or overlap, so few passes cover a long slice.
     """
+
+    def joined(*steps: int) -> Column:
+        return F.transform(column, lambda x, i: combine(x, *(F.get(column, i + step) for step in steps)))
+
     reach = 1
     while reach < length:
-        step = min(reach, length - reach)
-        left = F.greatest(F.size(column) - step, F.lit(0))
-        df = df.withColumn(column, F.zip_with(F.slice(column, 1, left), F.slice(column, step + 1, left), combine))
-        reach += step
+        longer = min(3 * reach, length)
+        df = df.withColumn(column, joined(*sorted({min(reach, longer - reach), longer - reach})))
+        reach = longer
     return df
 
 
@@ -50,9 +54,9 @@ def part_length(min_words: int) -> int:
 
 
 def with_parts(texts: DataFrame, min_words: int, *carry: str) -> DataFrame:
-    """Documents with the hashes of all their runs of half a window's words as ``parts``."""
+    """Documents with the hashes of all their runs of half a window's words as ``parts``, one per word."""
     hashed = texts.select(*DOC, *carry, F.transform(split_words(), lambda w: F.xxhash64(w)).alias("parts"))
-    return over_slices(hashed, "parts", part_length(min_words), lambda a, b: F.xxhash64(a, b))
+    return over_slices(hashed, "parts", part_length(min_words), F.xxhash64)
 
 
 def content(start: Column, words: Column, min_words: int) -> Column:
@@ -66,12 +70,13 @@ def content(start: Column, words: Column, min_words: int) -> Column:
 def marked_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """One row per stretch of windows with the same mark: first window, number of windows and content hash."""
     parts = with_parts(texts.where(F.col("text").rlike(r"\S")), min_words).withColumn("marks", F.col("parts"))
-    marks = over_slices(parts, "marks", min_words - part_length(min_words) + 1, lambda a, b: F.least(a, b))
-    numbers = F.when(F.size("marks") > 0, F.sequence(F.lit(0), F.size("marks") - 1))
+    marks = over_slices(parts, "marks", min_words - part_length(min_words) + 1, F.least)
+    count = F.size("parts") - (min_words - 1)
+    numbers = F.when(count > 0, F.sequence(F.lit(0), count - 1))
     starts = F.filter(numbers, lambda i: (i == 0) | (F.get("marks", i) != F.get("marks", i - 1)))
 
     def stretch(start: Column, i: Column) -> Column:
-        windows = F.coalesce(F.get("starts", i + 1), F.size("marks")) - start
+        windows = F.coalesce(F.get("starts", i + 1), count) - start
         return F.struct(
             start.alias("start"),
             windows.alias("windows"),
@@ -101,11 +106,13 @@ def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
     place = F.struct(*DOC, "start")
     # The lookup tables are written first: Spark splits the hot keys of a join only if neither side is
     # still being aggregated in the same stage, and a passage may stand in a third of all documents.
+    # Places are compared by hash here, as Spark adds up plain numbers without sorting all stretches.
     shared = written(
-        stretches.groupBy("mark")
+        stretches.withColumn("place", F.xxhash64(*DOC, "start"))
+        .groupBy("mark")
         .agg(
-            F.min(place).alias("least"),
-            F.max(place).alias("most"),
+            F.min("place").alias("least"),
+            F.max("place").alias("most"),
             (F.min("content") != F.max("content")).alias("varied"),
             F.max("windows").alias("longest"),
         )

@@ -6,9 +6,11 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from odflow.llm.components import connected_components
 from odflow.llm.exact_dedup import exact_duplicates
-from odflow.llm.line_dedup import remove_repeated_lines
+from odflow.llm.line_dedup import over_slices, remove_repeated_lines
 from odflow.llm.near_dedup import near_duplicates
 from tests.llm.rows import by_id, documents
 
@@ -97,6 +99,18 @@ def test_passages_within_lines_match_brute_force(spark):
     assert all(r.deleted_words == len(texts[d].split()) - len(expected[d]) for d, r in found.items())
 
 
+def test_three_passes_cover_slices_of_26(spark):
+    numbers, passes = random.Random(9).sample(range(1000), 90), []
+
+    def least(*values):
+        passes.append(values)
+        return F.least(*values)
+
+    df = over_slices(spark.createDataFrame([(numbers,)], "numbers array<int>"), "numbers", 26, least)
+    assert df.first().numbers == [min(numbers[i : i + 26]) for i in range(90)]
+    assert len(passes) == 3
+
+
 def test_line_breaks_around_a_passage_within_lines(spark):
     passage = " ".join(f"w{i}" for i in range(60))
     texts = [f"x {passage} y", f"a {passage} b", f"c {passage}\nd", f"e\n{passage} f", f" g\n\n{passage}\n", f"{passage}\nh\n"]
