@@ -12,10 +12,19 @@ from tokenizers import Tokenizer
 
 #: Unicode white space. No token of the supported tokenizers goes on from another character into it.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: An apostrophe can start a token of letters, so it is not among the punctuation.
+PUNCTUATION = r"!-&(-/:-@\[-`{-~"
 #: A plain word, after a line break and a space or neither, with punctuation behind it. Tokens end
-#: at these borders; an apostrophe can start a token of letters, so it is not among the punctuation.
-PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: at these borders.
+PLAIN_WORD = re.compile(f"(\n?)( ?[{LETTERS}]+)([{PUNCTUATION}]*)")
+#: Words with the white space before them. Punctuation behind a plain word is a piece of its own, so
+#: that a word is the same one whatever follows it.
+BARE_WORD = f"[{LETTERS}]++(?![{PUNCTUATION}]*+[^{WHITE}])"
+WORDS = re.compile(f" ?{BARE_WORD}|[{WHITE}]*+[^{WHITE}]++|[{WHITE}]++")
+#: The same without white space, for tokenizers that drop it.
+WORDS_ALONE = re.compile(f"{BARE_WORD}|[^{WHITE}]++")
+#: So many words are gathered before those not met since the last time are forgotten.
 MOST_WORDS = 500_000
 
 
@@ -36,15 +45,21 @@ class Encoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # special tokens written in a text are plain text
         self.model = self.tokenizer.model
         self.written_as = byte_characters()
         normalizer = self.tokenizer.normalizer
         self.lower_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        spaced, bare = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("\n\t a\xa0\r\u3000a \n", "a a"))
         self.keeps_space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0] != "a"
+        self.words = WORDS if self.keeps_space or spaced != bare else WORDS_ALONE
 
     def __missing__(self, word: str) -> bytes:
+        if ids := self.earlier.get(word):
+            self[word] = ids
+            return ids
         plain = PLAIN_WORD.fullmatch(word)
         if not plain:
             ids = self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
@@ -58,7 +73,8 @@ class Encoder(dict):
         return ids
 
     def model_ids(self, word: str) -> bytes:
-        written = word.encode().decode("latin-1").translate(self.written_as)
+        as_is = word.isascii() and word.isalpha()
+        written = word if as_is else word.encode().decode("latin-1").translate(self.written_as)
         return self.packed([token.id for token in self.model.tokenize(written)])
 
     @staticmethod
@@ -68,8 +84,9 @@ class Encoder(dict):
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text."""
         if len(self) > MOST_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        return [b"".join(map(self.__getitem__, WORDS.findall(t or ""))) for t in texts]
+        return [b"".join(map(self.__getitem__, self.words.findall(t or ""))) for t in texts]
 
 
 @lru_cache(maxsize=2)

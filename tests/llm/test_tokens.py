@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
+from odflow.llm import encoding
 from odflow.llm.encoding import Encoder
 from odflow.llm.packing import best_fill, pack_documents
 from odflow.llm.queries import tokenizer_file
@@ -42,6 +43,19 @@ def test_word_wise_encoding_equals_whole_texts(name):
     check()
 
 
+def test_words_are_encoded_once(monkeypatch):
+    """Whatever punctuation follows them, and also when many other words were forgotten meanwhile."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        own = Encoder(file.read())
+    encoded, model_ids = [], own.model_ids
+    monkeypatch.setattr(own, "model_ids", lambda word: encoded.append(word) or model_ids(word))
+    monkeypatch.setattr(encoding, "MOST_WORDS", 1)
+    for _ in range(4):
+        own.encode(["one two, two. one!? one"])
+    assert sorted(encoded) == ["one", "two"]
+    assert sorted(own) == ["!?", ",", ".", "one", "two"]
+
+
 def test_counts_equal_the_library_unigram_model():
     vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     library = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=True))
